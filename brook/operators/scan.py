@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from brook.session import shuffle_partitions
 
-KINDS = ("sum", "count", "max", "min", "first", "max_before", "top")
+KINDS = ("sum", "count", "max", "min", "first", "last", "max_before", "top")
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,8 @@ class Agg:
 
     kind: ``sum`` (nulls count 0), ``count`` (rows), ``max`` / ``min``
     (nulls ignored), ``max_before`` (max over strictly earlier rows),
-    ``first`` (value of the key's first row, null or not), ``top``
+    ``first`` (value of the key's first row, null or not), ``last``
+    (latest non-null value, carried forward), ``top``
     (the ``n`` largest values, descending, repeats kept).
     """
 
@@ -123,6 +124,8 @@ def _combine(agg: Agg, carry, local):
         return min(vals) if vals else None
     if agg.kind == "first":
         return carry
+    if agg.kind == "last":
+        return local if local is not None else carry
     if agg.kind == "top":
         return heapq.nlargest(agg.n, list(carry or []) + list(local or []))
     raise ValueError(agg.kind)
@@ -194,6 +197,14 @@ def _scan_batch(pdf, keys, aggs, types, state):
             if continues:
                 v[run0] = carry[a.out]
             out[a.out] = v
+        elif a.kind == "last":
+            col = pdf[a.col]
+            v = col.groupby(run_id).ffill().to_numpy(dtype=object)
+            v = np.where(pd.isna(v), None, v)
+            if continues and carry[a.out] is not None:
+                missing = run0 & pd.isna(pd.Series(v)).to_numpy()
+                v[missing] = carry[a.out]
+            out[a.out] = v
         elif a.kind == "top":
             vals = pdf[a.col].to_numpy(dtype=object)
             res = np.empty(n, dtype=object)
@@ -362,6 +373,8 @@ def running(
             val = F.when(same, F.least(loc, car)).otherwise(loc)
         elif a.kind == "first":
             val = F.when(same, car).otherwise(loc)
+        elif a.kind == "last":
+            val = F.when(same, F.coalesce(loc, car)).otherwise(loc)
         else:  # top
             val = F.when(
                 same & car.isNotNull(),
