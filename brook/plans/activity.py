@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brook.functions.text import cents, normalize_label
 from brook.functions.time import floor_to, ms_to_ts, ts_to_ms
+from brook.operators import layout
 from brook.operators.joins import latest_per_key
 from brook.operators.lateness import mark_late
 from brook.operators.scan import Agg, running
@@ -207,10 +208,9 @@ def partition_by_key(spark: SparkSession, data_dir: str, partitions: int = 200)
     Rows with the same activity (nulls together) share a partition; ``part``
     is the partition each row landed in.
     """
-    rows = read_table(spark, data_dir, "activity_logs")
     prepare(spark)
-    placed = rows.repartition(partitions, "activity_id")
-    return placed.select(*ACTIVITY_COLUMNS, F.spark_partition_id().alias("part"))
+    rows = read_table(spark, data_dir, "activity_logs")
+    return layout.partition_by_key(rows, partitions, "activity_id").select(*ACTIVITY_COLUMNS, "part")
 
 
 def id_info_db_lookup(spark: SparkSession, data_dir: str, profiles: DataFrame | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.time import floor_to, ms_to_ts, next_boundary, ts_to_ms
+from brook.operators import layout
 from brook.operators.lateness import mark_late, with_max_before, with_watermark
 from brook.operators.records import split_good_bad
 from brook.operators.scan import Agg, running
@@ -295,8 +296,7 @@ def partition_by_rule(spark: SparkSession, data_dir: str, partitions: int = 4) -
         .when(F.col("word").startswith("s"), 3)
         .otherwise(0)
     )
-    placed = rows.withColumn("_rule", rule).repartitionById(partitions, F.col("_rule"))
-    return placed.select("line_no", "word", F.spark_partition_id().alias("part"))
+    return layout.partition_by_rule(rows, partitions, rule).select("line_no", "word", "part")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
