@@ -19,7 +19,8 @@ Instead:
 4. A broadcast join on the partition id adds the carry to the rows of the
    partition's first key.
 
-The range exchange is computed once and reused by the summary branch.
+The scan output is written once to the shared work folder and both the
+summary and the final join read that table, so they agree on partitions.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brook.session import shuffle_partitions
+from brook.session import new_work_dir, shuffle_partitions
 
 KINDS = ("sum", "count", "max", "min", "first", "last", "max_before", "top")
 
@@ -331,7 +332,14 @@ def running(
         + state_fields
         + [T.StructField("_pid", T.IntegerType(), False), T.StructField("_seq", T.LongType(), False)]
     )
-    local = ranged.mapInPandas(_local_scan(keys, aggs, schema), local_schema)
+    scanned = ranged.mapInPandas(_local_scan(keys, aggs, schema), local_schema)
+    # The summary and the final join must see the very same partitions, but
+    # two executions of a range exchange may sample different bounds. So the
+    # scan runs once and is written as a table in the shared work folder;
+    # both branches read it, and the lineage is cut there.
+    path = new_work_dir(spark, "ordered-scan")
+    scanned.write.mode("overwrite").parquet(path)
+    local = spark.read.parquet(path)
 
     # One row per partition: its first key and the state of its last row.
     last_fields = []
