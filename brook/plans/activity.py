@@ -329,3 +329,7 @@ SELECT l.uid AS id, u.info, l.arrival_ts FROM activity_logs l
 LEFT JOIN (SELECT id, arg_max_null(info, updated_ms) AS info FROM (SELECT DISTINCT * FROM user_info) GROUP BY id) u
   ON l.uid = u.id
 WHERE l.uid IS NOT NULL"""
+
+ACTIVITY_DISTINCT_COUNTS_SQL = _A + """
+SELECT activity_id, etype AS event_type, count(DISTINCT uid) AS users, count(*) AS events
+FROM a WHERE activity_id IS NOT NULL AND etype IS NOT NULL GROUP BY ALL"""

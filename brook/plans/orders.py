@@ -290,3 +290,10 @@ GROUP BY sid"""
 KEYED_UPSERT_SINK_SQL = """
 SELECT order_id, arg_max(status, (arrival_ts, event_ms, status)) AS status
 FROM order_events WHERE status IS NOT NULL GROUP BY order_id"""
+
+STREAM_CATEGORY_ENRICH_SQL = """
+SELECT l.order_id, l.category_id,
+  (SELECT name FROM category_updates c WHERE c.category_id = l.category_id
+     AND c.update_ms <= epoch_ms(l.arrival_ts) ORDER BY c.update_ms DESC, c.name DESC LIMIT 1) AS name,
+  l.arrival_ts
+FROM order_lines l"""
