@@ -230,3 +230,59 @@ def stream_category_enrich(spark: SparkSession, data_dir: str, lines_source: str
         writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out/{part}")
         run_available_now(writer, f"{work}/checkpoint-{part}")
     return spark.read.schema(schema).parquet(f"{work}/out/keyed", f"{work}/out/unkeyed")
+
+
+def file_tail_ingest(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Every complete line of the growing text files in ``folder``, once, with
+    its file and the byte position after it.
+
+    Per-file byte offsets are saved in the checkpoint under ``work``; calling
+    again with the same ``work`` after the files grew reads only the new
+    lines. Returns all lines emitted so far.
+    """
+    from brook.sources.tail import SCHEMA, tail_stream
+
+    prepare(spark)
+    lines = tail_stream(spark, folder)
+    writer = lines.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
+    run_available_now(writer, f"{work}/checkpoint")
+    return spark.read.schema(SCHEMA).parquet(f"{work}/out")
+
+
+def tail_word_count_upsert(spark: SparkSession, folder: str, work: str, sep: str = ",") -> DataFrame:
+    """Tail growing files of ``sep``-separated words, count every word and upsert
+    the changed counts into a keyed store after each micro-batch.
+
+    File offsets and counts live in the checkpoint under ``work``, so a
+    stopped job resumes without reading a line twice. Returns the store.
+    """
+    from brook.sources.records import tokens
+    from brook.sources.tail import tail_stream
+
+    prepare(spark)
+    lines = tail_stream(spark, folder).select(F.col("line").alias("value"))
+    counts = tokens(lines, sep).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    store = UpsertTable(f"{work}/store", "word", "count")
+    run_available_now(counts.writeStream.outputMode("update").foreachBatch(store.foreach_batch()),
+                      f"{work}/checkpoint")
+    return store.read(spark)
+
+
+def line_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """The lines of every new file appearing in ``folder``, each file read once.
+
+    The checkpoint under ``work`` records which files were read, so a
+    restarted job reads only files that appeared since. For a live job use
+    ``trigger(processingTime="1 second")`` on the same query.
+    """
+    prepare(spark)
+    lines = spark.readStream.format("text").load(folder)
+    writer = lines.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
+    run_available_now(writer, f"{work}/checkpoint")
+    return spark.read.schema("value string").parquet(f"{work}/out")
+
+
+def text_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Bounded text files as one row per line (``value``), line breaks removed."""
+    prepare(spark)
+    return spark.read.text(path)
