@@ -286,3 +286,26 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Bounded text files as one row per line (``value``), line breaks removed."""
     prepare(spark)
     return spark.read.text(path)
+
+
+def keyed_process_function(spark: SparkSession, data_dir: str, source: str | None = None,
+                           work: str | None = None, size_ms: int = 10_000) -> DataFrame:
+    """User logic per word over the timed-word stream with value, list and map
+    state and event-time timers: rows are buffered per word and released when
+    the watermark (event time, no extra delay) passes their next ``size_ms``
+    boundary. Returns the rows released so far with their boundary; rows
+    whose boundary the watermark has not reached stay buffered in state.
+    """
+    from brook.streaming.processors import BoundaryFlush
+
+    work = _work(spark, work, "stream-keyed-process")
+    rows = _timed_word_stream(spark, data_dir, source).withColumn("event_ts", ms_to_ts("event_ms"))
+    rows = rows.withWatermark("event_ts", "0 seconds")
+    schema = "line_no bigint, word string, n int, release_ms bigint"
+    released = rows.groupBy("word").transformWithStateInPandas(
+        BoundaryFlush(size_ms, "event_ms", ["line_no", "word", "n", "release_ms"]),
+        schema, "append", "EventTime",
+    )
+    writer = released.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
+    run_available_now(writer, f"{work}/checkpoint")
+    return spark.read.schema(schema).parquet(f"{work}/out")

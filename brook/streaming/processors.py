@@ -153,3 +153,64 @@ class LatestValueEnricher(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class BoundaryFlush(StatefulProcessor):
+    """Per key: buffer rows and release them when event time passes the next
+    ``size_ms`` boundary after each row.
+
+    Uses the three kinds of keyed state and event-time timers: a list state
+    buffers rows, a value state counts the key's rows, a map state counts
+    buffered rows per boundary, and one timer per pending boundary releases
+    exactly the rows before it (rows of later boundaries keep waiting).
+    Rows already behind the watermark are dropped by Spark before they get
+    here; route them first with the late-row operators if they matter.
+    """
+
+    def __init__(self, size_ms: int, time_col: str, out_cols: list[str]):
+        self.size_ms = size_ms
+        self.time_col = time_col
+        self.out_cols = out_cols
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", "line_no bigint, event_ms bigint, word string, n int")
+        self.seen = handle.getValueState("seen", "rows bigint")
+        self.pending = handle.getMapState("pending", "boundary bigint", "rows bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted_rows(rows, ["event_ms", "line_no"])
+        if pdf.empty:
+            return
+        seen = self.seen.get()[0] if self.seen.exists() else 0
+        self.seen.update((seen + len(pdf),))
+        self.buffer.appendList(
+            [(int(a), int(b), c, int(d)) for a, b, c, d in
+             zip(pdf["line_no"], pdf["event_ms"], pdf["word"], pdf["n"])]
+        )
+        boundaries = (pdf["event_ms"] // self.size_ms + 1) * self.size_ms
+        for b, count in boundaries.value_counts().items():
+            b = int(b)
+            before = self.pending.getValue((b,))[0] if self.pending.containsKey((b,)) else 0
+            if before == 0:
+                self.handle.registerTimer(b)
+            self.pending.updateValue((b,), (before + int(count),))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        boundary = expiredTimerInfo.getExpiryTimeInMs()
+        keep, release = [], []
+        for row in self.buffer.get():
+            (release if row[1] < boundary else keep).append(row)
+        self.buffer.clear()
+        if keep:
+            self.buffer.put(keep)
+        for b in [k[0] for k in self.pending.keys() if k[0] <= boundary]:
+            self.pending.removeKey((b,))
+        if release:
+            out = pd.DataFrame(release, columns=["line_no", "event_ms", "word", "n"])
+            out["release_ms"] = ((out["event_ms"] // self.size_ms) + 1) * self.size_ms
+            yield out[self.out_cols]
+
+    def close(self) -> None:
+        pass

@@ -109,3 +109,20 @@ def test_ttl_count_stream_resumes(spark, sf001):
         spark, paths, lambda src, work: st.stream_ttl_word_count(spark, sf001, source=src, work=work)
     )
     assert_same(out, tw.TTL_WORD_COUNT_SQL, sf001)
+
+
+def test_keyed_process_releases_at_boundaries(spark, sf001):
+    paths = split_by_arrival(spark, sf001, "feed_lines", 3, "arrival_ts")
+    out = feed_in_rounds(
+        spark, paths, lambda src, work: st.keyed_process_function(spark, sf001, source=src, work=work)
+    )
+    rows = out.collect()
+    assert rows, "released rows expected once the watermark passed boundaries"
+    lines = [r.line_no for r in rows]
+    assert len(lines) == len(set(lines))
+    valid = {r[0]: r for r in duck(sf001).execute(
+        f"SELECT line_no, event_ms, word, n FROM ({tw.VALID_TIMED_WORDS_SQL})").fetchall()}
+    for r in rows:
+        line_no, event_ms, word, n = valid[r.line_no]
+        assert (r.word, r.n) == (word, n)
+        assert r.release_ms == (event_ms // 10_000 + 1) * 10_000
