@@ -309,3 +309,48 @@ def keyed_process_function(spark: SparkSession, data_dir: str, source: str | Non
     writer = released.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
     run_available_now(writer, f"{work}/checkpoint")
     return spark.read.schema(schema).parquet(f"{work}/out")
+
+
+def stream_late_window_sums(spark: SparkSession, data_dir: str, source: str | None = None,
+                            work: str | None = None, size_ms: int = 5_000, delay_ms: int = 2_000) -> DataFrame:
+    """The windowed word sum with a late-row output, on the timed-word stream.
+
+    A first streaming query tags each row against the watermark in force
+    when its micro-batch runs (largest event time of earlier batches minus
+    ``delay_ms``): late when its window already ended by then. Spark's own
+    window aggregation would drop such rows silently, so tagging runs in a
+    keyed pandas function that sees every row. Tagged rows are written per
+    micro-batch (replaying a batch rewrites it), late rows under
+    ``work/late``; the sums are taken over the on-time rows only.
+    """
+    work = _work(spark, work, "stream-late-window-sums")
+    rows = _timed_word_stream(spark, data_dir, source).withColumn("event_ts", ms_to_ts("event_ms"))
+    rows = rows.withWatermark("event_ts", f"{delay_ms} milliseconds")
+    out_schema = "line_no bigint, event_ms bigint, word string, n int, window_start_ms bigint, late boolean"
+
+    def tag(key, batches, state):
+        import pandas as pd
+
+        watermark = state.getCurrentWatermarkMs()
+        for pdf in batches:
+            start = (pdf["event_ms"] // size_ms) * size_ms
+            late = (start + size_ms <= watermark) if watermark > 0 else pd.Series(False, index=pdf.index)
+            yield pd.DataFrame({
+                "line_no": pdf["line_no"], "event_ms": pdf["event_ms"], "word": pdf["word"],
+                "n": pdf["n"], "window_start_ms": start, "late": late.astype(bool),
+            })
+
+    tagged = rows.groupBy("word").applyInPandasWithState(
+        tag, out_schema, "unused int", "append", "NoTimeout"
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("late").parquet(f"{work}/tagged/batch_id={batch_id}")
+
+    run_available_now(tagged.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint")
+    tagged_rows = spark.read.parquet(f"{work}/tagged")
+    sums = tagged_rows.where(~F.col("late")).groupBy("word", "window_start_ms").agg(
+        F.sum("n").cast("bigint").alias("total")
+    )
+    return sums.select("word", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+                       "total")

@@ -126,3 +126,25 @@ def test_keyed_process_releases_at_boundaries(spark, sf001):
         line_no, event_ms, word, n = valid[r.line_no]
         assert (r.word, r.n) == (word, n)
         assert r.release_ms == (event_ms // 10_000 + 1) * 10_000
+
+
+def test_late_window_sums_stream(spark, sf001):
+    # One file: a single micro-batch, so the watermark is unset and nothing is late.
+    assert_same(st.stream_late_window_sums(spark, sf001),
+                tw.EVENT_TUMBLING_WINDOW_KEYED_SQL.replace(", count(*) AS rows", ""), sf001)
+
+
+def test_late_window_sums_stream_marks_late_rows_across_batches(spark, sf001):
+    paths = split_by_arrival(spark, sf001, "feed_lines", 4, "arrival_ts")
+    work = {}
+
+    def run(src, w):
+        work["dir"] = w
+        return st.stream_late_window_sums(spark, sf001, source=src, work=w)
+
+    out = feed_in_rounds(spark, paths, run)
+    tagged = spark.read.parquet(f"{work['dir']}/tagged")
+    n = duck(sf001).execute(f"SELECT count(*), sum(n) FROM ({tw.VALID_TIMED_WORDS_SQL})").fetchone()
+    assert tagged.count() == n[0]
+    on_time = tagged.where("NOT late").agg({"n": "sum"}).first()[0]
+    assert out.agg({"total": "sum"}).first()[0] == on_time
