@@ -354,3 +354,20 @@ def stream_late_window_sums(spark: SparkSession, data_dir: str, source: str | No
     )
     return sums.select("word", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
                        "total")
+
+
+def keyed_upsert_sink(spark: SparkSession, data_dir: str, source: str | None = None,
+                      work: str | None = None) -> DataFrame:
+    """The latest status of each order, kept in a keyed store fed by the status stream.
+
+    Each micro-batch writes only the orders it changed, reduced to their last
+    status in (arrival_ts, event_ms, status) order together with that order
+    as the value's version; the store keeps the greatest version per order,
+    so replays, restarts and late files leave the same content.
+    """
+    work = _work(spark, work, "stream-status-store")
+    rows = _stream(spark, data_dir, "order_events", source).where(F.col("status").isNotNull())
+    table = UpsertTable(f"{work}/store", "order_id", "status")
+    order = [F.col("arrival_ts"), F.col("event_ms"), F.col("status")]
+    run_available_now(rows.writeStream.foreachBatch(table.foreach_batch(order)), f"{work}/checkpoint")
+    return table.read(spark)

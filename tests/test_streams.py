@@ -148,3 +148,12 @@ def test_late_window_sums_stream_marks_late_rows_across_batches(spark, sf001):
     assert tagged.count() == n[0]
     on_time = tagged.where("NOT late").agg({"n": "sum"}).first()[0]
     assert out.agg({"total": "sum"}).first()[0] == on_time
+
+
+def test_status_store_resumes_and_replays(spark, sf001):
+    paths = split_by_arrival(spark, sf001, "order_events", 3, "arrival_ts")
+    # Files delivered newest first: the versions must still keep the latest status.
+    out = feed_in_rounds(
+        spark, list(reversed(paths)), lambda src, work: st.keyed_upsert_sink(spark, sf001, source=src, work=work)
+    )
+    assert_same(out, od.KEYED_UPSERT_SINK_SQL, sf001)
