@@ -1,8 +1,9 @@
 """Time and count windows.
 
 Time windows are half-open and aligned to the epoch. Windows over epoch
-milliseconds use integer arithmetic (exact, also before 1970); windows over
-timestamps use Spark's ``window`` / ``session_window``. Aggregation after
+milliseconds use integer arithmetic (exact, also before 1970); tumbling and
+sliding windows over timestamps use Spark's ``window``; sessions use the
+range-partitioned ordered scan so that hot keys are split. Aggregation after
 windowing is a normal ``groupBy``, so partial aggregation runs before the
 shuffle and a hot key costs one row per task, not all its rows.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brook.functions.time import floor_to
+from brook.functions.time import floor_to, ms_to_ts, ts_to_ms
 from brook.operators.scan import Agg, running
 
 
@@ -62,25 +63,42 @@ def sliding_ts(df: DataFrame, ts_col: str, size: str, slide: str) -> DataFrame:
         .withColumn("window_end", F.col("_w.end")).drop("_w")
 
 
-def session_ts(df: DataFrame, keys: list[str], ts_col: str, gap: str,
-               aggs: list[Column]) -> DataFrame:
-    """Sessions per key: rows at most ``gap`` apart (inclusive) share a session.
+def sessions_ms(df: DataFrame, keys: list[str], ms_col: str, gap_ms: int, aggs: list[Column],
+                start: str = "session_start_ms", end: str = "session_end_ms") -> DataFrame:
+    """Sessions per key over a millisecond time: consecutive rows (in time
+    order) at most ``gap_ms`` apart share a session, which ends ``gap_ms``
+    after its last row. With no keys, the whole table is one sequence.
 
-    The session ends one gap after its last row. Spark sorts each key's rows
-    and merges sessions; sessions are pre-merged within each input partition
-    before the shuffle, so a hot key ships sessions, not rows.
+    Spark's batch ``session_window`` sends all rows of a key to one task;
+    here two range-partitioned scans find each row's predecessor and carry
+    the session start forward, so a hot key is split across tasks, and the
+    per-session aggregation is partial before its shuffle.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    order = [F.col(ms_col).asc()]
+    prev = running(df, keys, order, [Agg("max_before", ms_col, "_prev_ms")])
+    starts = prev.withColumn(
+        "_start",
+        F.when(F.col("_prev_ms").isNull() | (F.col(ms_col) - F.col("_prev_ms") > gap_ms), F.col(ms_col)),
+    )
+    marked = running(starts, keys, order, [Agg("max", "_start", start)])
     return (
-        df.groupBy(*keys, F.session_window(ts_col, gap).alias("_s"))
-        .agg(*aggs)
-        .withColumn("session_start", F.col("_s.start"))
-        .withColumn("session_end", F.col("_s.end"))
-        .drop("_s")
+        marked.groupBy(*keys, start)
+        .agg(*aggs, F.max(ms_col).alias("_last_ms"))
+        .withColumn(end, F.col("_last_ms") + gap_ms)
+        .drop("_last_ms")
     )
 
 
+def session_ts(df: DataFrame, keys: list[str], ts_col: str, gap_ms: int,
+               aggs: list[Column]) -> DataFrame:
+    """Sessions per key over a timestamp with a gap of ``gap_ms`` milliseconds,
+    as ``sessions_ms`` with ``session_start`` / ``session_end`` timestamps."""
+    with_ms = df.withColumn("_ts_ms", ts_to_ms(ts_col))
+    out = sessions_ms(with_ms, keys, "_ts_ms", gap_ms, aggs, "_s_ms", "_e_ms")
+    return out.withColumn("session_start", ms_to_ts("_s_ms")).withColumn(
+        "session_end", ms_to_ts("_e_ms")).drop("_s_ms", "_e_ms")
+
+
 def count_windows(df: DataFrame, keys: list[str], order: list[Column | str], size: int,
                   aggs: list[Column], index_col: str = "window_index") -> DataFrame:
     """Windows of ``size`` consecutive rows per key (all rows if ``keys`` is empty).

@@ -18,7 +18,7 @@ from brook.operators import layout
 from brook.operators.joins import latest_per_key
 from brook.operators.lateness import mark_late
 from brook.operators.scan import Agg, running
-from brook.operators.windows import session_ts, sliding_ts, tumbling_ts
+from brook.operators.windows import session_ts, sessions_ms, sliding_ts, tumbling_ts
 from brook.plans.feeds import write_side_output
 from brook.session import prepare
 from brook.sources.tables import read_table
@@ -162,29 +162,24 @@ def processing_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, arrival-time sessions closed by more than 10 s of silence."""
     rows = activity(spark, data_dir).where(F.col("uid").isNotNull())
-    return session_ts(rows, ["uid"], "arrival_ts", "10 seconds", [F.count(F.lit(1)).alias("events")]) \
+    return session_ts(rows, ["uid"], "arrival_ts", 10_000, [F.count(F.lit(1)).alias("events")]) \
         .select("uid", "session_start", "session_end", "events")
 
 
 def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, event-time sessions closed by more than 30 minutes of inactivity:
     events, distinct activities and paid cents of each."""
-    rows = activity(spark, data_dir).where(F.col("uid").isNotNull()).withColumn("_ts", ms_to_ts("event_ms"))
+    rows = activity(spark, data_dir).where(F.col("uid").isNotNull())
     pay = F.when((F.col("etype") == "pay") & F.col("amount").isNotNull(), cents("amount"))
-    sessions = session_ts(
-        rows, ["uid"], "_ts", "30 minutes",
+    sessions = sessions_ms(
+        rows, ["uid"], "event_ms", 1_800_000,
         [
             F.count(F.lit(1)).alias("events"),
-            F.size(F.collect_set("activity_id")).cast("bigint").alias("activities"),
+            F.countDistinct("activity_id").alias("activities"),
             F.coalesce(F.sum(pay), F.lit(0)).cast("bigint").alias("pay_cents"),
         ],
     )
-    return sessions.select(
-        "uid",
-        ts_to_ms("session_start").alias("session_start_ms"),
-        ts_to_ms("session_end").alias("session_end_ms"),
-        "events", "activities", "pay_cents",
-    )
+    return sessions.select("uid", "session_start_ms", "session_end_ms", "events", "activities", "pay_cents")
 
 
 def activity_distinct_users_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:

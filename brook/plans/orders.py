@@ -15,7 +15,7 @@ from brook.operators.joins import as_of_join, interval_join, window_join
 from brook.operators.layout import random_partition as scatter
 from brook.operators.layout import rebalance as round_robin
 from brook.operators.scan import Agg, running
-from brook.operators.windows import tumbling_ms, tumbling_ts
+from brook.operators.windows import sessions_ms, tumbling_ms, tumbling_ts
 from brook.session import new_work_dir, prepare
 from brook.sinks.upsert import UpsertTable, last_per_key
 from brook.sinks.writer import parquet_commit_factory, write_partitions
@@ -137,24 +137,16 @@ def global_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     than 5 s without any row.
 
     A global session has no key, so instead of one task sorting everything,
-    two range-partitioned scans find each row's predecessor and then the
-    start of its session; the per-session aggregation is a normal shuffle.
+    the ordered scan over the whole table finds the session starts.
     """
-    rows = orders(spark, data_dir).select("order_id", "arrival_ts").withColumn(
-        "_ms", ts_to_ms("arrival_ts"))
-    order = [F.col("_ms").asc()]
-    prev = running(rows, [], order, [Agg("max_before", "_ms", "_prev")])
-    starts = prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (F.col("_ms") - F.col("_prev") > 5_000), F.col("_ms"))
+    rows = orders(spark, data_dir).select("order_id", ts_to_ms("arrival_ts").alias("_ms"))
+    sessions = sessions_ms(
+        rows, [], "_ms", 5_000,
+        [F.count(F.lit(1)).alias("events"), F.countDistinct("order_id").alias("orders")],
     )
-    sessions = running(starts, [], order, [Agg("max", "_start", "_session")])
-    return sessions.groupBy("_session").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct("order_id").alias("orders"),
-        F.max("_ms").alias("_last"),
-    ).select(
-        ms_to_ts("_session").alias("session_start"),
-        ms_to_ts(F.col("_last") + 5_000).alias("session_end"),
+    return sessions.select(
+        ms_to_ts("session_start_ms").alias("session_start"),
+        ms_to_ts("session_end_ms").alias("session_end"),
         "events", "orders",
     )
 

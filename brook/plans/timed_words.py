@@ -15,7 +15,7 @@ from brook.operators import layout
 from brook.operators.lateness import mark_late, with_max_before, with_watermark
 from brook.operators.records import split_good_bad
 from brook.operators.scan import Agg, running
-from brook.operators.windows import count_windows, session_ts, sliding_ms, tumbling_ms
+from brook.operators.windows import count_windows, sessions_ms, sliding_ms, tumbling_ms
 from brook.plans.feeds import (
     arrival_order,
     classify_timed_words,
@@ -130,18 +130,11 @@ def event_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word, event-time sessions closed by more than 5 s of silence."""
-    rows = timed_words(spark, data_dir).withColumn("_ts", ms_to_ts("event_ms"))
-    sessions = session_ts(
-        rows, ["word"], "_ts", "5 seconds",
+    sessions = sessions_ms(
+        timed_words(spark, data_dir), ["word"], "event_ms", 5_000,
         [F.sum("n").cast("bigint").alias("total"), F.count(F.lit(1)).alias("rows")],
     )
-    return sessions.select(
-        "word",
-        ts_to_ms("session_start").alias("session_start_ms"),
-        ts_to_ms("session_end").alias("session_end_ms"),
-        "total",
-        "rows",
-    )
+    return sessions.select("word", "session_start_ms", "session_end_ms", "total", "rows")
 
 
 def _first_in_arrival(col: str):
