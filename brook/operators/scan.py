@@ -112,7 +112,13 @@ def _key_of(pdf: pd.DataFrame, keys: list[str], i: int) -> tuple:
 
 
 def _combine(agg: Agg, carry, local):
-    """Fold the state of earlier rows (carry) into a later run's value."""
+    """Fold the state of earlier rows (carry) into a later run's value.
+
+    Only called when earlier rows of the same key exist; for ``first`` their
+    first value wins even when it is null.
+    """
+    if agg.kind == "first":
+        return carry
     if carry is None:
         return local
     if agg.kind in ("sum", "count"):
@@ -123,8 +129,6 @@ def _combine(agg: Agg, carry, local):
     if agg.kind == "min":
         vals = [v for v in (carry, local) if v is not None]
         return min(vals) if vals else None
-    if agg.kind == "first":
-        return carry
     if agg.kind == "last":
         return local if local is not None else carry
     if agg.kind == "top":
