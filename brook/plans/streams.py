@@ -288,22 +288,17 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def keyed_process_function(spark: SparkSession, data_dir: str, source: str | None = None,
-                           work: str | None = None, size_ms: int = 10_000) -> DataFrame:
-    """User logic per word over the timed-word stream with value, list and map
-    state and event-time timers: rows are buffered per word and released when
-    the watermark (event time, no extra delay) passes their next ``size_ms``
-    boundary. Returns the rows released so far with their boundary; rows
-    whose boundary the watermark has not reached stay buffered in state.
-    """
-    from brook.streaming.processors import BoundaryFlush
+def _timed_release(spark: SparkSession, data_dir: str, source: str | None, work: str, clock: str,
+                   mode: str, size_ms: int) -> DataFrame:
+    from brook.streaming.processors import TimedRelease
 
-    work = _work(spark, work, "stream-keyed-process")
-    rows = _timed_word_stream(spark, data_dir, source).withColumn("event_ts", ms_to_ts("event_ms"))
-    rows = rows.withWatermark("event_ts", "0 seconds")
+    rows = _timed_word_stream(spark, data_dir, source).withColumn("arrival_ms", ts_to_ms("arrival_ts"))
+    rows = rows.withColumn("_clock_ts", ms_to_ts(clock)).withWatermark("_clock_ts", "0 seconds")
+    row_cols = ["line_no", "event_ms", "arrival_ms", "word", "n"]
+    row_schema = "line_no bigint, event_ms bigint, arrival_ms bigint, word string, n int"
     schema = "line_no bigint, word string, n int, release_ms bigint"
     released = rows.groupBy("word").transformWithStateInPandas(
-        BoundaryFlush(size_ms, "event_ms", ["line_no", "word", "n", "release_ms"]),
+        TimedRelease(clock, mode, size_ms, row_cols, row_schema, ["line_no", "word", "n", "release_ms"]),
         schema, "append", "EventTime",
     )
     writer = released.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
@@ -311,6 +306,38 @@ def keyed_process_function(spark: SparkSession, data_dir: str, source: str | Non
     return spark.read.schema(schema).parquet(f"{work}/out")
 
 
+def keyed_process_function(spark: SparkSession, data_dir: str, source: str | None = None,
+                           work: str | None = None, size_ms: int = 10_000) -> DataFrame:
+    """User logic per word over the timed-word stream with value, list and map
+    state and event-time timers: rows are held per word and released when
+    the watermark (event time, no extra delay) passes their next ``size_ms``
+    boundary. Returns the rows released so far with their boundary; rows
+    whose boundary the watermark has not reached stay held in state.
+    """
+    work = _work(spark, work, "stream-keyed-process")
+    return _timed_release(spark, data_dir, source, work, "event_ms", "boundary", size_ms)
+
+
+def delayed_row_release_stream(spark: SparkSession, data_dir: str, source: str | None = None,
+                               work: str | None = None, delay_ms: int = 10_000) -> DataFrame:
+    """Timed-word rows held in their word's state and released ``delay_ms`` after
+    arrival (arrival time is the processing clock); a restart restores the
+    held rows. Returns the rows released so far with ``release_ts``."""
+    work = _work(spark, work, "stream-delayed-release")
+    out = _timed_release(spark, data_dir, source, work, "arrival_ms", "delay", delay_ms)
+    return out.select("line_no", "word", "n", ms_to_ts("release_ms").alias("release_ts"))
+
+
+def processing_time_buffer_flush_stream(spark: SparkSession, data_dir: str, source: str | None = None,
+                                        work: str | None = None, size_ms: int = 10_000) -> DataFrame:
+    """Timed-word rows buffered per word and flushed at the next ``size_ms``
+    boundary of the processing clock (arrival time) strictly after arrival;
+    buffers are keyed state, restored on restart."""
+    work = _work(spark, work, "stream-processing-flush")
+    out = _timed_release(spark, data_dir, source, work, "arrival_ms", "boundary", size_ms)
+    return out.select("line_no", "word", "n", ms_to_ts("release_ms").alias("release_ts"))
+
+
 def stream_late_window_sums(spark: SparkSession, data_dir: str, source: str | None = None,
                             work: str | None = None, size_ms: int = 5_000, delay_ms: int = 2_000) -> DataFrame:
     """The windowed word sum with a late-row output, on the timed-word stream.

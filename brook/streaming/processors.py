@@ -155,62 +155,81 @@ class LatestValueEnricher(StatefulProcessor):
         pass
 
 
-class BoundaryFlush(StatefulProcessor):
-    """Per key: buffer rows and release them when event time passes the next
-    ``size_ms`` boundary after each row.
-
-    Uses the three kinds of keyed state and event-time timers: a list state
-    buffers rows, a value state counts the key's rows, a map state counts
-    buffered rows per boundary, and one timer per pending boundary releases
-    exactly the rows before it (rows of later boundaries keep waiting).
-    Rows already behind the watermark are dropped by Spark before they get
-    here; route them first with the late-row operators if they matter.
+class TimedRelease(StatefulProcessor):
+    """Per key: hold rows and release each at its release time.
+
+    A row's release time comes from its clock column ``clock`` (epoch ms):
+    ``clock + delay_ms`` (``mode='delay'``) or the first multiple of
+    ``size_ms`` strictly after it (``mode='boundary'``). The query's
+    event-time watermark is that clock, so timers fire when it passes.
+
+    Uses the three kinds of keyed state and timers: a list state holds the
+    rows, a value state counts the key's rows, a map state counts held rows
+    per release time, and one timer per pending release time releases
+    exactly the rows due by then; later rows of the key keep waiting.
     """
 
-    def __init__(self, size_ms: int, time_col: str, out_cols: list[str]):
+    def __init__(self, clock: str, mode: str, size_ms: int, row_cols: list[str], row_schema: str,
+                 out_cols: list[str]):
+        self.clock = clock
+        self.mode = mode
         self.size_ms = size_ms
-        self.time_col = time_col
+        self.row_cols = row_cols
+        self.row_schema = row_schema
         self.out_cols = out_cols
 
+    def _release(self, t):
+        return t + self.size_ms if self.mode == "delay" else (t // self.size_ms + 1) * self.size_ms
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", "line_no bigint, event_ms bigint, word string, n int")
+        self.held = handle.getListState("held", self.row_schema)
         self.seen = handle.getValueState("seen", "rows bigint")
-        self.pending = handle.getMapState("pending", "boundary bigint", "rows bigint")
+        self.pending = handle.getMapState("pending", "release bigint", "rows bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, ["event_ms", "line_no"])
+        pdf = _sorted_rows(rows, [self.clock])
         if pdf.empty:
             return
         seen = self.seen.get()[0] if self.seen.exists() else 0
         self.seen.update((seen + len(pdf),))
-        self.buffer.appendList(
-            [(int(a), int(b), c, int(d)) for a, b, c, d in
-             zip(pdf["line_no"], pdf["event_ms"], pdf["word"], pdf["n"])]
-        )
-        boundaries = (pdf["event_ms"] // self.size_ms + 1) * self.size_ms
-        for b, count in boundaries.value_counts().items():
-            b = int(b)
-            before = self.pending.getValue((b,))[0] if self.pending.containsKey((b,)) else 0
+        self.held.appendList([tuple(_plain(v) for v in r) for r in pdf[self.row_cols].itertuples(index=False)])
+        releases = self._release(pdf[self.clock].astype("int64"))
+        for t, count in releases.value_counts().items():
+            t = int(t)
+            before = self.pending.getValue((t,))[0] if self.pending.containsKey((t,)) else 0
             if before == 0:
-                self.handle.registerTimer(b)
-            self.pending.updateValue((b,), (before + int(count),))
+                self.handle.registerTimer(t)
+            self.pending.updateValue((t,), (before + int(count),))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        boundary = expiredTimerInfo.getExpiryTimeInMs()
+        due = expiredTimerInfo.getExpiryTimeInMs()
+        clock_at = self.row_cols.index(self.clock)
         keep, release = [], []
-        for row in self.buffer.get():
-            (release if row[1] < boundary else keep).append(row)
-        self.buffer.clear()
+        for row in self.held.get():
+            (release if self._release(row[clock_at]) <= due else keep).append(tuple(row))
+        self.held.clear()
         if keep:
-            self.buffer.put(keep)
-        for b in [k[0] for k in self.pending.keys() if k[0] <= boundary]:
-            self.pending.removeKey((b,))
+            self.held.put(keep)
+        for t in [k[0] for k in self.pending.keys() if k[0] <= due]:
+            self.pending.removeKey((t,))
         if release:
-            out = pd.DataFrame(release, columns=["line_no", "event_ms", "word", "n"])
-            out["release_ms"] = ((out["event_ms"] // self.size_ms) + 1) * self.size_ms
+            out = pd.DataFrame(release, columns=self.row_cols)
+            out["release_ms"] = self._release(out[self.clock].astype("int64"))
             yield out[self.out_cols]
 
     def close(self) -> None:
         pass
+
+
+def _plain(v):
+    """numpy scalars as Python values for the state store."""
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v.item() if hasattr(v, "item") else v

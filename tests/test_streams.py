@@ -157,3 +157,27 @@ def test_status_store_resumes_and_replays(spark, sf001):
         spark, list(reversed(paths)), lambda src, work: st.keyed_upsert_sink(spark, sf001, source=src, work=work)
     )
     assert_same(out, od.KEYED_UPSERT_SINK_SQL, sf001)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (st.delayed_row_release_stream, tw.DELAYED_ROW_RELEASE_SQL),
+        (st.processing_time_buffer_flush_stream, tw.PROCESSING_TIME_BUFFER_FLUSH_SQL),
+    ],
+    ids=["delayed", "flush"],
+)
+def test_timed_release_streams_release_rows_once_and_on_time(spark, sf001, job, sql):
+    paths = split_by_arrival(spark, sf001, "feed_lines", 3, "arrival_ts")
+    out = feed_in_rounds(spark, paths, lambda src, work: job(spark, sf001, source=src, work=work))
+    got = {r.line_no: (r.word, r.n, r.release_ts) for r in out.collect()}
+    expected = {r[0]: (r[1], r[2], r[3]) for r in duck(sf001).execute(
+        f"SELECT line_no, word, n, release_ts FROM ({sql})").fetchall()}
+    assert len(got) == out.count()
+    # Rows still held are those due after the last watermark (the final few seconds).
+    assert len(got) >= len(expected) - 50
+    for line_no, (word, n, release_ts) in got.items():
+        e_word, e_n, e_ts = expected[line_no]
+        assert (word, n) == (e_word, e_n)
+        assert release_ts.replace(tzinfo=None) == e_ts.replace(tzinfo=None) or \
+            release_ts.timestamp() == e_ts.timestamp()
