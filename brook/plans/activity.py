@@ -22,6 +22,7 @@ from brook.operators.windows import session_ts, sessions_ms, sliding_ts, tumblin
 from brook.plans.feeds import write_side_output
 from brook.session import prepare
 from brook.sources.tables import read_table
+from brook.plans.sql import utc_naive
 
 ACTIVITY_COLUMNS = ["uid", "activity_id", "event_type", "event_ms", "arrival_ts",
                     "province", "city", "amount"]
@@ -328,3 +329,7 @@ WHERE l.uid IS NOT NULL"""
 ACTIVITY_DISTINCT_COUNTS_SQL = _A + """
 SELECT activity_id, etype AS event_type, count(DISTINCT uid) AS users, count(*) AS events
 FROM a WHERE activity_id IS NOT NULL AND etype IS NOT NULL GROUP BY ALL"""
+
+PROCESSING_SESSION_WINDOW_SQL = utc_naive(PROCESSING_SESSION_WINDOW_SQL, ['session_start', 'session_end'])
+
+ID_INFO_DB_LOOKUP_SQL = utc_naive(ID_INFO_DB_LOOKUP_SQL, ['arrival_ts'])

@@ -20,6 +20,7 @@ from brook.session import new_work_dir, prepare
 from brook.sinks.upsert import UpsertTable, last_per_key
 from brook.sinks.writer import parquet_commit_factory, write_partitions
 from brook.sources.tables import read_table
+from brook.plans.sql import utc_naive
 
 LINE_COLUMNS = ["order_id", "event_ms", "category_id", "price", "quantity", "arrival_ts"]
 
@@ -289,3 +290,7 @@ SELECT l.order_id, l.category_id,
      AND c.update_ms <= epoch_ms(l.arrival_ts) ORDER BY c.update_ms DESC, c.name DESC LIMIT 1) AS name,
   l.arrival_ts
 FROM order_lines l"""
+
+GLOBAL_SESSION_WINDOW_SQL = utc_naive(GLOBAL_SESSION_WINDOW_SQL, ['session_start', 'session_end'])
+
+STREAM_CATEGORY_ENRICH_SQL = utc_naive(STREAM_CATEGORY_ENRICH_SQL, ['arrival_ts'])

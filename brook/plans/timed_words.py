@@ -23,6 +23,7 @@ from brook.plans.feeds import (
     timed_words,
     write_side_output,
 )
+from brook.plans.sql import utc_naive
 
 SMALL_WINDOW_MS = 5_000
 DISORDER_MS = 2_000
@@ -431,3 +432,5 @@ SELECT line_no, word, row_number() OVER (PARTITION BY word, seg {_ARRIVAL}) AS c
 PARTITION_BY_RULE_SQL = _TW + """
 SELECT line_no, word, CASE WHEN starts_with(word, 'h') THEN 1 WHEN starts_with(word, 'f') THEN 2
   WHEN starts_with(word, 's') THEN 3 ELSE 0 END AS part FROM tw"""
+
+DELAYED_ROW_RELEASE_SQL = utc_naive(DELAYED_ROW_RELEASE_SQL, ['release_ts'])
