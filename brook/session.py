@@ -30,14 +30,14 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the Python workers once per application.
+    """Send this package to the Python workers of a local session, once.
 
-    Same as ``spark-submit --py-files``: the zip is built on the driver and
-    Spark copies it to every executor.
+    Same as ``spark-submit --py-files``, which is how a cluster job ships it:
+    on a cluster nothing is done here.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="brook-pyfiles-")
