@@ -181,3 +181,19 @@ def test_timed_release_streams_release_rows_once_and_on_time(spark, sf001, job,
         assert (word, n) == (e_word, e_n)
         assert release_ts.replace(tzinfo=None) == e_ts.replace(tzinfo=None) or \
             release_ts.timestamp() == e_ts.timestamp()
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (st.stream_hourly_activity_counts, ac.HOURLY_ACTIVITY_COUNTS_SQL),
+        (st.stream_activity_distinct_counts, ac.ACTIVITY_DISTINCT_COUNTS_SQL),
+        (st.topic_word_count_upsert, ml.CSV_WORD_COUNT_SQL),
+        (st.keyed_upsert_sink, od.KEYED_UPSERT_SINK_SQL),
+        (st.stream_category_enrich, od.STREAM_CATEGORY_ENRICH_SQL),
+        (st.checkpointed_word_sum_stream, tw.CHECKPOINTED_WORD_SUM_SQL),
+    ],
+    ids=["hourly", "distinct", "topic", "status", "enrich", "word_sum"],
+)
+def test_streams_on_odd_rows(spark, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), sql, odd_dir)
