@@ -81,8 +81,8 @@ def tag_rows(df: DataFrame, cases: list[tuple[Column, str]], default: str, tag_c
 def side_outputs(tagged: DataFrame, tags: list[str], tag_col: str = "tag") -> dict[str, DataFrame]:
     """One filtered frame per tag; the main output is ``tagged`` itself.
 
-    Written from one ``foreachBatch`` (streams) or after ``persist``, the
-    input is read once and fanned out.
+    To write all side outputs in one pass over the input, write ``tagged``
+    partitioned by the tag column instead (in ``foreachBatch`` for streams).
     """
     return {t: tagged.where(F.col(tag_col) == t) for t in tags}
 

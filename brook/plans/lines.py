@@ -17,11 +17,10 @@ from brook.operators.records import (
     json_is,
     json_object,
     json_type,
-    side_outputs,
     tag_rows,
 )
 from brook.plans.feeds import feed, write_side_output
-from brook.session import prepare
+from brook.session import new_work_dir, prepare
 from brook.sources.tables import read_table
 
 
@@ -51,7 +50,8 @@ def number_side_output_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line tagged odd, even or text; each tag also goes to its own output.
 
     Odd is tested as ``n % 2 != 0`` so negative odd numbers count. The main
-    output keeps every line; the three side outputs are written as tables.
+    output keeps every line; the side outputs are written in one pass as one
+    table partitioned by tag (``tag=odd``, ``tag=even``, ``tag=text``).
     """
     rows = _numbers(spark, data_dir).withColumn("number", parse_int("line", 32))
     tagged = tag_rows(
@@ -59,8 +59,8 @@ def number_side_output_routing(spark: SparkSession, data_dir: str) -> DataFrame:
         [(F.col("number").isNull(), "text"), (F.col("number") % 2 != 0, "odd")],
         default="even",
     ).select("line_no", "line", "number", "tag")
-    for tag, out in side_outputs(tagged, ["odd", "even", "text"]).items():
-        write_side_output(out, f"numbers-{tag}")
+    path = new_work_dir(spark, "numbers-by-tag")
+    tagged.write.mode("overwrite").partitionBy("tag").parquet(path)
     return tagged
 
 
