@@ -312,6 +312,22 @@ def _carry_pass(keys, aggs, out_schema):
     return carries
 
 
+def _auto_partitions(df: DataFrame) -> int:
+    """Partitions for a scan: the estimated input size over the advisory
+    partition size, at least the default parallelism and at most the
+    session's shuffle partitions."""
+    spark = df.sparkSession
+    upper = shuffle_partitions(spark)
+    lower = min(upper, spark.sparkContext.defaultParallelism)
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return upper
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    target = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)) or (64 << 20)
+    return max(lower, min(upper, -(-size // target)))
+
+
 def running(
     df: DataFrame,
     keys: list[str],
@@ -325,7 +341,7 @@ def running(
     must be interchangeable (identical), since their relative order is open.
     """
     spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
+    n = partitions or _auto_partitions(df)
     schema = df.schema
     sort = _sort_exprs(keys, order)
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
