@@ -129,3 +129,11 @@ def box_lookup(points: DataFrame, boxes: DataFrame, x: str, y: str,
         "left",
     )
     return joined.select(*[pts[c] for c in points.columns], *[cells[c] for c in box_cols])
+
+
+def enrich_fixed(facts: DataFrame, dims: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Attach ``cols`` of a fixed dimension (one row per ``key``) to every fact;
+    facts without a match keep null. The dimension is broadcast only when
+    its size was checked; otherwise the planner shuffles both sides."""
+    side = dims.select(key, *cols)
+    return facts.join(broadcast_if_small(side), key, "left")

@@ -98,3 +98,35 @@ def parquet_commit_factory(folder: str, task_col: str = "writer") -> Callable[[i
         return ParquetCommitWriter(folder, task, attempt, task_col)
 
     return make
+
+
+class _ForeachAdapter:
+    """Adapts a batch-writer factory to Structured Streaming's ``foreach``:
+    one writer per task and epoch, fed row by row, closed after the last row
+    or on failure."""
+
+    def __init__(self, factory: Callable[[int, int], object], schema: T.StructType):
+        self.factory = factory
+        self.schema = schema
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        self.writer = self.factory(partition_id, epoch_id)
+        self.writer.open(self.schema)
+        self.rows = []
+        return True
+
+    def process(self, row) -> None:
+        self.rows.append(row.asDict())
+        if len(self.rows) >= 10_000:
+            self.writer.write(pd.DataFrame(self.rows))
+            self.rows = []
+
+    def close(self, error) -> None:
+        if error is None and self.rows:
+            self.writer.write(pd.DataFrame(self.rows))
+        self.writer.close(error)
+
+
+def foreach_writer(stream: DataFrame, factory: Callable[[int, int], object]):
+    """A ``DataStreamWriter`` handing each micro-batch to the user writer per task."""
+    return stream.writeStream.foreach(_ForeachAdapter(factory, stream.schema))

@@ -56,3 +56,29 @@ def test_upsert_table_replay_and_versions(spark):
     write(b1, 1)  # replay
     got = {r.k: r.v for r in table.read(spark).collect()}
     assert got == {"x": "new", "y": "y1", "z": "z1"}
+
+
+def test_foreach_writer_on_a_stream(spark, sf001):
+    from brook.sinks.writer import ParquetCommitWriter, foreach_writer
+    from brook.streaming.runner import run_available_now, table_stream
+
+    out = new_work_dir(spark, "foreach-out")
+    stream = table_stream(spark, sf001, "order_lines")
+
+    def make(partition, epoch):
+        # One committed file per epoch and task, so a replayed epoch overwrites it.
+        return ParquetCommitWriter(f"{out}/epoch={epoch}", partition, 0)
+
+    run_available_now(foreach_writer(stream, make), new_work_dir(spark, "foreach-checkpoint"))
+    got = spark.read.parquet(out).drop("writer", "epoch")
+    src = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    assert sorted(map(repr, got.select(*src.columns).collect())) == sorted(map(repr, src.collect()))
+
+
+def test_enrich_fixed_keeps_unmatched(spark):
+    from brook.operators.joins import enrich_fixed
+
+    facts = spark.createDataFrame([(1, "c1"), (2, "c2"), (3, None)], "id int, cid string")
+    dims = spark.createDataFrame([("c1", "phones")], "cid string, name string")
+    got = {r.id: r.name for r in enrich_fixed(facts, dims, "cid", ["name"]).collect()}
+    assert got == {1: "phones", 2: None, 3: None}
