@@ -22,7 +22,7 @@ from brook.session import new_work_dir, prepare
 from brook.sinks.upsert import UpsertTable
 from brook.sources.records import POSITION, decode_records
 from brook.sources.tables import read_table
-from brook.streaming.processors import DistinctCounter, ExpiringCounter, LatestValueEnricher, RunningSum
+from brook.streaming.processors import ExpiringCounter, LatestValueEnricher, RunningSum
 from brook.streaming.runner import parquet_stream, run_available_now
 
 
@@ -66,14 +66,23 @@ def stream_hourly_activity_counts(spark: SparkSession, data_dir: str, source: st
 def stream_activity_distinct_counts(spark: SparkSession, data_dir: str, source: str | None = None,
                                     work: str | None = None) -> DataFrame:
     """Exact distinct users and events per activity and event type over the
-    streamed activity log; users are kept per group in map state."""
+    streamed activity log.
+
+    Each group's user set is kept as streaming de-duplication state, one
+    RocksDB entry per (activity, type, user), so a hot activity never holds
+    one big set; the first row of each user in a group counts as a new user.
+    New users and all rows are then summed per group in one update-mode
+    aggregation, and changed groups are upserted after each micro-batch.
+    """
     work = _work(spark, work, "stream-activity-distinct")
     rows = _stream(spark, data_dir, "activity_logs", source).select(
         "activity_id", normalize_label("event_type").alias("event_type"), "uid"
     ).where(F.col("activity_id").isNotNull() & F.col("event_type").isNotNull())
-    schema = "activity_id string, event_type string, users bigint, events bigint"
-    counted = rows.groupBy("activity_id", "event_type").transformWithStateInPandas(
-        DistinctCounter(["activity_id", "event_type"], "uid"), schema, "update", "None"
+    first_rows = rows.where(F.col("uid").isNotNull()).dropDuplicates(["activity_id", "event_type", "uid"])
+    marks = first_rows.select("activity_id", "event_type", F.lit(1).alias("new_user"), F.lit(0).alias("event"))
+    events = rows.select("activity_id", "event_type", F.lit(0).alias("new_user"), F.lit(1).alias("event"))
+    counted = marks.unionByName(events).groupBy("activity_id", "event_type").agg(
+        F.sum("new_user").cast("bigint").alias("users"), F.sum("event").cast("bigint").alias("events")
     )
     table = UpsertTable(f"{work}/table", ["activity_id", "event_type"], ["users", "events"])
     run_available_now(counted.writeStream.outputMode("update").foreachBatch(table.foreach_batch()),

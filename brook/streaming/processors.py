@@ -22,39 +22,6 @@ def _sorted_rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame
     return pdf.sort_values(order, kind="stable", na_position="first") if order else pdf
 
 
-class DistinctCounter(StatefulProcessor):
-    """Per key: exact distinct values of one column and the row count.
-
-    Distinct values live in map state, one entry per value, so a group with
-    many users never rewrites one big set. Emits the key's counts after
-    each micro-batch that touched it.
-    """
-
-    def __init__(self, keys: list[str], value: str):
-        self.keys = keys
-        self.value = value
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "v string", "present boolean")
-        self.counts = handle.getValueState("counts", "users bigint, events bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        users, events = self.counts.get() if self.counts.exists() else (0, 0)
-        for pdf in rows:
-            events += len(pdf)
-            for v in pdf[self.value].dropna().unique():
-                if not self.seen.containsKey((str(v),)):
-                    self.seen.updateValue((str(v),), (True,))
-                    users += 1
-        self.counts.update((users, events))
-        out = {k: [key[i]] for i, k in enumerate(self.keys)}
-        out.update({"users": [users], "events": [events]})
-        yield pd.DataFrame(out)
-
-    def close(self) -> None:
-        pass
-
-
 class RunningSum(StatefulProcessor):
     """Per key: a 64-bit running sum of one column, emitted after every row."""
 
@@ -164,9 +131,12 @@ class TimedRelease(StatefulProcessor):
     event-time watermark is that clock, so timers fire when it passes.
 
     Uses the three kinds of keyed state and timers: a list state holds the
-    rows, a value state counts the key's rows, a map state counts held rows
-    per release time, and one timer per pending release time releases
-    exactly the rows due by then; later rows of the key keep waiting.
+    rows, a value state keeps the key's row count and how far it has been
+    flushed, a map state counts held rows per release time, and one timer
+    per pending release time. The first timer to fire in a micro-batch
+    releases every row due by the current watermark in one pass over the
+    held rows; the key's other timers of that batch then find nothing to do,
+    so the work per batch is linear in the rows held.
     """
 
     def __init__(self, clock: str, mode: str, size_ms: int, row_cols: list[str], row_schema: str,
@@ -184,15 +154,15 @@ class TimedRelease(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.held = handle.getListState("held", self.row_schema)
-        self.seen = handle.getValueState("seen", "rows bigint")
+        self.seen = handle.getValueState("seen", "rows bigint, flushed bigint")
         self.pending = handle.getMapState("pending", "release bigint", "rows bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _sorted_rows(rows, [self.clock])
         if pdf.empty:
             return
-        seen = self.seen.get()[0] if self.seen.exists() else 0
-        self.seen.update((seen + len(pdf),))
+        seen, flushed = self.seen.get() if self.seen.exists() else (0, None)
+        self.seen.update((seen + len(pdf), flushed))
         self.held.appendList([tuple(_plain(v) for v in r) for r in pdf[self.row_cols].itertuples(index=False)])
         releases = self._release(pdf[self.clock].astype("int64"))
         for t, count in releases.value_counts().items():
@@ -204,7 +174,12 @@ class TimedRelease(StatefulProcessor):
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = expiredTimerInfo.getExpiryTimeInMs()
+        expiry = expiredTimerInfo.getExpiryTimeInMs()
+        seen, flushed = self.seen.get() if self.seen.exists() else (0, None)
+        if flushed is not None and expiry <= flushed:
+            return
+        due = max(expiry, timerValues.getCurrentWatermarkInMs())
+        self.seen.update((seen, due))
         clock_at = self.row_cols.index(self.clock)
         keep, release = [], []
         for row in self.held.get():
