@@ -43,21 +43,29 @@ def stream_hourly_activity_counts(spark: SparkSession, data_dir: str, source: st
     """Hourly events, distinct users and paid cents per event type, kept up to
     date while the activity log streams in.
 
-    No watermark: late rows still count, so an hour's state stays open.
-    Update mode emits only changed hours after each micro-batch, and they are
-    upserted into the output table.
+    No watermark: late rows still count, so every hour stays open. Distinct
+    users are streaming de-duplication state, one entry per (type, hour,
+    user); update mode emits only changed hours after each micro-batch, and
+    they are upserted into the output table.
     """
     work = _work(spark, work, "stream-hourly-activity")
-    rows = _stream(spark, data_dir, "activity_logs", source)
-    counts = rows.groupBy(
+    rows = _stream(spark, data_dir, "activity_logs", source).select(
         normalize_label("event_type").alias("event_type"),
         ms_to_ts(floor_to("event_ms", 3_600_000)).alias("hour_start"),
-    ).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("uid")).cast("bigint").alias("users"),
-        F.coalesce(F.sum(cents("amount")), F.lit(0)).cast("bigint").alias("amount_cents"),
+        "uid",
+        cents("amount").alias("cents"),
+    )
+    keys = ["event_type", "hour_start"]
+    first_rows = rows.where(F.col("uid").isNotNull()).dropDuplicates([*keys, "uid"])
+    marks = first_rows.select(*keys, F.lit(1).alias("new_user"), F.lit(0).alias("event"),
+                              F.lit(None).cast("bigint").alias("cents"))
+    events = rows.select(*keys, F.lit(0).alias("new_user"), F.lit(1).alias("event"), "cents")
+    counts = marks.unionByName(events).groupBy(*keys).agg(
+        F.sum("event").cast("bigint").alias("events"),
+        F.sum("new_user").cast("bigint").alias("users"),
+        F.coalesce(F.sum("cents"), F.lit(0)).cast("bigint").alias("amount_cents"),
     )
-    table = UpsertTable(f"{work}/table", ["event_type", "hour_start"], ["events", "users", "amount_cents"])
+    table = UpsertTable(f"{work}/table", keys, ["events", "users", "amount_cents"])
     writer = counts.writeStream.outputMode("update").foreachBatch(table.foreach_batch())
     run_available_now(writer, f"{work}/checkpoint")
     return table.read(spark)
