@@ -15,6 +15,7 @@ from brook.operators.joins import as_of_join, interval_join, window_join
 from brook.operators.layout import random_partition as scatter
 from brook.operators.layout import rebalance as round_robin
 from brook.operators.scan import Agg, running
+from brook.operators.union import connect_map as merge_mapped
 from brook.operators.windows import sessions_ms, tumbling_ms, tumbling_ts
 from brook.session import new_work_dir, prepare
 from brook.sinks.upsert import UpsertTable, last_per_key
@@ -38,14 +39,12 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def connect_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status rows and order lines mapped, each by its own function, into one
     stream of order activity (order_id, event_ms, kind, amount)."""
-    from_orders = orders(spark, data_dir).select(
-        "order_id", "event_ms", F.col("status").alias("kind"), F.col("total").alias("amount")
+    return merge_mapped(
+        orders(spark, data_dir), lines(spark, data_dir),
+        lambda o: o.select("order_id", "event_ms", F.col("status").alias("kind"), F.col("total").alias("amount")),
+        lambda d: d.select("order_id", "event_ms", F.lit("line").alias("kind"),
+                           (F.col("price") * F.col("quantity")).alias("amount")),
     )
-    from_lines = lines(spark, data_dir).select(
-        "order_id", "event_ms", F.lit("line").alias("kind"),
-        (F.col("price") * F.col("quantity")).alias("amount"),
-    )
-    return from_orders.unionByName(from_lines)
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

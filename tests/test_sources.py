@@ -40,3 +40,15 @@ def test_loop_matches_closed_form(spark):
         df.where("v IS NOT NULL"), "v", 3).collect()}
     assert got == closed
     assert got[0] == (-2, 4) and got[1] == (0, 1) and got[2] == (-3, 1) and got[3] == (-5, 1)
+
+
+def test_union_all_checks_types(spark):
+    import pytest
+
+    from brook.operators.union import union_all
+
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([("y", 2), ("y", 2)], "s string, n int")
+    assert sorted(tuple(r) for r in union_all(a, b).collect()) == [(1, "x"), (2, "y"), (2, "y")]
+    with pytest.raises(ValueError):
+        union_all(a, spark.createDataFrame([(1.5, "z")], "n double, s string"))
