@@ -105,5 +105,12 @@ class FileTailSource(DataSource):
 
 def tail_stream(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
     """Stream the complete new lines of the ``*.txt`` files in ``folder``."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    # Spark plans Python stream sources in a separate process that may not
+    # have this package on its path, so the source travels by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FileTailSource)
     return spark.readStream.format(FORMAT).option("path", folder).option("suffix", suffix).load()

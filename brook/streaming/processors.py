@@ -8,11 +8,17 @@ input order as long as micro-batches arrive in that order.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+# Spark prepares stateful processors in a separate Python process that may
+# not have this package on its path, so the processors travel by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _sorted_rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [pdf for pdf in rows if len(pdf)]
