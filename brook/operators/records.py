@@ -78,15 +78,6 @@ def tag_rows(df: DataFrame, cases: list[tuple[Column, str]], default: str, tag_c
     return df.withColumn(tag_col, expr)
 
 
-def side_outputs(tagged: DataFrame, tags: list[str], tag_col: str = "tag") -> dict[str, DataFrame]:
-    """One filtered frame per tag; the main output is ``tagged`` itself.
-
-    To write all side outputs in one pass over the input, write ``tagged``
-    partitioned by the tag column instead (in ``foreachBatch`` for streams).
-    """
-    return {t: tagged.where(F.col(tag_col) == t) for t in tags}
-
-
 # JSON value types as reported by ``schema_of_variant``.
 JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 JSON_NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "FLOAT", "DOUBLE")

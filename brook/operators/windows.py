@@ -43,12 +43,6 @@ def sliding_ms(df: DataFrame, ms_col: str, size_ms: int, slide_ms: int,
     )
 
 
-def window_aggregate(df: DataFrame, keys: list[str], window_cols: list[str],
-                     aggs: list[Column]) -> DataFrame:
-    """Aggregate per key and window; windows without rows produce nothing."""
-    return df.groupBy(*keys, *window_cols).agg(*aggs)
-
-
 def tumbling_ts(df: DataFrame, ts_col: str, size: str) -> DataFrame:
     """Add ``window_start`` / ``window_end`` timestamps of a tumbling window."""
     w = F.window(ts_col, size)

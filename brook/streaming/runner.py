@@ -49,33 +49,3 @@ def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     return query
-
-
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, interval: str = "1 second",
-                        timeout_s: int = 600) -> StreamingQuery:
-    """Run on a processing-time trigger until all input present at start is
-    processed, then stop.
-
-    For queries whose state expires by wall-clock time: their timers keep
-    scheduling batches, so ``availableNow`` would not end on its own.
-    """
-    import threading
-
-    query = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
-    errors: list[BaseException] = []
-
-    def drain() -> None:
-        try:
-            query.processAllAvailable()
-        except BaseException as err:
-            errors.append(err)
-
-    worker = threading.Thread(target=drain, daemon=True)
-    worker.start()
-    worker.join(timeout_s)
-    query.stop()
-    if worker.is_alive():
-        raise TimeoutError(f"streaming query did not catch up within {timeout_s} s")
-    if errors:
-        raise RuntimeError(f"streaming query failed: {errors[0]}")
-    return query

@@ -41,3 +41,15 @@ def test_matches_reference(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_parse_can_fail_on_a_bad_line(spark, sf001):
+    good, _ = tw.parse_timed_word_lines(spark, sf001, on_error="fail")
+    with pytest.raises(Exception, match="bad line"):
+        good.count()
+
+
+def test_parse_drop_mode_keeps_good_rows(spark, sf001):
+    good, bad = tw.parse_timed_word_lines(spark, sf001, on_error="drop")
+    assert bad.count() == 0
+    assert good.count() == tw.parse_timed_word_lines(spark, sf001)[0].count()
