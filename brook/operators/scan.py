@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from brook.session import new_work_dir, shuffle_partitions
 
-KINDS = ("sum", "count", "max", "min", "first", "last", "max_before", "top")
+KINDS = ("sum", "count", "max", "min", "first", "last", "max_before", "top", "session")
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,9 @@ class Agg:
     (nulls ignored), ``max_before`` (max over strictly earlier rows),
     ``first`` (value of the key's first row, null or not), ``last``
     (latest non-null value, carried forward), ``top``
-    (the ``n`` largest values, descending, repeats kept).
+    (the ``n`` largest values, descending, repeats kept), ``session`` (the
+    start of the row's session: ``col`` is the order, a non-null integer
+    time, and rows at most ``n`` apart belong to one session).
     """
 
     kind: str
@@ -90,6 +92,9 @@ def _state_fields(aggs: list[Agg], schema: T.StructType) -> list[T.StructField]:
         fields.append(T.StructField(a.out, _out_type(a, schema), True))
         if a.kind == "max_before":
             fields.append(T.StructField(f"__incl_{a.out}", _out_type(a, schema), True))
+        if a.kind == "session":
+            fields.append(T.StructField(f"__seg_{a.out}", T.BooleanType(), True))
+            fields.append(T.StructField(f"__last_{a.out}", _out_type(a, schema), True))
     return fields
 
 
@@ -202,6 +207,24 @@ def _scan_batch(pdf, keys, aggs, types, state):
             if continues:
                 v[run0] = carry[a.out]
             out[a.out] = v
+        elif a.kind == "session":
+            x = pdf[a.col].to_numpy(dtype=np.int64)
+            new = change.copy()
+            new[1:] |= (x[1:] - x[:-1]) > a.n
+            seg_id = np.cumsum(new)
+            # In the first session of its run (within this partition so far).
+            seg = seg_id == seg_id[start_pos]
+            first_of_session = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+            start = x[first_of_session].copy()
+            if continues:
+                if x[0] - carry[f"__last_{a.out}"] <= a.n:
+                    start[run0 & seg] = carry[a.out]
+                    seg[run0] &= bool(carry[f"__seg_{a.out}"])
+                else:
+                    seg[run0] = False
+            out[a.out] = start
+            out[f"__seg_{a.out}"] = seg
+            out[f"__last_{a.out}"] = x.copy()
         elif a.kind == "last":
             col = pdf[a.col]
             v = col.groupby(run_id).ffill().to_numpy(dtype=object)
@@ -262,7 +285,7 @@ def _local_scan(keys, aggs, schema):
 
 
 def _carry_pass(keys, aggs, out_schema):
-    state_names = [f.name for f in out_schema.fields if f.name.startswith("_c_")]
+    state_names = [f.name for f in out_schema.fields if f.name.startswith(("_c_", "_cl_"))]
 
     def carries(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pid")
@@ -285,14 +308,25 @@ def _carry_pass(keys, aggs, out_schema):
                 c = state[1].get(a.out) if has else None
                 if a.kind == "max_before":
                     c = state[1].get(f"__incl_{a.out}") if has else None
+                if a.kind == "session":
+                    row[f"_cl_{a.out}"] = state[1].get(f"__last_{a.out}") if has else None
                 row[f"_c_{a.out}"] = c
             rows.append(row)
             # The state after this partition: its last run, plus the carry if
             # the whole partition was one run of the carried key.
             single = first_key == last_key
             new_vals = {}
-            for a in aggs:
-                if a.kind == "max_before":
+            for j, a in enumerate(aggs):
+                if a.kind == "session":
+                    # The session running at the end of this partition: the
+                    # carried one if the whole partition continued it.
+                    joined = (
+                        has and single and _py(r[f"_lseg_{j}"])
+                        and _py(r[f"_fs_{j}"]) - state[1][f"__last_{a.out}"] <= a.n
+                    )
+                    new_vals[a.out] = state[1][a.out] if joined else last_vals[a.out]
+                    new_vals[f"__last_{a.out}"] = _py(r[f"_llast_{j}"])
+                elif a.kind == "max_before":
                     loc = incl[a.out]
                     prev = state[1].get(f"__incl_{a.out}") if (has and single) else None
                     new_vals[f"__incl_{a.out}"] = _combine(a, prev, loc) if prev is not None else loc
@@ -362,13 +396,20 @@ def running(
     local = spark.read.parquet(path)
 
     # One row per partition: its first key and the state of its last row.
-    last_fields = []
+    last_fields, first_fields = [], []
     for j, a in enumerate(aggs):
         last_fields.append(F.col(a.out).alias(f"_lv_{j}"))
         if a.kind == "max_before":
             last_fields.append(F.col(f"__incl_{a.out}").alias(f"_li_{j}"))
+        if a.kind == "session":
+            last_fields.append(F.col(f"__seg_{a.out}").alias(f"_lseg_{j}"))
+            last_fields.append(F.col(f"__last_{a.out}").alias(f"_llast_{j}"))
+            first_fields.append(F.col(a.out).alias(f"_fs_{j}"))
     summary = local.groupBy("_pid").agg(
-        F.min_by(F.struct(*[F.col(k).alias(f"_fk_{i}") for i, k in enumerate(keys)], F.lit(1).alias("_")), "_seq").alias("_first"),
+        F.min_by(
+            F.struct(*[F.col(k).alias(f"_fk_{i}") for i, k in enumerate(keys)], *first_fields, F.lit(1).alias("_")),
+            "_seq",
+        ).alias("_first"),
         F.max_by(
             F.struct(*[F.col(k).alias(f"_lk_{i}") for i, k in enumerate(keys)], *last_fields, F.lit(1).alias("_")),
             "_seq",
@@ -379,6 +420,8 @@ def running(
     carry_fields += [T.StructField(f"_ck_{k}", schema[k].dataType, True) for k in keys]
     for a in aggs:
         carry_fields.append(T.StructField(f"_c_{a.out}", _out_type(a, schema), True))
+        if a.kind == "session":
+            carry_fields.append(T.StructField(f"_cl_{a.out}", _out_type(a, schema), True))
     carry_schema = T.StructType(carry_fields)
     carries = (
         summary.withColumn("_one", F.lit(0))
@@ -403,6 +446,11 @@ def running(
             val = F.when(same, car).otherwise(loc)
         elif a.kind == "last":
             val = F.when(same, F.coalesce(loc, car)).otherwise(loc)
+        elif a.kind == "session":
+            # Rows of the partition's first session join the carried session
+            # when the gap from its last row allows.
+            joins = same & F.col(f"__seg_{a.out}") & (loc - F.col(f"_cl_{a.out}") <= a.n)
+            val = F.when(joins, car).otherwise(loc)
         else:  # top
             val = F.when(
                 same & car.isNotNull(),

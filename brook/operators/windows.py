@@ -64,17 +64,12 @@ def sessions_ms(df: DataFrame, keys: list[str], ms_col: str, gap_ms: int, aggs:
     after its last row. With no keys, the whole table is one sequence.
 
     Spark's batch ``session_window`` sends all rows of a key to one task;
-    here two range-partitioned scans find each row's predecessor and carry
-    the session start forward, so a hot key is split across tasks, and the
-    per-session aggregation is partial before its shuffle.
+    here one range-partitioned scan marks each row's session start (a session
+    crossing a partition boundary is joined through the carry), so a hot key
+    is split across tasks, and the per-session aggregation is partial before
+    its shuffle. ``ms_col`` must not be null.
     """
-    order = [F.col(ms_col).asc()]
-    prev = running(df, keys, order, [Agg("max_before", ms_col, "_prev_ms")])
-    starts = prev.withColumn(
-        "_start",
-        F.when(F.col("_prev_ms").isNull() | (F.col(ms_col) - F.col("_prev_ms") > gap_ms), F.col(ms_col)),
-    )
-    marked = running(starts, keys, order, [Agg("max", "_start", start)])
+    marked = running(df, keys, [F.col(ms_col).asc()], [Agg("session", ms_col, start, n=gap_ms)])
     return (
         marked.groupBy(*keys, start)
         .agg(*aggs, F.max(ms_col).alias("_last_ms"))

@@ -51,3 +51,28 @@ def test_scan_matches_brute_force(spark, rows, partitions, keyed):
         for r in running(df, ["k"] if keyed else [], ["seq"], AGGS, partitions=partitions).collect()
     }
     assert got == brute(data, keyed)
+
+
+session_rows = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "a", None]), st.integers(0, 400)), min_size=1, max_size=250,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=session_rows, partitions=st.integers(1, 9), keyed=st.booleans(), gap=st.integers(0, 12))
+def test_session_starts_match_brute_force(spark, rows, partitions, keyed, gap):
+    data = [(k, t, i) for i, (k, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, t long, seq long")
+    got = {
+        r.seq: r.start
+        for r in running(df, ["k"] if keyed else [], ["t", "seq"], [Agg("session", "t", "start", n=gap)],
+                         partitions=partitions).collect()
+    }
+    expected, last = {}, {}
+    for k, t, seq in sorted(data, key=lambda r: (r[1], r[2])):
+        key = k if keyed else None
+        prev = last.get(key)
+        start = t if prev is None or t - prev[0] > gap else prev[1]
+        last[key] = (t, start)
+        expected[seq] = start
+    assert got == expected
