@@ -221,9 +221,12 @@ def stream_category_enrich(spark: SparkSession, data_dir: str, lines_source: str
     Both streams are merged by category into one keyed stateful processor
     that holds the latest name per category and applies rows in time order
     (arrival for lines, announcement time for updates, updates first).
+    Lines without a category need no state and pass straight through; both
+    branches are one query with one checkpoint.
     """
     work = _work(spark, work, "stream-category-enrich")
-    lines = _stream(spark, data_dir, "order_lines", lines_source).select(
+    source = _stream(spark, data_dir, "order_lines", lines_source)
+    lines = source.where(F.col("category_id").isNotNull()).select(
         "order_id", "category_id", "arrival_ts",
         ts_to_ms("arrival_ts").alias("t_ms"), F.lit(1).alias("side"),
         F.lit(None).cast("string").alias("tie"), F.lit(None).cast("string").alias("val"))
@@ -232,22 +235,19 @@ def stream_category_enrich(spark: SparkSession, data_dir: str, lines_source: str
         F.lit(None).cast("timestamp").alias("arrival_ts"),
         F.col("update_ms").alias("t_ms"), F.lit(0).alias("side"),
         F.col("name").alias("tie"), F.col("name").alias("val"))
-    merged = lines.where(F.col("category_id").isNotNull()).unionByName(updates)
     schema = T.StructType([
         T.StructField("order_id", T.StringType()), T.StructField("category_id", T.StringType()),
         T.StructField("arrival_ts", T.TimestampType()), T.StructField("name", T.StringType()),
     ])
-    enriched = merged.groupBy("category_id").transformWithStateInPandas(
+    enriched = lines.unionByName(updates).groupBy("category_id").transformWithStateInPandas(
         LatestValueEnricher(["order_id", "category_id", "arrival_ts"], "name"), schema, "append", "None"
     )
-    no_category = _stream(spark, data_dir, "order_lines", lines_source).where(
-        F.col("category_id").isNull()).select(
+    no_category = source.where(F.col("category_id").isNull()).select(
         "order_id", "category_id", "arrival_ts", F.lit(None).cast("string").alias("name"))
-    for part, stream in (("keyed", enriched), ("unkeyed", no_category)):
-        writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out/{part}")
-        run_available_now(writer, f"{work}/checkpoint-{part}")
-    return spark.read.schema(schema).parquet(f"{work}/out/keyed", f"{work}/out/unkeyed")
-
+    out = enriched.unionByName(no_category)
+    writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
+    run_available_now(writer, f"{work}/checkpoint")
+    return spark.read.schema(schema).parquet(f"{work}/out")
 
 def file_tail_ingest(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Every complete line of the growing text files in ``folder``, once, with
