@@ -285,20 +285,31 @@ def tail_word_count_upsert(spark: SparkSession, folder: str, work: str, sep: str
     return store.read(spark)
 
 
+def _line_writer(spark: SparkSession, folder: str, work: str):
+    prepare(spark)
+    lines = spark.readStream.format("text").load(folder)
+    return lines.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out") \
+        .option("checkpointLocation", f"{work}/checkpoint")
+
+
 def line_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """The lines of every new file appearing in ``folder``, each file read once.
 
-    The checkpoint under ``work`` records which files were read, so a
-    restarted job reads only files that appeared since. For a live job use
-    ``trigger(processingTime="1 second")`` on the same query.
+    Reads what is there and stops; the checkpoint under ``work`` records
+    which files were read, so a rerun reads only files that appeared since.
+    Returns every line read so far.
     """
-    prepare(spark)
-    lines = spark.readStream.format("text").load(folder)
-    writer = lines.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-    run_available_now(writer, f"{work}/checkpoint")
+    run_available_now(_line_writer(spark, folder, work), f"{work}/checkpoint")
     return spark.read.schema("value string").parquet(f"{work}/out")
 
 
+def start_line_stream(spark: SparkSession, folder: str, work: str, every: str = "1 second"):
+    """Start the watched-folder job live: the folder is checked ``every`` interval
+    and each new file's lines are appended under ``work/out``. Returns the
+    running query; stop it with ``query.stop()`` and restart from ``work``."""
+    return _line_writer(spark, folder, work).trigger(processingTime=every).start()
+
+
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Bounded text files as one row per line (``value``), line breaks removed."""
     prepare(spark)

@@ -197,3 +197,19 @@ def test_timed_release_streams_release_rows_once_and_on_time(spark, sf001, job,
 )
 def test_streams_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_live_line_stream_picks_up_new_files(spark, tmp_path):
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    work = str(tmp_path / "job")
+    (watched / "a.txt").write_text("one\ntwo\n", encoding="utf-8")
+    query = st.start_line_stream(spark, str(watched), work, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        (watched / "b.txt").write_text("three\n", encoding="utf-8")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(r.value for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == ["one", "three", "two"]
