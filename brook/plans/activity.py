@@ -34,16 +34,25 @@ def arrival_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity log with ``etype``, the canonical event type."""
+def activity(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The activity log with ``etype``, the canonical event type.
+
+    ``where`` filters raw columns before the event type is computed: the
+    normalizer is a reflective call, which Spark does not push filters
+    through, so filters given here reach the Parquet scan.
+    """
     prepare(spark)
-    return read_table(spark, data_dir, "activity_logs").withColumn("etype", normalize_label("event_type"))
+    rows = read_table(spark, data_dir, "activity_logs")
+    if where is not None:
+        rows = rows.where(where)
+    return rows.withColumn("etype", normalize_label("event_type"))
 
 
-def _paid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity(spark, data_dir).where(
-        (F.col("etype") == "pay") & F.col("province").isNotNull() & F.col("amount").isNotNull()
-    )
+def _paid(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
+    present = F.col("province").isNotNull() & F.col("amount").isNotNull()
+    for c in required:
+        present = present & F.col(c).isNotNull()
+    return activity(spark, data_dir, present).where(F.col("etype") == "pay")
 
 
 def activity_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +63,7 @@ def activity_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     marks per (activity, type) gives the distinct users. Both scans are
     range-partitioned, so a hot activity or heavy user is split across tasks.
     """
-    rows = activity(spark, data_dir).where(F.col("activity_id").isNotNull() & F.col("etype").isNotNull())
+    rows = activity(spark, data_dir, F.col("activity_id").isNotNull()).where(F.col("etype").isNotNull())
     order = arrival_order()
     firsts = running(rows, ["activity_id", "etype", "uid"], order, [Agg("count", None, "_seen")])
     marked = firsts.withColumn(
@@ -69,7 +78,7 @@ def activity_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_city_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each paid row, the running total of paid amount of its province and city."""
-    rows = _paid(spark, data_dir).where(F.col("city").isNotNull())
+    rows = _paid(spark, data_dir, "city")
     totals = running(rows, ["province", "city"], arrival_order(), [Agg("sum", "amount", "city_total")])
     return totals.select("province", "city", "city_total")
 
@@ -145,7 +154,7 @@ def activity_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and amount per activity in 10 s processing-time (arrival) windows."""
     rows = tumbling_ts(
-        activity(spark, data_dir).where(F.col("activity_id").isNotNull()), "arrival_ts", "10 seconds"
+        activity(spark, data_dir, F.col("activity_id").isNotNull()), "arrival_ts", "10 seconds"
     )
     return rows.groupBy("activity_id", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount")
@@ -162,7 +171,7 @@ def processing_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processing_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, arrival-time sessions closed by more than 10 s of silence."""
-    rows = activity(spark, data_dir).where(F.col("uid").isNotNull())
+    rows = activity(spark, data_dir, F.col("uid").isNotNull())
     return session_ts(rows, ["uid"], "arrival_ts", 10_000, [F.count(F.lit(1)).alias("events")]) \
         .select("uid", "session_start", "session_end", "events")
 
@@ -170,7 +179,7 @@ def processing_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, event-time sessions closed by more than 30 minutes of inactivity:
     events, distinct activities and paid cents of each."""
-    rows = activity(spark, data_dir).where(F.col("uid").isNotNull())
+    rows = activity(spark, data_dir, F.col("uid").isNotNull())
     pay = F.when((F.col("etype") == "pay") & F.col("amount").isNotNull(), cents("amount"))
     sessions = sessions_ms(
         rows, ["uid"], "event_ms", 1_800_000,
@@ -191,7 +200,7 @@ def activity_distinct_users_approx(spark: SparkSession, data_dir: str, lg_k: int
     bounded. Small groups stay in the sketch's exact list mode. Sketch
     merging does not depend on row order or partitioning.
     """
-    rows = activity(spark, data_dir).where(F.col("activity_id").isNotNull() & F.col("etype").isNotNull())
+    rows = activity(spark, data_dir, F.col("activity_id").isNotNull()).where(F.col("etype").isNotNull())
     return rows.groupBy("activity_id", F.col("etype").alias("event_type")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)).cast("double").alias("users"),
         F.count(F.lit(1)).alias("events"),
@@ -218,7 +227,7 @@ def id_info_db_lookup(spark: SparkSession, data_dir: str, profiles: DataFrame |
     ``user_info`` table. The latest row per id is chosen by a partial
     aggregate, then left-joined; AQE splits heavy users' join partitions.
     """
-    rows = activity(spark, data_dir).where(F.col("uid").isNotNull())
+    rows = activity(spark, data_dir, F.col("uid").isNotNull())
     table = profiles if profiles is not None else read_table(spark, data_dir, "user_info")
     latest = latest_per_key(table.where(F.col("id").isNotNull()).dropDuplicates(), "id", "updated_ms", ["info"])
     joined = rows.join(latest, rows["uid"] == latest["id"], "left")

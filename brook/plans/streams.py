@@ -83,9 +83,9 @@ def stream_activity_distinct_counts(spark: SparkSession, data_dir: str, source:
     aggregation, and changed groups are upserted after each micro-batch.
     """
     work = _work(spark, work, "stream-activity-distinct")
-    rows = _stream(spark, data_dir, "activity_logs", source).select(
+    rows = _stream(spark, data_dir, "activity_logs", source).where(F.col("activity_id").isNotNull()).select(
         "activity_id", normalize_label("event_type").alias("event_type"), "uid"
-    ).where(F.col("activity_id").isNotNull() & F.col("event_type").isNotNull())
+    ).where(F.col("event_type").isNotNull())
     first_rows = rows.where(F.col("uid").isNotNull()).dropDuplicates(["activity_id", "event_type", "uid"])
     marks = first_rows.select("activity_id", "event_type", F.lit(1).alias("new_user"), F.lit(0).alias("event"))
     events = rows.select("activity_id", "event_type", F.lit(0).alias("new_user"), F.lit(1).alias("event"))
