@@ -51,3 +51,16 @@ def write_side_output(df: DataFrame, name: str) -> str:
     path = new_work_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def write_split(df: DataFrame, flag: str, name: str) -> tuple[DataFrame, str]:
+    """Write classified rows once, partitioned by the boolean ``flag``, and
+    return the flagged-true rows read back (partition pruning reads only
+    them) together with the table's path; the false rows stay in
+    ``<path>/<flag>=false`` as the side output. One pass over the input
+    gives both outputs."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").partitionBy(flag).parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path).where(F.col(flag))
+    return kept.drop(flag), path

@@ -19,7 +19,7 @@ from brook.operators.records import (
     json_type,
     tag_rows,
 )
-from brook.plans.feeds import feed, write_side_output
+from brook.plans.feeds import feed, write_split
 from brook.session import new_work_dir, prepare
 from brook.sources.tables import read_table
 
@@ -91,14 +91,15 @@ def json_people_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
         & json_is(F.col("_obj"), "fv", *JSON_NUMBER_PREFIXES)
         & (F.col("age").isNotNull() | json_is(F.col("_obj"), "age"))
     )
-    classified = parsed.withColumn("_good", F.coalesce(good, F.lit(False)))
-    write_side_output(classified.where(~F.col("_good")).select("line_no", "line"), "people-rejected")
-    return classified.where(F.col("_good")).select(
-        "line_no",
+    classified = parsed.select(
+        "line_no", "line",
         json_get(F.col("_obj"), "name", "string").alias("name"),
         "age",
         json_get(F.col("_obj"), "fv", "double").alias("fv"),
+        F.coalesce(good, F.lit(False)).alias("good"),
     )
+    kept, _ = write_split(classified, "good", "people-by-quality")
+    return kept.select("line_no", "name", "age", "fv")
 
 
 def _coordinate(obj, field: str):
@@ -114,6 +115,22 @@ def _coordinate(obj, field: str):
     )
 
 
+def geo_logs_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geo lines with their parsed fields and ``parsed``: whether the line is
+    one JSON object (the others are set aside)."""
+    rows = feed(spark, data_dir, "geo").select("line_no", "arrival_ts", "line")
+    obj = json_object("line")
+    return rows.withColumn("_obj", obj).select(
+        "line_no", "arrival_ts", "line",
+        json_get(F.col("_obj"), "oid", "string").alias("oid"),
+        _coordinate(F.col("_obj"), "longitude").alias("longitude"),
+        _coordinate(F.col("_obj"), "latitude").alias("latitude"),
+        F.when(json_is(F.col("_obj"), "money", *JSON_NUMBER_PREFIXES),
+               json_get(F.col("_obj"), "money", "double")).alias("money"),
+        F.col("_obj").isNotNull().alias("parsed"),
+    )
+
+
 def geo_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parsed geo-tagged order logs (line_no, arrival_ts, oid, longitude,
     latitude, money) and the lines that are not one JSON object."""
@@ -139,9 +156,8 @@ def _locate(spark: SparkSession, data_dir: str, logs: DataFrame) -> DataFrame:
 def geo_log_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geo-tagged order logs with province and city found by reverse geocoding;
     lines that are not JSON objects are set aside in their own table."""
-    good, bad = geo_logs(spark, data_dir)
-    write_side_output(bad, "geo-rejected")
-    return _locate(spark, data_dir, good).select(
+    kept, _ = write_split(geo_logs_flagged(spark, data_dir), "parsed", "geo-by-parse")
+    return _locate(spark, data_dir, kept.drop("line")).select(
         "line_no", "oid", "longitude", "latitude", "province", "city"
     )
 

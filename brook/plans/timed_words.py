@@ -22,6 +22,7 @@ from brook.plans.feeds import (
     feed,
     timed_words,
     write_side_output,
+    write_split,
 )
 from brook.plans.sql import utc_naive
 
@@ -44,12 +45,21 @@ def parse_timed_word_lines(spark: SparkSession, data_dir: str,
     )
 
 
+def _quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid timed-word rows (with arrival_ts); in the same pass, bad lines go
+    with their line_no and a reason to the quarantine (``_ok=false``)."""
+    classified = classify_timed_words(feed(spark, data_dir, "timed_words")).drop("_parts")
+    kept, _ = write_split(
+        classified.select("line_no", "arrival_ts", "line", "event_ms", "word", "n", "reason", "_ok"),
+        "_ok", "timed-words-by-validity",
+    )
+    return kept.drop("line", "reason")
+
+
 def parse_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid timed-word lines as (line_no, event_ms, word, n); bad lines are
     written, with their line_no and a reason, to a quarantine table."""
-    good, bad = parse_timed_word_lines(spark, data_dir)
-    write_side_output(bad, "timed-words-quarantine")
-    return good
+    return _quarantined(spark, data_dir).select("line_no", "event_ms", "word", "n")
 
 
 def assign_event_time_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,10 +219,7 @@ def late_window_word_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines that do not parse go to a quarantine table and late rows, with
     their line_no, to a late table.
     """
-    good, bad = parse_timed_word_lines(spark, data_dir)
-    write_side_output(bad, "timed-words-quarantine")
-    rows = timed_words(spark, data_dir)
-    rows = tumbling_ms(rows, "event_ms", SMALL_WINDOW_MS)
+    rows = tumbling_ms(_quarantined(spark, data_dir), "event_ms", SMALL_WINDOW_MS)
     marked = mark_late(rows, "event_ms", arrival_order(), F.col("window_end_ms"), DISORDER_MS)
     write_side_output(
         marked.where(F.col("late")).select("line_no", "event_ms", "word", "n", "window_start_ms"),
