@@ -63,6 +63,19 @@ def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("category_id", "first_order_id", "quantity_total")
 
 
+def category_running_top3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each priced order line, the three largest line amounts (cents of
+    price times quantity) seen so far in its category, largest first, in
+    arrival order. Categories are skewed; the running top-n scan splits a hot
+    category across tasks."""
+    rows = lines(spark, data_dir).where(
+        F.col("category_id").isNotNull() & F.col("price").isNotNull() & F.col("quantity").isNotNull()
+    ).withColumn("amount_cents", cents("price") * F.col("quantity"))
+    order = [F.col(c).asc_nulls_first() for c in ["arrival_ts", "event_ms", "order_id", "price", "quantity"]]
+    topped = running(rows, ["category_id"], order, [Agg("top", "amount_cents", "top", n=3)])
+    return topped.select("order_id", "category_id", "amount_cents", "top")
+
+
 def order_detail_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status row and order line of the same order in the same 10 s arrival window."""
     o = tumbling_ts(orders(spark, data_dir), "arrival_ts", "10 seconds").select(
@@ -293,3 +306,11 @@ FROM order_lines l"""
 GLOBAL_SESSION_WINDOW_SQL = utc_naive(GLOBAL_SESSION_WINDOW_SQL, ['session_start', 'session_end'])
 
 STREAM_CATEGORY_ENRICH_SQL = utc_naive(STREAM_CATEGORY_ENRICH_SQL, ['arrival_ts'])
+
+CATEGORY_RUNNING_TOP3_SQL = """
+SELECT order_id, category_id, amount_cents,
+  list_slice(list_reverse_sort(list(amount_cents) OVER (
+    PARTITION BY category_id ORDER BY arrival_ts, event_ms NULLS FIRST, order_id NULLS FIRST, price NULLS FIRST,
+      quantity NULLS FIRST, rid ROWS UNBOUNDED PRECEDING)), 1, 3) AS top
+FROM (SELECT *, CAST(round(price * 100) AS BIGINT) * quantity AS amount_cents, row_number() OVER () AS rid
+      FROM order_lines WHERE category_id IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL)"""

@@ -12,6 +12,7 @@ CASES = [
     (od.connect_map, od.CONNECT_MAP_SQL),
     (od.project_columns, od.PROJECT_COLUMNS_SQL),
     (od.running_sum, od.RUNNING_SUM_SQL),
+    (od.category_running_top3, od.CATEGORY_RUNNING_TOP3_SQL),
     (od.order_detail_window_join, od.ORDER_DETAIL_WINDOW_JOIN_SQL),
     (od.order_detail_window_left_join, od.ORDER_DETAIL_WINDOW_LEFT_JOIN_SQL),
     (od.order_detail_interval_join, od.ORDER_DETAIL_INTERVAL_JOIN_SQL),
