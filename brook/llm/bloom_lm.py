@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from brook.session import new_work_dir, shuffle_partitions
 
 _CHUNK_BYTES = 2_000_000
+_SUMMED_TOKENS = 3_000_000
 _BITS, _PROBES = 8, 4
 _FREQUENT = 1 << 16
 """Words whose exact counts every task has: at most so many, the most frequent ones."""
@@ -84,14 +85,21 @@ def _chunks(texts: pa.Array, most: int = _CHUNK_BYTES) -> Iterator[list[bytes]]:
 
 
 def _counts(df: DataFrame, text: str, of_pairs: bool) -> DataFrame:
-    """Partial counts (h, n) of the hashes of words or pairs, summed within each batch."""
+    """Partial counts (h, n) of the hashes of words or pairs, summed over some millions of tokens."""
+
+    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, n = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["h", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [pairs(w) if of_pairs else w for w in map(tokens, _chunks(batch.column(0)))]
-            if found:
-                hashes, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["h", "n"])
+        found: list[np.ndarray] = []
+        for words in (tokens(part) for batch in batches for part in _chunks(batch.column(0))):
+            found.append(pairs(words) if of_pairs else words)
+            if sum(map(len, found)) > _SUMMED_TOKENS:
+                yield summed(found)
+                found = []
+        if found:
+            yield summed(found)
 
     return df.select(F.col(f"`{text}`")).mapInArrow(count, "h long, n long")
 
@@ -238,7 +246,7 @@ def score_texts(df: DataFrame, model: BloomModel, doc_id: str = "doc_id", text:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             begin = 0
-            for part in _chunks(batch.column(1), 4 * _CHUNK_BYTES):
+            for part in _chunks(batch.column(1), 2 * _CHUNK_BYTES):
                 columns = list(zip(*_score_chunk(model, part)))
                 ids = batch.column(0).slice(begin, len(part))
                 rows = pa.array(range(row, row + len(part)), pa.int64())

@@ -15,8 +15,14 @@ from brook.llm import bloom_lm, bpe, html_text, line_quality, metric_search, mix
 from brook.session import new_work_dir, prepare
 
 
+def ready(spark: SparkSession) -> SparkSession:
+    """The session with batches for Python bounded in bytes: some texts are thousands of times longer than others."""
+    prepare(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    return spark
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return ready(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def id_remainder(doc_id: Column, parts: int) -> Column:

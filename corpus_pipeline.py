@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.llm import bpe, jobs, line_quality, mixing, simhash
-from brook.session import new_work_dir, prepare
+from brook.session import new_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose lines the quality classifier finds mostly good; empty ones go with the bad."""
-    prepare(spark)
+    jobs.ready(spark)
     field = jobs.fit_quality(docs, data_dir)
     has_text = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     return docs.where(has_text & (line_quality.quality_score(field, F.col("text")) >= 0.5))
@@ -30,7 +30,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     Repeated rows of it count as one. Documents without an id all stay, as nothing
     can name them.
     """
-    prepare(spark)
+    jobs.ready(spark)
     groups = simhash.near_duplicates(docs, shingle_words=3, most=2)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -39,13 +39,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, each as often as it is taken; sources weigh 3, 1 and 2 in turn."""
-    prepare(spark)
+    jobs.ready(spark)
     return mixing.mix(docs, weights=(3, 1, 2), share=1.5, most=2.0)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids, packed as little-endian unsigned 32-bit integers."""
-    prepare(spark)
+    jobs.ready(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     encoded = bpe.encode(docs, ranks)
     return encoded.withColumn("n_tokens", bpe.token_count(F.col("ids")))
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take ``documents`` through all stages; returns the encoded documents of the mix."""
-    path = new_work_dir(prepare(spark), "corpus-pipeline")
+    path = new_work_dir(jobs.ready(spark), "corpus-pipeline")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{path}/{number}")
