@@ -26,6 +26,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?(?=[\s/]|$)", re.I)
 
+_HOST_PARTS = 64
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("html body div section article main td th blockquote center details figure".split())
 BLOCKS = CONTAINERS | frozenset(
@@ -236,8 +238,12 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
     def taken(sources: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([main_text(s.as_py(), p.as_py()) for s, p in zip(sources, paths)], pa.string())
 
-    paths = host_paths(pages, url, page)
-    rows = pages.select(F.struct("*").alias("row"), url_host(F.col(f"`{url}`")).alias("host"))
-    found = rows.join(paths, "host", "left").withColumn("text", taken(F.col(f"row.`{page}`"), "path"))
+    # A host may have a large part of all pages: each is dealt to many tasks, and so is its path.
+    paths = host_paths(pages, url, page).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_HOST_PARTS - 1))))
+    rows = pages.select(
+        F.struct("*").alias("row"), url_host(F.col(f"`{url}`")).alias("host"),
+        F.pmod(F.xxhash64(F.col(f"`{page}`")), F.lit(_HOST_PARTS)).cast("int").alias("part"),
+    )
+    found = rows.join(paths, ["host", "part"], "left").withColumn("text", taken(F.col(f"row.`{page}`"), "path"))
     kept = [F.col(f"row.`{c}`") for c in pages.columns if c.lower() != text.lower()]
     return found.select(*kept, F.col("text").alias(text))
