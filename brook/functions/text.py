@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign then ASCII digits: the only text accepted as an integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Unicode white space (Java's White_Space property) at either end.
 _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"

@@ -23,9 +23,10 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame], done: C
     """Apply ``step`` at least once, then again to rows not yet ``done``.
 
     Returns every row once, as it was when it left the loop, with a
-    ``rounds`` column. Rows still looping after ``max_rounds`` are returned
-    with ``done`` false, so nothing is dropped.
+    ``rounds`` column and ``finished``: false for rows still looping after
+    ``max_rounds``. A null condition counts as not done.
     """
+    done = F.coalesce(done, F.lit(False))
     active = step(df.withColumn("rounds", F.lit(1).cast("bigint")))
     finished = []
     for r in range(1, max_rounds):
@@ -39,14 +40,14 @@ def iterate_until(df: DataFrame, step: Callable[[DataFrame], DataFrame], done: C
     out = active
     for part in finished:
         out = part.unionByName(out)
-    return out
+    return out.withColumn("finished", done)
 
 
 def subtract_until_nonpositive(df: DataFrame, value: str, amount: int) -> DataFrame:
     """Subtract ``amount`` from ``value`` at least once until it is at most 0.
 
-    In closed form: ``rounds = max(1, ceil(v / amount))`` and
-    ``result = v - rounds * amount``. Rows whose result would pass the 64-bit
+    In closed form: ``rounds = max(1, ceil(v / amount))``; a positive value ends
+    at its remainder less ``amount``, or at 0 where nothing remains. Rows whose result would pass the 64-bit
     minimum are skipped.
     """
     v = F.col(value)
@@ -58,5 +59,6 @@ def subtract_until_nonpositive(df: DataFrame, value: str, amount: int) -> DataFr
     return (
         df.where(safe)
         .withColumn("rounds", exact)
-        .withColumn("result", v - F.col("rounds") * amount)
+        .withColumn("result", F.when(v <= 0, F.greatest(v, F.lit(LONG_MIN + amount)) - amount)
+                    .when(v % amount == 0, F.lit(0)).otherwise(v % amount - amount).cast("bigint"))
     )

@@ -5,9 +5,8 @@
 * as-of joins: each fact takes the dimension row in force at its time;
 * box lookups: points matched to the non-overlapping box that holds them.
 
-All are sort-merge or broadcast joins chosen by the planner; AQE splits
-skewed join partitions. Broadcasts are only forced on sides whose size was
-checked first.
+All are sort-merge or broadcast joins chosen by the planner from the sides'
+sizes in bytes; AQE splits skewed join partitions.
 """
 
 from __future__ import annotations
@@ -17,19 +16,6 @@ from pyspark.sql import functions as F
 
 from brook.operators.scan import Agg, running
 
-# Rows beyond which a dimension is joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows, so it stays cheap when the
-    side is large.
-    """
-    small = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if small else df
-
 
 def window_join(left: DataFrame, right: DataFrame, keys: list[str], window_cols: list[str],
                 how: str = "inner") -> DataFrame:
@@ -111,7 +97,7 @@ def box_lookup(points: DataFrame, boxes: DataFrame, x: str, y: str,
     Boxes (``min_lon``, ``min_lat``, ``max_lon``, ``max_lat``) must not
     overlap. Each box is listed under every grid cell of side ``cell`` it
     touches, points are equi-joined on their cell and the exact containment
-    test decides. The box side is broadcast only when its size was checked.
+    test decides. The planner broadcasts the boxes while they are small.
     """
     def gx(c: str) -> Column:
         return F.floor(F.col(c) / cell).cast("bigint")
@@ -122,7 +108,7 @@ def box_lookup(points: DataFrame, boxes: DataFrame, x: str, y: str,
     ).withColumn("_cy", F.explode(F.sequence(gx("min_lat"), gx("max_lat"))))
     pts = points.withColumn("_cx", gx(x)).withColumn("_cy", gx(y))
     joined = pts.join(
-        broadcast_if_small(cells),
+        cells,
         (pts["_cx"] == cells["_cx"]) & (pts["_cy"] == cells["_cy"])
         & (pts[x] >= cells["min_lon"]) & (pts[x] < cells["max_lon"])
         & (pts[y] >= cells["min_lat"]) & (pts[y] < cells["max_lat"]),
@@ -133,7 +119,7 @@ def box_lookup(points: DataFrame, boxes: DataFrame, x: str, y: str,
 
 def enrich_fixed(facts: DataFrame, dims: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Attach ``cols`` of a fixed dimension (one row per ``key``) to every fact;
-    facts without a match keep null. The dimension is broadcast only when
-    its size was checked; otherwise the planner shuffles both sides."""
+    facts without a match keep null. The planner broadcasts the dimension
+    while it is small and shuffles both sides otherwise."""
     side = dims.select(key, *cols)
-    return facts.join(broadcast_if_small(side), key, "left")
+    return facts.join(side, key, "left")

@@ -14,6 +14,9 @@ once per task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from threading import Thread
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _ask(client: object, timeout_s: float, key: object) -> str | None:
+    """The body of a 200 answer that comes within the timeout, else null.
+
+    The request runs on a thread of its own, which is left behind if the
+    client does not keep to the timeout.
+    """
+    answers: list[tuple[int, str]] = []
+
+    def request() -> None:
+        try:
+            answers.append(client.get(key, timeout_s))
+        except Exception:
+            return  # a failed request has no body
+
+    thread = Thread(target=request, daemon=True)
+    thread.start()
+    thread.join(timeout_s)
+    return answers[0][1] if answers and answers[0][0] == 200 else None
+
+
 def http_lookup(df: DataFrame, key: str, client_factory: Callable[[], object], out: str = "body",
                 max_in_flight: int = 20, timeout_s: float = 5.0,
                 route: Column | None = None, partitions: int | None = None) -> DataFrame:
@@ -34,20 +57,11 @@ def http_lookup(df: DataFrame, key: str, client_factory: Callable[[], object], o
         keys = keys.withColumn("_route", route).repartitionById(partitions, F.col("_route")).drop("_route")
 
     def call(batches):
-        from concurrent.futures import ThreadPoolExecutor
-
         client = client_factory()
         try:
             with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
                 for pdf in batches:
-                    def one(k):
-                        try:
-                            status, body = client.get(k, timeout_s)
-                        except Exception:
-                            return None
-                        return body if status == 200 else None
-
-                    bodies = list(pool.map(one, pdf["_key"]))
+                    bodies = list(pool.map(partial(_ask, client, timeout_s), pdf["_key"]))
                     yield pd.DataFrame({"_key": pdf["_key"], "_body": bodies})
         finally:
             close = getattr(client, "close", None)

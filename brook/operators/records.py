@@ -91,8 +91,13 @@ def json_object(line: Column | str) -> Column:
     """
     col = F.col(line) if isinstance(line, str) else line
     trimmed = F.regexp_replace(col, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
-    v = F.try_parse_json(trimmed)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
+    # The parser stops after the first value and ignores what follows. In an
+    # array, the text must end where a closing mark that it cannot contain begins.
+    mark = F.xxhash64(trimmed).cast("string")
+    v = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"'), mark, F.lit('"]')))
+    first = F.try_variant_get(v, "$[0]", "variant")
+    alone = F.try_variant_get(v, "$[1]", "string") == mark
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT<"), first)
 
 
 def json_type(obj: Column, field: str) -> Column:

@@ -17,10 +17,15 @@ from brook.functions.time import floor_to, ms_to_ts, ts_to_ms
 from brook.operators.scan import Agg, running
 
 
+def _window_end(start: str, size_ms: int) -> Column:
+    """A window's end; null where it passes the 64-bit maximum."""
+    return F.try_add(F.col(start), F.lit(size_ms).cast("bigint"))
+
+
 def tumbling_ms(df: DataFrame, ms_col: str, size_ms: int,
                 start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
     """Assign each row its tumbling window [k*size, (k+1)*size) of ``ms_col``."""
-    return df.withColumn(start, floor_to(ms_col, size_ms)).withColumn(end, F.col(start) + size_ms)
+    return df.withColumn(start, floor_to(ms_col, size_ms)).withColumn(end, _window_end(start, size_ms))
 
 
 def sliding_ms(df: DataFrame, ms_col: str, size_ms: int, slide_ms: int,
@@ -37,8 +42,8 @@ def sliding_ms(df: DataFrame, ms_col: str, size_ms: int, slide_ms: int,
     offsets = F.sequence(F.lit(0), F.lit(copies - 1))
     return (
         df.withColumn("_k", F.explode(offsets))
-        .withColumn(start, last_start - F.col("_k") * slide_ms)
-        .withColumn(end, F.col(start) + size_ms)
+        .withColumn(start, F.try_subtract(last_start, (F.col("_k") * slide_ms).cast("bigint")))
+        .withColumn(end, _window_end(start, size_ms))
         .drop("_k")
     )
 

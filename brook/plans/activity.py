@@ -69,8 +69,9 @@ def activity_user_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = firsts.withColumn(
         "_new_user", (F.col("uid").isNotNull() & (F.col("_seen") == 1)).cast("int")
     )
+    # Equal rows must keep the order in which the first scan counted them.
     counted = running(
-        marked, ["activity_id", "etype"], order,
+        marked, ["activity_id", "etype"], [*order, F.col("_seen")],
         [Agg("sum", "_new_user", "users"), Agg("count", None, "events")],
     )
     return counted.select("activity_id", F.col("etype").alias("event_type"), "users", "events")
@@ -113,7 +114,8 @@ def _running_max_by(spark: SparkSession, data_dir: str, ties_to_latest: bool) ->
     takes_over = F.col("_best_before").isNull() | beats
     wrapped = F.when(takes_over, F.when(F.col("city").isNull(), F.lit("~")).otherwise(
         F.concat(F.lit("="), F.col("city"))))
-    second = running(first.withColumn("_holder", wrapped), ["province"], order,
+    # Equal rows must keep the order in which the first scan compared them.
+    second = running(first.withColumn("_holder", wrapped), ["province"], [*order, F.col("_best_before")],
                      [Agg("last", "_holder", "_holder_city")])
     city = F.when(F.col("_holder_city").startswith("="), F.expr("substring(_holder_city, 2)"))
     return second.select("province", city.alias("city"), F.col("_best").alias("amount"))
@@ -192,18 +194,18 @@ def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.select("uid", "session_start_ms", "session_end_ms", "events", "activities", "pay_cents")
 
 
-def activity_distinct_users_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct users and exact events per activity and event type.
+def activity_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users (as a double) and events per activity and event type.
 
-    Users are counted with an HLL sketch of 2^lg_k buckets (about 0.8%
-    standard error at the default), merged map-side, so memory per group is
-    bounded. Small groups stay in the sketch's exact list mode. Sketch
-    merging does not depend on row order or partitioning.
+    Sketches such as HyperLogLog give estimates that change with the order of
+    rows or are off by one in small groups. So each group's users are told
+    apart by a hash aggregation on (activity, type, user) that is spread over
+    all tasks and spills: no group is held in memory, and the count is exact.
     """
     rows = activity(spark, data_dir, F.col("activity_id").isNotNull()).where(F.col("etype").isNotNull())
-    return rows.groupBy("activity_id", F.col("etype").alias("event_type")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)).cast("double").alias("users"),
-        F.count(F.lit(1)).alias("events"),
+    users = rows.groupBy("activity_id", "etype", "uid").agg(F.count(F.lit(1)).alias("events"))
+    return users.groupBy("activity_id", F.col("etype").alias("event_type")).agg(
+        F.count("uid").cast("double").alias("users"), F.sum("events").alias("events")
     )
 
 

@@ -109,7 +109,7 @@ def _coordinate(obj, field: str):
     is_number = F.lit(False)
     for prefix in JSON_NUMBER_PREFIXES:
         is_number = is_number | t.startswith(prefix)
-    decimal = text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    decimal = text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
     return F.when(is_number, json_get(obj, field, "double")).when(
         (t == "STRING") & decimal, text.try_cast("double")
     )

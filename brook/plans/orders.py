@@ -5,6 +5,10 @@ redistribution, per-task writers and the latest-status store.
 
 from __future__ import annotations
 
+import decimal
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +18,7 @@ from brook.functions.time import floor_to, ms_to_ts, ts_to_ms
 from brook.operators.joins import as_of_join, interval_join, window_join
 from brook.operators.layout import random_partition as scatter
 from brook.operators.layout import rebalance as round_robin
+from brook.operators.resource import map_opened
 from brook.operators.scan import Agg, running
 from brook.operators.union import connect_map as merge_mapped
 from brook.operators.windows import sessions_ms, tumbling_ms, tumbling_ts
@@ -183,36 +188,24 @@ def partition_writer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_with_resource(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines mapped by a function that opens a resource once per task.
+    """Order lines with their amount in cents, priced by a decimal context that
+    each task opens once, uses for every row and closes.
 
-    The resource here is a per-task price book: opened before the first
-    batch, used to price every line in cents, closed after the last one,
-    also on failure. Each row reports the task that mapped it.
+    Half cents are rounded up. Null prices or quantities give a null amount.
     """
-    src = lines(spark, data_dir).select(*LINE_COLUMNS)
-    schema = T.StructType(
-        list(src.schema.fields)
-        + [T.StructField("line_cents", T.LongType()), T.StructField("task", T.IntegerType())]
+    def price(context: decimal.Context, batch: pd.DataFrame) -> pd.DataFrame:
+        cents = [
+            None if pd.isna(p) or pd.isna(q) else int(context.quantize(Decimal(repr(float(p))) * 100, Decimal(1))) * int(q)
+            for p, q in zip(batch["price"], batch["quantity"])
+        ]
+        return batch.assign(line_cents=pd.array(cents, "Int64"))
+
+    rows = lines(spark, data_dir).select(*LINE_COLUMNS)
+    schema = T.StructType([*rows.schema.fields, T.StructField("line_cents", T.LongType())])
+    return map_opened(
+        rows, lambda: decimal.Context(prec=38, rounding=decimal.ROUND_HALF_UP), price, schema, close=decimal.Context.clear_flags
     )
 
-    def priced(batches):
-        import numpy as np
-        from pyspark import TaskContext
-
-        task = TaskContext.get().partitionId()
-        book = {"open": True, "served": 0}
-        try:
-            for pdf in batches:
-                amount = np.round(pdf["price"].astype("float64") * 100) * pdf["quantity"].astype("float64")
-                pdf["line_cents"] = amount.astype("Int64")
-                pdf["task"] = np.int32(task)
-                book["served"] += len(pdf)
-                yield pdf
-        finally:
-            book["open"] = False
-
-    return src.mapInPandas(priced, schema)
-
 
 def keyed_upsert_sink(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """The latest status per order kept in an upsert table.

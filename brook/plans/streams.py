@@ -287,7 +287,7 @@ def tail_word_count_upsert(spark: SparkSession, folder: str, work: str, sep: str
 
 def _line_writer(spark: SparkSession, folder: str, work: str):
     prepare(spark)
-    lines = spark.readStream.format("text").load(folder)
+    lines = spark.readStream.format("text").option("lineSep", "\n").load(folder)
     return lines.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out") \
         .option("checkpointLocation", f"{work}/checkpoint")
 
@@ -313,14 +313,25 @@ def start_line_stream(spark: SparkSession, folder: str, work: str, every: str =
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """Bounded text files as one row per line (``value``), line breaks removed."""
     prepare(spark)
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 def _timed_release(spark: SparkSession, data_dir: str, source: str | None, work: str, clock: str,
-                   mode: str, size_ms: int) -> DataFrame:
+                   mode: str, size_ms: int, end: bool | None = None) -> DataFrame:
+    """Run the timed release over all input there is.
+
+    If ``end`` is true the query then restarts from its checkpoint and reads a
+    closing row, later than every row and of no word, that moves the clock past all
+    release times still pending. If it is false the query can still be ended by a
+    later run; a query started with null cannot.
+    """
     from brook.streaming.processors import TimedRelease
 
     rows = _timed_word_stream(spark, data_dir, source).withColumn("arrival_ms", ts_to_ms("arrival_ts"))
+    closing = f"{work}/closing"
+    if end is not None:
+        spark.createDataFrame([], rows.schema).write.mode("append").parquet(closing)
+        rows = rows.unionByName(parquet_stream(spark, closing, rows.schema))
     rows = rows.withColumn("_clock_ts", ms_to_ts(clock)).withWatermark("_clock_ts", "0 seconds")
     row_cols = ["line_no", "event_ms", "arrival_ms", "word", "n"]
     row_schema = "line_no bigint, event_ms bigint, arrival_ms bigint, word string, n int"
@@ -331,7 +342,18 @@ def _timed_release(spark: SparkSession, data_dir: str, source: str | None, work:
     )
     writer = released.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
     run_available_now(writer, f"{work}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{work}/out")
+    if end:
+        given = spark.read.parquet(source) if source else read_table(spark, data_dir, "feed_lines")
+        last = given.agg(F.max("arrival_ts").alias("arrival_ts")).where("arrival_ts is not null")
+        late = last.withColumn("arrival_ts", F.col("arrival_ts") + F.expr(f"INTERVAL {2 * size_ms} MILLISECONDS"))
+        fields = [
+            F.col("arrival_ts") if f.name == "arrival_ts" else ts_to_ms("arrival_ts").alias(f.name)
+            if f.name == "arrival_ms" else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in spark.read.parquet(closing).schema
+        ]
+        late.select(*fields).write.mode("append").parquet(closing)
+        run_available_now(writer, f"{work}/checkpoint")
+    return spark.read.schema(schema).parquet(f"{work}/out").where("word is not null")
 
 
 def keyed_process_function(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -347,22 +369,26 @@ def keyed_process_function(spark: SparkSession, data_dir: str, source: str | Non
 
 
 def delayed_row_release_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                               work: str | None = None, delay_ms: int = 10_000) -> DataFrame:
+                               work: str | None = None, delay_ms: int = 10_000, end: bool = True) -> DataFrame:
     """Timed-word rows held in their word's state and released ``delay_ms`` after
     arrival (arrival time is the processing clock); a restart restores the
-    held rows. Returns the rows released so far with ``release_ts``."""
+    held rows. Returns the rows released so far with ``release_ts``. With
+    ``end`` the feed is taken as complete and every row is released; pass false
+    while more is to come."""
     work = _work(spark, work, "stream-delayed-release")
-    out = _timed_release(spark, data_dir, source, work, "arrival_ms", "delay", delay_ms)
+    out = _timed_release(spark, data_dir, source, work, "arrival_ms", "delay", delay_ms, end)
     return out.select("line_no", "word", "n", ms_to_ts("release_ms").alias("release_ts"))
 
 
 def processing_time_buffer_flush_stream(spark: SparkSession, data_dir: str, source: str | None = None,
-                                        work: str | None = None, size_ms: int = 10_000) -> DataFrame:
+                                        work: str | None = None, size_ms: int = 10_000,
+                                        end: bool = True) -> DataFrame:
     """Timed-word rows buffered per word and flushed at the next ``size_ms``
     boundary of the processing clock (arrival time) strictly after arrival;
-    buffers are keyed state, restored on restart."""
+    buffers are keyed state, restored on restart. With ``end`` the feed is taken
+    as complete and every row is released; pass false while more is to come."""
     work = _work(spark, work, "stream-processing-flush")
-    out = _timed_release(spark, data_dir, source, work, "arrival_ms", "boundary", size_ms)
+    out = _timed_release(spark, data_dir, source, work, "arrival_ms", "boundary", size_ms, end)
     return out.select("line_no", "word", "n", ms_to_ts("release_ms").alias("release_ts"))
 
 

@@ -354,7 +354,7 @@ SELECT window_index, sum(n) AS total FROM (
   SELECT (row_number() OVER ({_ARRIVAL}) - 1) // 5 AS window_index, n FROM tw)
 GROUP BY window_index HAVING count(*) = 5"""
 
-_W5 = "CAST(floor(event_ms / 5000.0) AS BIGINT) * 5000"
+_W5 = "(event_ms - ((event_ms % 5000) + 5000) % 5000)"
 
 EVENT_TUMBLING_WINDOW_KEYED_SQL = _TW + f"""
 SELECT word, {_W5} AS window_start_ms, {_W5} + 5000 AS window_end_ms, sum(n) AS total, count(*) AS rows

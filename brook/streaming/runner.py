@@ -35,14 +35,16 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_stream(spark, data_dir, schema, glob=f"{name}.parquet")
 
 
-def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int = 900) -> StreamingQuery:
+def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
     """Process all available input with the given checkpoint, then stop.
 
-    Raises if the query fails or does not finish within ``timeout_s``.
+    Waits as long as the input takes, unless ``timeout_s`` is given; then it
+    raises if the query does not finish in time. Raises if the query fails.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     error = query.exception()

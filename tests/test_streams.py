@@ -169,13 +169,13 @@ def test_status_store_resumes_and_replays(spark, sf001):
 )
 def test_timed_release_streams_release_rows_once_and_on_time(spark, sf001, job, sql):
     paths = split_by_arrival(spark, sf001, "feed_lines", 3, "arrival_ts")
-    out = feed_in_rounds(spark, paths, lambda src, work: job(spark, sf001, source=src, work=work))
+    last = iter([False, False, True])
+    out = feed_in_rounds(spark, paths, lambda src, work: job(spark, sf001, source=src, work=work, end=next(last)))
     got = {r.line_no: (r.word, r.n, r.release_ts) for r in out.collect()}
     expected = {r[0]: (r[1], r[2], r[3]) for r in duck(sf001).execute(
         f"SELECT line_no, word, n, release_ts FROM ({sql})").fetchall()}
     assert len(got) == out.count()
-    # Rows still held are those due after the last watermark (the final few seconds).
-    assert len(got) >= len(expected) - 50
+    assert got.keys() == expected.keys()
     for line_no, (word, n, release_ts) in got.items():
         e_word, e_n, e_ts = expected[line_no]
         assert (word, n) == (e_word, e_n)
