@@ -163,7 +163,7 @@ def fit(df: DataFrame, text: str = "text", pair_weight: float = 0.05) -> BloomMo
     order = np.argsort(keys)
     frequent = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy(float)[order]))
 
-    count = shuffle_partitions(spark)
+    count = 2 * shuffle_partitions(spark)  # smaller parts than usual, as each becomes one array
     block = F.shiftright(F.shiftrightunsigned("h", 32) * F.lit(count), 32).alias("block")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +177,7 @@ def fit(df: DataFrame, text: str = "text", pair_weight: float = 0.05) -> BloomMo
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.array([bits], pa.binary())], names=["block", "bits"])
 
     (
-        _counts(df, text, True).unionByName(words).select(block, "h", "n").repartition("block")
+        _counts(df, text, True).unionByName(words).select(block, "h", "n").repartition(count, "block")
         .groupBy("block", "h").agg(F.sum("n").alias("n"))
         .mapInArrow(build, "block long, bits binary").write.parquet(f"{path}/filter")
     )
