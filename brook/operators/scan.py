@@ -347,19 +347,18 @@ def _carry_pass(keys, aggs, out_schema):
 
 
 def _auto_partitions(df: DataFrame) -> int:
-    """Partitions for a scan: the estimated input size over the advisory
-    partition size, at least the default parallelism and at most the
-    session's shuffle partitions."""
+    """Partitions for a scan: the size of the tables read over the advisory
+    partition size, and at least the default parallelism. Where a size is not
+    known, the session's shuffle partitions."""
     spark = df.sparkSession
-    upper = shuffle_partitions(spark)
-    lower = min(upper, spark.sparkContext.defaultParallelism)
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return upper
+    usual = shuffle_partitions(spark)
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    if size >= 1 << 62:  # a source without statistics
+        return usual
     setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     target = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)) or (64 << 20)
-    return max(lower, min(upper, -(-size // target)))
+    return max(min(usual, spark.sparkContext.defaultParallelism), -(-size // target))
 
 
 def running(

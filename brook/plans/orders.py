@@ -6,6 +6,7 @@ redistribution, per-task writers and the latest-status store.
 from __future__ import annotations
 
 import decimal
+from collections.abc import Callable
 from decimal import Decimal
 
 import pandas as pd
@@ -24,7 +25,7 @@ from brook.operators.union import connect_map as merge_mapped
 from brook.operators.windows import sessions_ms, tumbling_ms, tumbling_ts
 from brook.session import new_work_dir, prepare
 from brook.sinks.upsert import UpsertTable, last_per_key
-from brook.sinks.writer import parquet_commit_factory, write_partitions
+from brook.sinks.writer import TaskLog, write_partitions
 from brook.sources.tables import read_table
 from brook.plans.sql import utc_naive
 
@@ -179,12 +180,13 @@ def random_partition(spark: SparkSession, data_dir: str, partitions: int = 64, s
     return scatter(lines(spark, data_dir), partitions, seed).select(*LINE_COLUMNS, "part")
 
 
-def partition_writer_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line handed to a per-task writer; returns what the writers
-    committed, with the index of the task that wrote each row."""
-    out = new_work_dir(spark, "order-lines-writer")
-    write_partitions(lines(spark, data_dir).select(*LINE_COLUMNS), parquet_commit_factory(out))
-    return spark.read.parquet(out).select(*LINE_COLUMNS, F.col("writer").cast("int"))
+def partition_writer_sink(spark: SparkSession, data_dir: str,
+                          factory: Callable[[int, int], object] = TaskLog) -> DataFrame:
+    """Every order line handed to a per-task writer; returns the rows that the
+    writers received, with the index of the task that wrote each."""
+    out = new_work_dir(spark, "order-lines-writer") + "/received"
+    write_partitions(lines(spark, data_dir).select(*LINE_COLUMNS), factory, out)
+    return spark.read.parquet(out)
 
 
 def map_with_resource(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +260,18 @@ FROM (SELECT *, CAST(floor(event_ms / 5000.0) AS BIGINT) * 5000 AS w FROM order_
 LEFT JOIN (SELECT *, CAST(floor(event_ms / 5000.0) AS BIGINT) * 5000 AS w FROM order_events) o
   ON o.order_id = d.order_id AND o.w = d.w"""
 
+def _on_time_sql(table: str) -> str:
+    """``table`` without rows whose 5 s window ended before they arrived; ``w`` is the window's start."""
+    return f"""(SELECT * FROM (SELECT *, event_ms - ((event_ms % 5000) + 5000) % 5000 AS w, max(event_ms) OVER (
+    ORDER BY arrival_ts, event_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_ms FROM {table})
+  WHERE before_ms IS NULL OR w + 5000 > before_ms)"""
+
+
+STREAM_ORDER_DETAIL_LEFT_JOIN_SQL = f"""
+SELECT d.order_id, o.status, d.category_id, d.price, d.quantity, d.w AS window_start_ms
+FROM {_on_time_sql("order_lines")} d LEFT JOIN {_on_time_sql("order_events")} o
+  ON o.order_id = d.order_id AND o.w = d.w"""
+
 ORDER_DETAIL_INTERVAL_JOIN_SQL = """
 SELECT d.order_id, o.status, d.category_id, d.price, d.quantity, d.event_ms AS detail_ms, o.event_ms AS order_ms
 FROM order_lines d JOIN order_events o ON o.order_id = d.order_id

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brook.functions.text import cents, normalize_label
-from brook.functions.time import floor_to, ms_to_ts, ts_to_ms
+from brook.functions.time import floor_to, ms_to_ts, next_boundary, ts_to_ms
+from brook.operators.lateness import with_max_before
 from brook.operators.records import classify_delimited
 from brook.plans.feeds import TIMED_WORD_FIELDS
 from brook.session import new_work_dir, prepare
@@ -163,26 +164,73 @@ def topic_word_count_upsert(spark: SparkSession, data_dir: str, source: str | No
     return store.read(spark)
 
 
+def _divide_late(rows: DataFrame, folder: str, size_ms: int) -> None:
+    """Write a stream's rows under ``folder``, late ones apart from those on time.
+
+    A row is late if its window of ``size_ms`` ends no later than the largest
+    event_ms of the rows before it, in (arrival_ts, event_ms) order. Each
+    micro-batch leaves its largest event_ms for the next; a repeated one
+    replaces its rows.
+    """
+    clock_schema = "batch_id bigint, clock_ms bigint"
+    rows.sparkSession.createDataFrame([], clock_schema).write.mode("append").parquet(f"{folder}/clock")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        clock = session.read.schema(clock_schema).parquet(f"{folder}/clock")
+        before = clock.where(F.col("batch_id") < batch_id).agg(F.max("clock_ms")).first()[0]
+        latest = F.greatest("_before_ms", F.lit(before).cast("bigint"))
+        late = F.coalesce(next_boundary("event_ms", size_ms) <= latest, F.lit(False))
+        marked = with_max_before(batch, "event_ms", ["arrival_ts", "event_ms"], "_before_ms")
+        path = f"{folder}/rows/batch-{batch_id}"
+        marked.withColumn("late", late).drop("_before_ms").write.mode("overwrite").partitionBy("late").parquet(path)
+        session.read.schema(batch.schema).parquet(path).agg(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), F.max("event_ms").alias("clock_ms")
+        ).write.mode("append").parquet(f"{folder}/clock")
+
+    run_available_now(rows.writeStream.foreachBatch(write), f"{folder}/checkpoint")
+
+
 def stream_order_detail_left_join(spark: SparkSession, data_dir: str, orders_source: str | None = None,
-                                  lines_source: str | None = None, work: str | None = None) -> DataFrame:
+                                  lines_source: str | None = None, work: str | None = None,
+                                  end: bool = True) -> DataFrame:
     """Order lines left-joined to status rows of the same order and 5 s event-time
-    window, both read as streams with zero-delay watermarks.
+    window, both read as streams; late rows of either table are left out.
 
-    Watermarks let Spark drop join state of closed windows and emit unmatched
-    lines (null status) once their window has closed.
+    Late rows are first written apart (``late=true`` under ``work``). The join then
+    keeps a window's rows as state until both tables have passed its end, and
+    emits unmatched lines with a null status only then. With ``end`` the input is
+    taken as complete and every window closes; pass false while more is to come.
+    Rows whose time no timestamp can hold are left out.
     """
+    size_ms = 5_000
     work = _work(spark, work, "stream-left-join")
-    o = _stream(spark, data_dir, "order_events", orders_source).select(
-        F.col("order_id").alias("o_id"), "status", ms_to_ts("event_ms").alias("o_ts"))
-    d = _stream(spark, data_dir, "order_lines", lines_source).select(
-        "order_id", "category_id", "price", "quantity", ms_to_ts("event_ms").alias("d_ts"))
-    o = o.withWatermark("o_ts", "0 seconds").withColumn("o_win", F.window("o_ts", "5 seconds"))
-    d = d.withWatermark("d_ts", "0 seconds").withColumn("d_win", F.window("d_ts", "5 seconds"))
-    joined = d.join(o, (F.col("order_id") == F.col("o_id")) & (F.col("d_win") == F.col("o_win")), "leftOuter")
-    out = joined.select(
-        "order_id", "status", "category_id", "price", "quantity",
-        ts_to_ms(F.col("d_win.start")).alias("window_start_ms"),
-    )
+    sides = {"order_lines": lines_source, "order_events": orders_source}
+    schemas = {}
+    for name, source in sides.items():
+        rows = _stream(spark, data_dir, name, source).where(ms_to_ts("event_ms").isNotNull())
+        schemas[name] = rows.schema
+        _divide_late(rows, f"{work}/{name}", size_ms)
+    if end:
+        clocks = spark.read.parquet(*[f"{work}/{name}/clock" for name in sides])
+        for name, schema in schemas.items():
+            # A closing row of no real order, later than every window, moves the watermark past them all.
+            fields = [F.lit(f"end of {name}").alias(f.name) if f.name == "order_id" else F.col("event_ms")
+                      if f.name == "event_ms" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+            last = clocks.agg((F.max("clock_ms") + 2 * size_ms).alias("event_ms")).where("event_ms is not null")
+            last.select(*fields).write.mode("overwrite").parquet(f"{work}/{name}/rows/end/late=false")
+
+    def on_time(name: str, closes: str) -> DataFrame:
+        rows = parquet_stream(spark, f"{work}/{name}/rows/*/late=false", schemas[name])
+        # A row on time closes after every event before it, so this watermark never drops one.
+        return rows.withColumn(closes, ms_to_ts(next_boundary("event_ms", size_ms))).withWatermark(
+            closes, f"{size_ms} milliseconds")
+
+    d = on_time("order_lines", "d_closes").select(
+        "order_id", "category_id", "price", "quantity", floor_to("event_ms", size_ms).alias("window_start_ms"), "d_closes")
+    o = on_time("order_events", "o_closes").select(F.col("order_id").alias("o_id"), "status", "o_closes")
+    joined = d.join(o, (F.col("order_id") == F.col("o_id")) & (F.col("d_closes") == F.col("o_closes")), "leftOuter")
+    out = joined.select("order_id", "status", "category_id", "price", "quantity", "window_start_ms")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
     run_available_now(writer, f"{work}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{work}/out")

@@ -1,132 +1,74 @@
 """Hand rows to a user writer that opens once per task and closes after its last row.
 
-A writer is made by ``factory(partition_id, attempt)`` and has
-``open(schema)``, ``write(pandas_batch)`` and ``close(error)``; ``schema``
-is the Spark schema of the rows. ``close`` is
-called after the last batch and also when writing fails, with the error.
-Rows arrive in Arrow batches, so the Python side stays vectorized.
-
-``ParquetCommitWriter`` writes each task's rows to a file named for its
-attempt and renames it to the task's final name only on success, so a
-retried task replaces, never duplicates, its output.
+A writer is made by ``factory(task, attempt)`` and has ``open(schema)``,
+``write(pandas_batch)`` and ``close(error)``; ``schema`` is the Spark schema of the
+rows. ``close`` is called after the last batch and also when writing fails, with
+the error. Rows arrive in Arrow batches, so the Python side stays vectorized.
+
+Spark stores what the writers received as a table, so a retried task leaves its
+rows there once, on any file system.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
-def write_partitions(df: DataFrame, factory: Callable[[int, int], object]) -> int:
-    """Run the user writer over every partition; returns the number of tasks."""
+class TaskLog:
+    """A writer that logs how many rows its task received."""
+
+    def __init__(self, task: int, attempt: int):
+        self.task, self.attempt, self.rows = task, attempt, 0
+
+    def open(self, schema: T.StructType) -> None:
+        self.rows = 0
+
+    def write(self, batch: pd.DataFrame) -> None:
+        self.rows += len(batch)
+
+    def close(self, error: BaseException | None) -> None:
+        logging.getLogger(__name__).info("task %d, attempt %d: %d rows, error %s", self.task, self.attempt, self.rows, error)
 
-    schema = df.schema
 
-    def run(batches):
-        from pyspark import TaskContext
+def write_partitions(df: DataFrame, factory: Callable[[int, int], object], path: str, task_col: str = "writer") -> None:
+    """Run the user writer over every partition of ``df``.
 
-        ctx = TaskContext.get()
-        writer = factory(ctx.partitionId(), ctx.attemptNumber())
+    The rows received are stored as Parquet in ``path``, replacing what is there,
+    with the index of their task in ``task_col``.
+    """
+    schema = df.schema
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get()
+        writer = factory(task.partitionId(), task.attemptNumber())
         writer.open(schema)
         error = None
         try:
-            for pdf in batches:
-                writer.write(pdf)
+            for batch in batches:
+                writer.write(batch)
+                yield batch.assign(**{task_col: task.partitionId()})
         except BaseException as err:
             error = err
             raise
         finally:
             writer.close(error)
-        yield pd.DataFrame({"task": [ctx.partitionId()]})
 
-    done = df.mapInPandas(run, T.StructType([T.StructField("task", T.IntegerType())]))
-    return done.count()
+    received = T.StructType([*schema.fields, T.StructField(task_col, T.IntegerType())])
+    df.mapInPandas(run, received).write.mode("overwrite").parquet(path)
 
 
-class ParquetCommitWriter:
-    """Writes a task's rows, plus its task index, to one Parquet file per task.
+def stream_writer(stream: DataFrame, factory: Callable[[int, int], object], path: str, task_col: str = "writer"):
+    """A ``DataStreamWriter`` handing each micro-batch to the user writer.
 
-    The file is written under an attempt-specific name and renamed on close,
-    so only one committed file per task exists whatever the retries.
+    The rows of a micro-batch are stored in a folder of its own under ``path``, so a
+    repeated one replaces them.
     """
-
-    def __init__(self, folder: str, task: int, attempt: int, task_col: str = "writer"):
-        self.folder = folder
-        self.task = task
-        self.attempt = attempt
-        self.task_col = task_col
-        self._tmp = os.path.join(folder, f"_attempt-{task}-{attempt}-{uuid.uuid4().hex}.parquet")
-        self._final = os.path.join(folder, f"part-{task:05d}.parquet")
-        self._writer = None
-        self._schema = None
-
-    def open(self, schema: T.StructType) -> None:
-        import pyarrow as pa
-        from pyspark.sql.pandas.types import to_arrow_schema
-
-        os.makedirs(self.folder, exist_ok=True)
-        arrow = to_arrow_schema(schema)
-        self._schema = pa.schema(list(arrow) + [pa.field(self.task_col, pa.int32())])
-
-    def write(self, pdf: pd.DataFrame) -> None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        pdf = pdf.copy()
-        pdf[self.task_col] = pd.Series([self.task] * len(pdf), dtype="int32")
-        table = pa.Table.from_pandas(pdf, schema=self._schema, preserve_index=False)
-        if self._writer is None:
-            self._writer = pq.ParquetWriter(self._tmp, self._schema)
-        self._writer.write_table(table)
-
-    def close(self, error: BaseException | None) -> None:
-        if self._writer is not None:
-            self._writer.close()
-        if error is None and self._writer is not None:
-            os.replace(self._tmp, self._final)
-        elif self._writer is not None and os.path.exists(self._tmp):
-            os.remove(self._tmp)
-
-
-def parquet_commit_factory(folder: str, task_col: str = "writer") -> Callable[[int, int], ParquetCommitWriter]:
-    def make(task: int, attempt: int) -> ParquetCommitWriter:
-        return ParquetCommitWriter(folder, task, attempt, task_col)
-
-    return make
-
-
-class _ForeachAdapter:
-    """Adapts a batch-writer factory to Structured Streaming's ``foreach``:
-    one writer per task and epoch, fed row by row, closed after the last row
-    or on failure."""
-
-    def __init__(self, factory: Callable[[int, int], object], schema: T.StructType):
-        self.factory = factory
-        self.schema = schema
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.writer = self.factory(partition_id, epoch_id)
-        self.writer.open(self.schema)
-        self.rows = []
-        return True
-
-    def process(self, row) -> None:
-        self.rows.append(row.asDict())
-        if len(self.rows) >= 10_000:
-            self.writer.write(pd.DataFrame(self.rows))
-            self.rows = []
-
-    def close(self, error) -> None:
-        if error is None and self.rows:
-            self.writer.write(pd.DataFrame(self.rows))
-        self.writer.close(error)
-
-
-def foreach_writer(stream: DataFrame, factory: Callable[[int, int], object]):
-    """A ``DataStreamWriter`` handing each micro-batch to the user writer per task."""
-    return stream.writeStream.foreach(_ForeachAdapter(factory, stream.schema))
+    return stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_partitions(batch, factory, f"{path}/batch={batch_id}", task_col)
+    )

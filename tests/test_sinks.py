@@ -6,10 +6,12 @@ import json
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from brook.session import new_work_dir
 from brook.sinks.upsert import ClientStore, UpsertTable
+from brook.sinks.writer import TaskLog, stream_writer, write_partitions
 
 
 class FileHashClient:
@@ -58,19 +60,58 @@ def test_upsert_table_replay_and_versions(spark):
     assert got == {"x": "new", "y": "y1", "z": "z1"}
 
 
-def test_foreach_writer_on_a_stream(spark, sf001):
-    from brook.sinks.writer import ParquetCommitWriter, foreach_writer
-    from brook.streaming.runner import run_available_now, table_stream
+class CallLog:
+    """A writer that notes its calls in a file of its own; it fails on a row called "broken"."""
 
-    out = new_work_dir(spark, "foreach-out")
-    stream = table_stream(spark, sf001, "order_lines")
+    def __init__(self, folder: str, task: int, attempt: int):
+        self.path = os.path.join(folder, f"{task}-{attempt}-{uuid.uuid4().hex}")
+
+    def note(self, call: str) -> None:
+        with open(self.path, "a", encoding="utf-8") as file:
+            file.write(call + "\n")
+
+    def open(self, schema) -> None:
+        self.note("open " + ",".join(schema.names))
+
+    def write(self, batch) -> None:
+        if (batch.iloc[:, 0] == "broken").any():
+            raise ValueError("broken row")
+        self.note("write")
+
+    def close(self, error) -> None:
+        self.note(f"close {type(error).__name__}")
+
+
+def _calls(folder: str) -> list[list[str]]:
+    return [open(os.path.join(folder, f), encoding="utf-8").read().splitlines() for f in os.listdir(folder)]
 
-    def make(partition, epoch):
-        # One committed file per epoch and task, so a replayed epoch overwrites it.
-        return ParquetCommitWriter(f"{out}/epoch={epoch}", partition, 0)
 
-    run_available_now(foreach_writer(stream, make), new_work_dir(spark, "foreach-checkpoint"))
-    got = spark.read.parquet(out).drop("writer", "epoch")
+def test_writer_opens_and_closes_once_a_task(spark):
+    log, out = new_work_dir(spark, "calls"), new_work_dir(spark, "received")
+    rows = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "name string").repartition(2)
+    write_partitions(rows, lambda task, attempt: CallLog(log, task, attempt), out)
+    assert sorted(str(r["name"]) for r in spark.read.parquet(out).collect()) == ["None", "a", "a", "b"]
+    assert {r["writer"] for r in spark.read.parquet(out).collect()} <= {0, 1}
+    for calls in _calls(log):
+        assert calls[0] == "open name" and calls[-1] == "close NoneType"
+        assert set(calls[1:-1]) <= {"write"}
+
+
+def test_writer_closes_on_failure(spark):
+    log, out = new_work_dir(spark, "calls"), new_work_dir(spark, "received")
+    rows = spark.createDataFrame([("broken",)], "name string").coalesce(1)
+    with pytest.raises(Exception, match="broken row"):
+        write_partitions(rows, lambda task, attempt: CallLog(log, task, attempt), out)
+    assert all(calls[-1] == "close ValueError" for calls in _calls(log))
+
+
+def test_writer_on_a_stream(spark, sf001):
+    from brook.streaming.runner import run_available_now, table_stream
+
+    out = new_work_dir(spark, "stream-writer")
+    stream = table_stream(spark, sf001, "order_lines")
+    run_available_now(stream_writer(stream, TaskLog, out), new_work_dir(spark, "stream-writer-checkpoint"))
+    got = spark.read.parquet(out).drop("writer", "batch")
     src = spark.read.parquet(f"{sf001}/order_lines.parquet")
     assert sorted(map(repr, got.select(*src.columns).collect())) == sorted(map(repr, src.collect()))
 

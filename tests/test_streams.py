@@ -20,7 +20,7 @@ from tests.oracle import assert_same, duck
 def split_by_arrival(spark, data_dir: str, table: str, parts: int, order_col: str) -> list[str]:
     """Write ``table`` as ``parts`` files of consecutive arrival ranges; returns their paths."""
     t = pq.read_table(f"{data_dir}/{table}.parquet")
-    t = t.sort_by([(order_col, "ascending")] + ([("line_no", "ascending")] if "line_no" in t.column_names else []))
+    t = t.sort_by([(c, "ascending") for c in (order_col, "event_ms", "line_no") if c in t.column_names])
     folder = new_work_dir(spark, f"{table}-parts")
     step = (t.num_rows + parts - 1) // parts
     paths = []
@@ -85,18 +85,20 @@ def test_interval_join_stream(spark, sf001):
     assert_same(st.stream_order_detail_interval_join(spark, sf001), od.ORDER_DETAIL_INTERVAL_JOIN_SQL, sf001)
 
 
-def test_left_join_stream_within_batch_result(spark, sf001):
-    got = [tuple(r) for r in st.stream_order_detail_left_join(spark, sf001).collect()]
-    con = duck(sf001)
-    expected = con.execute(
-        "SELECT order_id, status, category_id, price, quantity, window_start_ms FROM ("
-        + od.ORDER_DETAIL_WINDOW_LEFT_JOIN_SQL + ")"
-    ).fetchall()
-    matched = sorted(map(repr, (r for r in expected if r[1] is not None)))
-    assert sorted(map(repr, (r for r in got if r[1] is not None))) == matched
-    # Unmatched lines are emitted once their window closed: all but the last windows.
-    unmatched = [r for r in expected if r[1] is None]
-    assert len([r for r in got if r[1] is None]) >= len(unmatched) - 5
+def test_left_join_stream_leaves_out_late_rows(spark, sf001):
+    assert_same(st.stream_order_detail_left_join(spark, sf001), od.STREAM_ORDER_DETAIL_LEFT_JOIN_SQL, sf001)
+
+
+def test_left_join_stream_resumes(spark, sf001):
+    work, result = new_work_dir(spark, "left-join"), None
+    folders = {t: new_work_dir(spark, f"{t}-watched") for t in ("order_events", "order_lines")}
+    parts = {t: split_by_arrival(spark, sf001, t, 3, "arrival_ts") for t in folders}
+    for turn in range(3):
+        for table, folder in folders.items():
+            os.link(parts[table][turn], f"{folder}/{turn}.parquet")
+        result = st.stream_order_detail_left_join(
+            spark, sf001, folders["order_events"], folders["order_lines"], work, end=turn == 2)
+    assert_same(result, od.STREAM_ORDER_DETAIL_LEFT_JOIN_SQL, sf001)
 
 
 def test_category_enrich_stream(spark, sf001):
