@@ -209,6 +209,29 @@ def activity_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def activity_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each activity, the users who viewed it, those who then joined, and those who then paid.
+
+    A step counts at or after the earliest time of the step before it. Users are
+    brought down to one row an activity after every step, so later joins stay small.
+    """
+    rows = activity(spark, data_dir, F.col("activity_id").isNotNull() & F.col("uid").isNotNull())
+    user = ["activity_id", "uid"]
+
+    def times(kind: str) -> DataFrame:
+        return rows.where(F.col("etype") == kind).select(*user, F.col("event_ms").alias(f"{kind}_ms"))
+
+    def first_since(kind: str, since: str) -> Column:
+        return F.min(F.when(F.col(f"{kind}_ms") >= F.col(since), F.col(f"{kind}_ms"))).alias(f"{kind}_ms")
+
+    viewed = times("view").groupBy(*user).agg(F.min("view_ms").alias("view_ms"))
+    joined = viewed.join(times("join"), user, "left").groupBy(*user).agg(first_since("join", "view_ms"))
+    paid = joined.join(times("pay"), user, "left").groupBy(*user, "join_ms").agg(first_since("pay", "join_ms"))
+    return paid.groupBy("activity_id").agg(
+        F.count("*").alias("viewers"), F.count("join_ms").alias("joiners"), F.count("pay_ms").alias("payers")
+    )
+
+
 def partition_by_key(spark: SparkSession, data_dir: str, partitions: int = 200) -> DataFrame:
     """Every row, placed by hash of activity_id into one of ``partitions`` partitions.
 
@@ -341,6 +364,15 @@ ACTIVITY_DISTINCT_COUNTS_SQL = _A + """
 SELECT activity_id, etype AS event_type, count(DISTINCT uid) AS users, count(*) AS events
 FROM a WHERE activity_id IS NOT NULL AND etype IS NOT NULL GROUP BY ALL"""
 
+ACTIVITY_CONVERSION_FUNNEL_SQL = _A + """
+, u AS (SELECT * FROM a WHERE uid IS NOT NULL AND activity_id IS NOT NULL)
+, v AS (SELECT activity_id, uid, min(event_ms) AS t FROM u WHERE etype = 'view' GROUP BY ALL)
+, j AS (SELECT activity_id, uid, min(event_ms) AS t FROM u JOIN v USING (activity_id, uid)
+        WHERE etype = 'join' AND event_ms >= t GROUP BY activity_id, uid)
+, p AS (SELECT DISTINCT activity_id, uid FROM u JOIN j USING (activity_id, uid) WHERE etype = 'pay' AND event_ms >= t)
+SELECT activity_id, count(*) AS viewers, count(j.uid) AS joiners, count(p.uid) AS payers
+FROM v LEFT JOIN j USING (activity_id, uid) LEFT JOIN p USING (activity_id, uid) GROUP BY activity_id"""
+
 PROCESSING_SESSION_WINDOW_SQL = utc_naive(PROCESSING_SESSION_WINDOW_SQL, ['session_start', 'session_end'])
 
 ID_INFO_DB_LOOKUP_SQL = utc_naive(ID_INFO_DB_LOOKUP_SQL, ['arrival_ts'])

@@ -151,6 +151,21 @@ def category_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose announced total differs from the sum of their lines, or that lack one of them.
+
+    The total is that of the order's latest status row with one. Rows delivered again
+    count once. Returns (order_id, total_cents, lines_cents), both null where missing.
+    """
+    # Repeated status rows cannot change a maximum, so only lines are reduced to distinct rows.
+    known = F.when(F.col("total").isNotNull(), F.struct("event_ms", "total"))
+    totals = orders(spark, data_dir).groupBy("order_id").agg(F.max(known)["total"].alias("total"))
+    sums = lines(spark, data_dir).distinct().groupBy("order_id").agg(
+        F.sum(cents("price") * F.col("quantity")).alias("lines_cents"))
+    both = totals.select("order_id", cents("total").alias("total_cents")).join(sums, "order_id", "full")
+    return both.where(~F.coalesce(F.col("total_cents") == F.col("lines_cents"), F.lit(False)))
+
+
 def global_session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole status stream split into arrival-time sessions closed by more
     than 5 s without any row.
@@ -290,6 +305,14 @@ SELECT CAST(epoch_ms(event_ms) AS DATE) AS day, category_id, regexp_replace(name
 FROM (""" + ORDER_CATEGORY_ENRICH_SQL + """) WHERE category_id IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL
 GROUP BY ALL"""
 
+ORDER_TOTAL_AUDIT_SQL = """
+WITH o AS (SELECT order_id, CAST(round(last(total ORDER BY event_ms, total) FILTER (total IS NOT NULL) * 100) AS BIGINT)
+             AS total_cents FROM order_events GROUP BY order_id),
+  l AS (SELECT order_id, CAST(sum(CAST(round(price * 100) AS BIGINT) * quantity) AS BIGINT) AS lines_cents
+        FROM (SELECT DISTINCT * FROM order_lines) GROUP BY order_id)
+SELECT order_id, total_cents, lines_cents FROM o FULL JOIN l USING (order_id)
+WHERE total_cents IS NULL OR lines_cents IS NULL OR total_cents <> lines_cents"""
+
 GLOBAL_SESSION_WINDOW_SQL = """
 SELECT min(arrival_ts) AS session_start, max(arrival_ts) + INTERVAL 5 SECOND AS session_end,
   count(*) AS events, count(DISTINCT order_id) AS orders

@@ -21,6 +21,7 @@ CASES = [
     (ac.processing_session_window, ac.PROCESSING_SESSION_WINDOW_SQL),
     (ac.user_session_stats, ac.USER_SESSION_STATS_SQL),
     (ac.id_info_db_lookup, ac.ID_INFO_DB_LOOKUP_SQL),
+    (ac.activity_conversion_funnel, ac.ACTIVITY_CONVERSION_FUNNEL_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

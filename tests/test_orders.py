@@ -18,6 +18,7 @@ CASES = [
     (od.order_detail_interval_join, od.ORDER_DETAIL_INTERVAL_JOIN_SQL),
     (od.order_category_enrich, od.ORDER_CATEGORY_ENRICH_SQL),
     (od.category_revenue_daily, od.CATEGORY_REVENUE_DAILY_SQL),
+    (od.order_total_audit, od.ORDER_TOTAL_AUDIT_SQL),
     (od.global_session_window, od.GLOBAL_SESSION_WINDOW_SQL),
     (od.keyed_upsert_sink, od.KEYED_UPSERT_SINK_SQL),
 ]
