@@ -1,4 +1,4 @@
-"""Windows and sessions over the activity log while it is read as a stream.
+"""Windows, sessions and leading payments over the activity log while it is read as a stream.
 
 A window or session is emitted once, when no row that is still on time can change
 it. A row's lateness follows from the rows that arrived before it alone, so it does
@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brook.functions.text import cents, normalize_label
 from brook.functions.time import floor_to
+from brook.operators.scan import Agg, running
 from brook.operators.windows import sessions_ms, sliding_ms
-from brook.plans.activity import ACTIVITY_COLUMNS
+from brook.plans.activity import _ORDER, _PAID, ACTIVITY_COLUMNS, arrival_order
 from brook.session import new_work_dir, prepare
 from brook.sources.tables import read_table
 from brook.streaming.runner import parquet_stream
@@ -123,6 +125,46 @@ def stream_user_sessions(
     return (done.unionByName(tables.latest("sessions").where("not closed")) if end else done).drop("closed")
 
 
+def stream_province_top_payments(
+    spark: SparkSession, data_dir: str, source: str | None = None, work: str | None = None, most: int = 3,
+) -> DataFrame:
+    """After each payment on the live log, the ``most`` largest of its province so far, with their cities.
+
+    Returns (province, top_cents, top_cities), a row a payment; of equal amounts the
+    earlier comes first. A province's leaders and number of payments are all that is
+    kept between micro-batches. Payments without a province or a finite amount are left out.
+    """
+    tables = BatchTables(spark, work or new_work_dir(prepare(spark), "top-payments"), {
+        "payments": "province string, number bigint, best array<string>",
+        "leaders": "province string, held bigint, leaders array<string>",
+    })
+    # A payment as text that sorts by amount, then the earlier first: 19 digits, 18 digits, and "=city" if it has one.
+    zero, last = 1 << 62, 10**18 - 1
+
+    def step(batch: DataFrame, before: Before, save: Save) -> None:
+        finite = F.col("province").isNotNull() & (F.abs("amount") < F.lit(float("inf")))
+        paid = batch.where(finite).where(normalize_label("event_type") == "pay")
+        counted = running(paid, ["province"], arrival_order(), [Agg("count", None, "number")])
+        counted = counted.join(before("leaders"), "province", "left").withColumn(
+            "number", F.col("number") + F.coalesce("held", F.lit(0)))
+        payment = F.concat(
+            F.lpad((cents("amount") + zero).cast("string"), 19, "0"), F.lpad((last - F.col("number")).cast("string"), 18, "0"),
+            F.coalesce(F.concat(F.lit("="), "city"), F.lit("")))
+        ranked = running(counted.select("province", "number", "leaders", payment.alias("payment")), ["province"], ["number"],
+                         [Agg("top", "payment", "best", n=most)])
+        every = F.concat("best", F.coalesce("leaders", F.array().cast("array<string>")))
+        done = save("payments", ranked.select(
+            "province", "number", F.slice(F.sort_array(every, asc=False), 1, most).alias("best")))
+        leaders = before("leaders").unionByName(done.select("province", F.col("number").alias("held"), F.col("best").alias("leaders")))
+        save("leaders", leaders.groupBy("province").agg(F.max("held").alias("held"), F.max_by("leaders", "held").alias("leaders")))
+
+    tables.run(_log_stream(spark, data_dir, source), step)
+    return tables.every("payments").select(
+        "province", F.transform("best", lambda p: p.substr(1, 19).cast("bigint") - zero).alias("top_cents"),
+        F.transform("best", lambda p: F.when(F.length(p) > 37, p.substr(F.lit(39), F.length(p)))).alias("top_cities"),
+    )
+
+
 # Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
 _LOG = """
 WITH t AS (SELECT arrival_ts, max(m) OVER (ORDER BY arrival_ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
@@ -145,3 +187,11 @@ STREAM_USER_SESSIONS_SQL = _LOG + """
 , n AS (SELECT *, sum(first) OVER (PARTITION BY uid ORDER BY event_ms, first DESC ROWS UNBOUNDED PRECEDING) AS number FROM s)
 SELECT uid, min(event_ms) AS session_start_ms, max(event_ms) + 1800000 AS session_end_ms, count(*) AS events
 FROM n GROUP BY uid, number"""
+
+STREAM_PROVINCE_TOP_PAYMENTS_SQL = _PAID + f"""
+, r AS (SELECT province, city, CAST(round(amount * 100) AS BIGINT) AS cents,
+          row_number() OVER (PARTITION BY province {_ORDER}) AS number FROM p WHERE isfinite(amount))
+, b AS (SELECT province, max({{'cents': cents, 'turn': -number, 'city': city}}, 3)
+          OVER (PARTITION BY province ORDER BY number ROWS UNBOUNDED PRECEDING) AS best FROM r)
+SELECT province, list_transform(best, lambda x: x.cents) AS top_cents, list_transform(best, lambda x: x.city) AS top_cities
+FROM b"""

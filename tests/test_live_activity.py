@@ -12,6 +12,7 @@ from tests.test_streams import feed_in_rounds, split_by_arrival
 CASES = [
     (live.stream_trending_activities, live.STREAM_TRENDING_ACTIVITIES_SQL),
     (live.stream_user_sessions, live.STREAM_USER_SESSIONS_SQL),
+    (live.stream_province_top_payments, live.STREAM_PROVINCE_TOP_PAYMENTS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
