@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,9 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"(class|id|role|hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?(?=[\s/]|$)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+_SURROUNDINGS = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_]+[a-z]+")
+"""Parts of names that tell what is beside an element, such as has-sidebar."""
 
 _HOST_PARTS = 64
 
@@ -39,7 +42,7 @@ CLOSED_BY = {
     "th": {"td", "th"}, "option": {"option"},
 }
 """Open elements that a start tag ends."""
-NOT_TEXT = frozenset("head nav header footer aside form button select menu dialog audio video canvas map".split())
+NOT_TEXT = frozenset("head nav header footer aside button select menu dialog audio video canvas map".split())
 NOT_TEXT_NAMES = frozenset(
     "ad ads adverts advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notification pagination pager "
@@ -47,22 +50,29 @@ NOT_TEXT_NAMES = frozenset(
     "subscribe subscription toolbar widget complementary contentinfo search".split()
 )
 """Words in classes, ids and roles that mark an element as something else than the article."""
+OFTEN_LONG = frozenset(
+    "ad ads adverts advert advertisement advertising comment comments consent contentinfo cookie cookies disqus footer "
+    "gdpr notice related replies reply respond".split()
+)
+"""Those of them whose elements may well hold more text than the article."""
 
 
 class _Element:
-    __slots__ = ("tag", "label", "parent", "skip", "score")
+    """An open element. ``marks`` has, for every reason to take it or an element around it
+    for something else than the article, the names that give the reason."""
+
+    __slots__ = ("tag", "label", "parent", "hidden", "marks", "where", "inside", "score")
 
-    def __init__(self, tag: str, label: str, parent: _Element | None, skip: bool):
-        self.tag, self.label, self.parent, self.skip, self.score = tag, label, parent, skip, 0.0
+    def __init__(self, tag: str, label: str, parent: _Element | None, hidden: bool, marks: tuple[frozenset[str], ...]):
+        self.tag, self.label, self.parent, self.hidden, self.marks = tag, label, parent, hidden, marks
+        around = parent.where if parent else ""
+        self.where = around if tag in ("", "html", "body") else f"{around}/{label}"
+        self.inside = parent is not None and parent.inside
+        self.score = 0.0
 
     def path(self) -> str:
         """Labels from the body down; pages may leave out the html and body tags."""
-        labels, element = [], self
-        while element is not None:
-            if element.tag not in ("", "html", "body"):
-                labels.append(element.label)
-            element = element.parent
-        return "/" + "/".join(reversed(labels))
+        return self.where or "/"
 
     def within(self, tags: frozenset[str]) -> _Element | None:
         element: _Element | None = self
@@ -71,30 +81,78 @@ class _Element:
         return element
 
 
-def _open(tag: str, attributes: str, parent: _Element | None) -> _Element:
-    label, skip = tag, tag in NOT_TEXT or (parent is not None and parent.skip)
+def _open(tag: str, attributes: str, parent: _Element, ignored: frozenset[str], path: str | None) -> _Element:
+    label, hidden = tag, tag in NOT_TEXT or parent.hidden
+    reasons: dict[str, set[str]] = {"form": {"<form>"}} if tag == "form" else {}
     if attributes and tag in BLOCKS | {"span", "a"}:
-        names: list[str] = []
+        names: list[tuple[str, str]] = []
         for key, value in _ATTRIBUTE.findall(attributes):
-            key, value = key.lower(), html.unescape(value.strip("\"'")).lower()
+            key = key.lower()
+            if key not in ("class", "id", "role", "hidden", "style"):
+                continue
+            value = html.unescape(value.strip("\"'")).lower()
             if key == "hidden" or key == "style" and re.search(r"display\s*:\s*none", value):
-                skip = True
+                hidden = True
             elif key != "style":
-                names += value.split()
+                names += [({"id": "#", "role": "@"}.get(key, "."), name) for name in value.split()]
             if key == "class":
                 label += "".join("." + re.sub(r"\d+", "#", name) for name in sorted(value.split()))
         if tag not in ("html", "body", "article", "main"):
-            skip = skip or any(NOT_TEXT_NAMES.intersection(re.split(r"[^a-z]+", name)) for name in names)
-    return _Element(tag, label, parent, skip)
+            for kind, name in names:
+                for word in NOT_TEXT_NAMES.intersection(re.split(r"[^a-z]+", _SURROUNDINGS.sub("", name))):
+                    reasons.setdefault(word, set()).add(kind + re.sub(r"\d+", "#", name))
+    own = tuple(frozenset(names) for names in reasons.values() if ignored.isdisjoint(names))
+    element = _Element(tag, label, parent, hidden, parent.marks + own)
+    if path and not element.inside and element.path() == path:
+        element.inside = True
+        # The path itself has tags and classes, so only ids and roles can still tell such elements apart.
+        element.marks = tuple(mark for mark in element.marks if any(name[0] in "#@" for name in mark))
+    return element
+
+
+def _misleading(running: dict[tuple[frozenset[str], ...], int], headed: set[str]) -> frozenset[str]:
+    """Names whose elements hold most of the running text, so that they must be around the article.
+
+    ``running`` has the characters under each set of marks, ``headed`` the names around
+    a main heading. Where a name's text may well be longer than the article, it must
+    have such a heading too. What it marks otherwise is left out of the comparison.
+    """
+    found: set[str] = set()
+    for long in (True, False):
+        total, held = 0, Counter[str]()
+        for marks, size in running.items():
+            names = frozenset().union(*marks)
+            lasting = {n for mark in marks if found.isdisjoint(mark) for n in mark if _often_long(n)}
+            if long or not lasting:
+                total += size
+                held.update(dict.fromkeys(names, size))
+        found |= {n for n, size in held.items() if 2 * size > total and _often_long(n) == long and (n in headed or not long)}
+    return frozenset(found)
+
+
+def _often_long(name: str) -> bool:
+    return not OFTEN_LONG.isdisjoint(re.split(r"[^a-z]+", name))
+
+
+def page_blocks(page: str, path: str | None = None) -> list[tuple[str, int, _Element]]:
+    """The page's blocks of text in order: text, characters in links, innermost element.
+
+    Elements that are no part of an article by their names, and forms, are left out
+    unless they hold most of the running text: the page's or, where all text at ``path``
+    would be left out, the text there. Tags and classes on the way to ``path`` don't count.
+    """
+    blocks, misleading = _blocks(page, path, frozenset())
+    return _blocks(page, path, misleading)[0] if misleading else blocks
 
 
-def page_blocks(page: str) -> list[tuple[str, int, _Element]]:
-    """The page's blocks of text in order: text, characters in links, innermost element."""
+def _blocks(page: str, path: str | None, ignored: frozenset[str]) -> tuple[list[tuple[str, int, _Element]], frozenset[str]]:
     blocks: list[tuple[str, int, _Element]] = []
-    root = _Element("", "", None, False)
+    root = _Element("", "", None, False, ())
     stack = [root]
     parts: list[str] = []
     linked = 0
+    running: Counter[tuple[bool, tuple[frozenset[str], ...]]] = Counter()
+    headed: set[str] = set()
 
     def flush() -> None:
         nonlocal linked
@@ -113,11 +171,15 @@ def page_blocks(page: str) -> list[tuple[str, int, _Element]]:
 
     at = 0
     for token in _TOKEN.finditer(page):
-        if token.start() > at and not stack[-1].skip:
+        if token.start() > at and not stack[-1].hidden:
             piece = page[at:token.start()]
-            parts.append(piece)
-            if stack[-1].within(frozenset("a")) is not None:
-                linked += len(piece.strip())
+            in_link = stack[-1].within(frozenset("a")) is not None
+            if not in_link and (size := len(piece.strip())):
+                running[stack[-1].inside, stack[-1].marks] += size
+            if not stack[-1].marks:
+                parts.append(piece)
+                if in_link:
+                    linked += len(piece.strip())
         at = token.end()
         tag = token["tag"]
         if tag is None:
@@ -144,11 +206,20 @@ def page_blocks(page: str) -> list[tuple[str, int, _Element]]:
                     break
             flush()
         if tag not in VOID:
-            stack.append(_open(tag, token["attributes"], stack[-1]))
-    if at < len(page) and not stack[-1].skip:
-        parts.append(page[at:])
+            stack.append(_open(tag, token["attributes"], stack[-1], ignored, path))
+            if tag == "h1":
+                headed.update(*stack[-1].marks)
+    if at < len(page) and not stack[-1].hidden:
+        running[stack[-1].inside, stack[-1].marks] += len(page[at:].strip())
+        if not stack[-1].marks:
+            parts.append(page[at:])
     flush()
-    return blocks
+    there = {marks: size for (inside, marks), size in running.items() if inside}
+    if not there or () in there:
+        there = Counter()
+        for (_, marks), size in running.items():
+            there[marks] += size
+    return blocks, _misleading(there, headed) if any(there) else frozenset()
 
 
 def best_container(blocks: list[tuple[str, int, _Element]]) -> tuple[_Element | None, float]:
@@ -173,7 +244,7 @@ def best_container(blocks: list[tuple[str, int, _Element]]) -> tuple[_Element |
 
 def main_text(page: str | None, path: str | None) -> str:
     """Text of the elements at ``path``, or of the page's own best container if it has none there."""
-    blocks = page_blocks(page or "")
+    blocks = page_blocks(page or "", path)
     inside: dict[int, bool] = {}
 
     def belongs(element: _Element | None) -> bool:
@@ -229,8 +300,8 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
     """Add the main text of every page: its blocks in order, one a line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments and scripts
-    are left out, character references decoded, white space in a block made one
-    space. A null, empty or text-free page has an empty text; repeated rows are
+    are left out, but not what only looks like one and holds the article; character references are
+    decoded, white space in a block is made one space. A null, empty or text-free page has an empty text; repeated rows are
     kept; a column already called ``text`` is replaced.
     """
 

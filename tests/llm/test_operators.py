@@ -225,6 +225,27 @@ def test_html_text_follows_the_host(spark):
     assert html_text.extract_text(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="content no-sidebar">%s</div>',
+    '<div id="main" class="has-sidebar">%s</div>',
+    '<div class="elementor-widget-container">%s</div>',
+    '<article><div class="elementor-widget-container">%s</div></article>',
+    '<form method="post" id="aspnetForm"><div class="page">%s</div></form>',
+    '<div aria-hidden="false" data-class="menu">%s</div>',
+    '<div title="a class=menu hidden">%s</div>',
+])
+def test_html_text_keeps_articles_in_elements_named_like_something_else(around):
+    # The pages are made up for the test.
+    lines = ["The bridge was closed on Monday.", "It will open again in spring, the town says."]
+    article = "".join(f"<p>{line}</p>" for line in lines)
+    comments = f'<div id="comments"><p>{"I disagree at great length. " * 20}</p></div>'
+    page = f'<body><section>Our paper</section>{around % article}<div class="sidebar">Weather</div>{comments}</body>'
+    best, _ = html_text.best_container(html_text.page_blocks(page))
+    assert html_text.main_text(page, None) == html_text.main_text(page, best.path()) == "\n".join(lines)
+    short = page.replace(article, "<p>Short.</p>")
+    assert html_text.main_text(short, best.path()) == "Short."
+
+
 def test_archive_round_trip(spark):
     tricky = "<p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n</p>" + "é" * 100
     rows = [(1, "http://a.example/\r\nX: y", tricky, None), (2, None, tricky, "n: 2"), (3, "http://b.example", None, None), (4, "u", "short", None), (5, "u", "short", None)]
