@@ -22,7 +22,7 @@ from brook.operators.windows import sessions_ms, sliding_ms
 from brook.plans.activity import _ORDER, _PAID, ACTIVITY_COLUMNS, arrival_order
 from brook.session import new_work_dir, prepare
 from brook.sources.tables import read_table
-from brook.streaming.runner import parquet_stream
+from brook.streaming.runner import parquet_stream, table_stream
 from brook.streaming.tables import CLOCK_SCHEMA, BatchTables, Before, Save, advance_clock
 
 LATE_SCHEMA = (
@@ -32,10 +32,10 @@ LATE_SCHEMA = (
 
 
 def _log_stream(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
-    schema = read_table(prepare(spark), data_dir, "activity_logs").schema
+    prepare(spark)
     if source:
-        return parquet_stream(spark, source, schema)
-    return parquet_stream(spark, data_dir, schema, glob="activity_logs.parquet")
+        return parquet_stream(spark, source, read_table(spark, data_dir, "activity_logs").schema)
+    return table_stream(spark, data_dir, "activity_logs")
 
 
 def _missed(end: Column, delay_ms: int) -> Column:

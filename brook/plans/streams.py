@@ -24,15 +24,14 @@ from brook.sinks.upsert import UpsertTable
 from brook.sources.records import POSITION, decode_records
 from brook.sources.tables import read_table
 from brook.streaming.processors import ExpiringCounter, LatestValueEnricher, RunningSum
-from brook.streaming.runner import parquet_stream, run_available_now
+from brook.streaming.runner import parquet_stream, run_available_now, table_stream
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, source: str | None) -> DataFrame:
     prepare(spark)
-    schema = read_table(spark, data_dir, name).schema
     if source:
-        return parquet_stream(spark, source, schema)
-    return parquet_stream(spark, data_dir, schema, glob=f"{name}.parquet")
+        return parquet_stream(spark, source, read_table(spark, data_dir, name).schema)
+    return table_stream(spark, data_dir, name)
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:

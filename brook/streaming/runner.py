@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from brook.session import prepare
+from brook.sources.tables import read_table, table_path
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
@@ -30,8 +31,13 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType, glob: s
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream table ``name`` (``<data_dir>/<name>.parquet``) as it grows."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
+    """Stream table ``name`` (``<data_dir>/<name>.parquet``, a file or a folder of part files) as it grows."""
+    prepare(spark)
+    schema = read_table(spark, data_dir, name).schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path).isDirectory():
+        return parquet_stream(spark, table_path(data_dir, name), schema)
+    # Spark streams folders only, so a single file is picked out of its folder by name.
     return parquet_stream(spark, data_dir, schema, glob=f"{name}.parquet")
 
 

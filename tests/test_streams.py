@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brook.plans import activity as ac
+from brook.plans import live_activity
 from brook.plans import message_log as ml
 from brook.plans import orders as od
 from brook.plans import streams as st
@@ -54,6 +55,16 @@ def test_hourly_counts_stream_resumes(spark, sf001):
     assert_same(out, ac.HOURLY_ACTIVITY_COUNTS_SQL, sf001)
 
 
+def test_tables_of_several_part_files_are_streamed_whole(spark, sf001):
+    folder = new_work_dir(spark, "tables")
+    for table in ("activity_logs", "order_events"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    assert_same(st.stream_hourly_activity_counts(spark, folder), ac.HOURLY_ACTIVITY_COUNTS_SQL, sf001)
+    assert_same(st.keyed_upsert_sink(spark, folder), od.KEYED_UPSERT_SINK_SQL, sf001)
+    parts, whole = (sorted(live_activity.stream_user_sessions(spark, d).collect()) for d in (folder, sf001))
+    assert parts == whole and parts
+
+
 DISTINCT_SQL = ac.ACTIVITY_DISTINCT_COUNTS_SQL
 
 
