@@ -27,14 +27,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the lowest id of every group of near-duplicates.
 
-    Repeated rows of it count as one. Documents without an id all stay, as nothing
-    can name them.
+    Documents are told apart by id and text, so different texts may share an id or
+    have none. Repeated rows count as one; one without an id stays only if its whole
+    group has none.
     """
     jobs.ready(spark)
-    groups = simhash.near_duplicates(docs, shingle_words=3, most=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    digest = F.coalesce(F.sha2("text", 256), F.lit(""))
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest.alias("digest")))
+    groups = simhash.near_duplicates(keyed, doc_id="_key", shingle_words=3, most=2)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

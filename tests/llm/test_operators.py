@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from brook.llm import (
     bloom_lm, bpe, components, html_text, line_quality, merkle, metric_search, mixing, simhash, token_blocks, warc,
 )
@@ -246,6 +247,17 @@ def test_html_text_keeps_articles_in_elements_named_like_something_else(around):
     assert html_text.main_text(short, best.path()) == "Short."
 
 
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    # The texts are made up for the test.
+    bridge, harbour, mill = ("the old bridge over the river was closed on monday for repairs",
+                             "ships wait outside the harbour until the storm has moved on", "a miller grinds corn")
+    rows = [(1, bridge), (1, harbour), (1, harbour), (2, bridge), (None, mill), (None, mill), (None, harbour), (None, "quite another")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, bridge), (1, harbour), (None, mill), (None, "quite another")], key=str)
+
+
 def test_archive_round_trip(spark):
     tricky = "<p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n</p>" + "é" * 100
     rows = [(1, "http://a.example/\r\nX: y", tricky, None), (2, None, tricky, "n: 2"), (3, "http://b.example", None, None), (4, "u", "short", None), (5, "u", "short", None)]
