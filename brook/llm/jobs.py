@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.llm import bloom_lm, bpe, html_text, line_quality, metric_search, mixing, simhash, token_blocks
+from brook.llm import blob_ledger, bloom_lm, bpe, html_text, line_quality, metric_search, mixing, simhash, token_blocks
 from brook.session import new_work_dir, prepare
 
 
@@ -118,3 +118,20 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document: (doc_id, fingerprint, component_id)."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, most=2)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, scanned through a ledger of their distinct texts.
+
+    Returns (doc_id, n_assign, n_access, n_hex, base_sha256, spans). Spans are written
+    ``kind:start:end`` and joined by commas; the digest covers those of the counted kinds.
+    """
+    ledger = blob_ledger.BlobLedger(spark, new_work_dir(ready(spark), "secret-ledger"))
+    found = ledger.scan(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    counted = ("assign", "access", "hex")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["kind"].isin(*counted))
+    return found.select(
+        "doc_id", *[F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in counted],
+        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"),
+    )
