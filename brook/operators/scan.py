@@ -26,6 +26,7 @@ summary and the final join read that table, so they agree on partitions.
 from __future__ import annotations
 
 import heapq
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +65,7 @@ class Agg:
             raise ValueError(f"{self.kind} needs a column")
 
 
-def _sort_exprs(keys: list[str], order: list[Column | str]) -> list[Column]:
+def sort_exprs(keys: list[str], order: list[Column | str]) -> list[Column]:
     exprs = [F.col(k).asc_nulls_first() for k in keys]
     for o in order:
         exprs.append(F.col(o).asc_nulls_first() if isinstance(o, str) else o)
@@ -346,8 +347,19 @@ def _carry_pass(keys, aggs, out_schema):
     return carries
 
 
-def _auto_partitions(df: DataFrame) -> int:
-    """Partitions for a scan: the size of the tables read over the advisory
+def partitions_for(size: int, target: int) -> int:
+    """How many partitions to cut ``size`` bytes into, for a target size of each.
+
+    The shuffle's blocks and the carries between partitions grow with this number, so
+    beyond 1024 it doubles only where the input is four times as large: about 40,000
+    partitions for 100 TB at 64 MB.
+    """
+    count = -(-size // target)
+    return count if count <= 1024 else math.isqrt(1024 * count)
+
+
+def scan_partitions(df: DataFrame) -> int:
+    """Partitions for a scan: by the size of the tables read and the advisory
     partition size, and at least the default parallelism. Where a size is not
     known, the session's shuffle partitions."""
     spark = df.sparkSession
@@ -358,7 +370,7 @@ def _auto_partitions(df: DataFrame) -> int:
         return usual
     setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     target = int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)) or (64 << 20)
-    return max(min(usual, spark.sparkContext.defaultParallelism), -(-size // target))
+    return max(min(usual, spark.sparkContext.defaultParallelism), partitions_for(size, target))
 
 
 def running(
@@ -374,9 +386,9 @@ def running(
     must be interchangeable (identical), since their relative order is open.
     """
     spark = df.sparkSession
-    n = partitions or _auto_partitions(df)
+    n = partitions or scan_partitions(df)
     schema = df.schema
-    sort = _sort_exprs(keys, order)
+    sort = sort_exprs(keys, order)
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
 
     state_fields = _state_fields(aggs, schema)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from brook.functions.text import cents, normalize_label
 from brook.functions.time import floor_to, ms_to_ts, ts_to_ms
 from brook.operators import layout
+from brook.operators.fold import Fold, fold
 from brook.operators.joins import latest_per_key
 from brook.operators.lateness import mark_late
 from brook.operators.scan import Agg, running
@@ -131,6 +132,32 @@ def running_max_by_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _running_max_by(spark, data_dir, ties_to_latest=True)
 
 
+def smoothing(weight: float) -> Fold:
+    """Exponential smoothing of amounts, a new one counting ``weight``.
+
+    Beside the value, the state holds what makes it mergeable: the stretch's first amount,
+    and how much of a value before the stretch is left at its end.
+    """
+    stays = 1 - weight
+    return Fold(
+        "smoothed double, first double, rest double", ("amount",),
+        start=lambda amount: (amount, amount, stays),
+        step=lambda state, amount: (stays * state[0] + weight * amount, state[1], stays * state[2]),
+        merge=lambda before, state: (state[0] + state[2] * (before[0] - state[1]), before[1], before[2] * state[2]),
+    )
+
+
+def province_smoothed_payments(spark: SparkSession, data_dir: str, how: Fold = smoothing(0.1)) -> DataFrame:
+    """After each payment, the smoothed size of its province's payments so far.
+
+    ``how`` is the function that folds them: any fold over the activity log's columns
+    with a state column ``smoothed``. Payments of no finite amount are left out.
+    """
+    finite = F.abs("amount") < F.lit(float("inf"))
+    rows = _paid(spark, data_dir).where(finite).select(*ACTIVITY_COLUMNS)
+    return fold(rows, ["province"], arrival_order(), how).select("province", "arrival_ts", "amount", "smoothed")
+
+
 def hourly_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type and UTC hour of event time: events, distinct users and paid cents."""
     rows = activity(spark, data_dir).withColumn("hour_start", ms_to_ts(floor_to("event_ms", HOUR_MS)))
@@ -292,6 +319,10 @@ SELECT province, first_value(city) OVER (PARTITION BY province {_ORDER} ROWS UNB
   max(amount) OVER (PARTITION BY province {_ORDER} ROWS UNBOUNDED PRECEDING) AS amount_max
 FROM p"""
 
+PROVINCE_SMOOTHED_PAYMENTS_SQL = _PAID + f"""
+, l AS (SELECT *, list(amount) OVER (PARTITION BY province {_ORDER} ROWS UNBOUNDED PRECEDING) AS amounts FROM p WHERE isfinite(amount))
+SELECT province, arrival_ts, amount, list_reduce(amounts, lambda v, a: 0.9 * v + 0.1 * a) AS smoothed FROM l"""
+
 
 def _max_by_sql(tie_op: str) -> str:
     return _PAID + f"""

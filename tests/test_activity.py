@@ -14,6 +14,7 @@ CASES = [
     (ac.running_max, ac.RUNNING_MAX_SQL),
     (ac.running_max_by_earliest, ac.RUNNING_MAX_BY_EARLIEST_SQL),
     (ac.running_max_by_latest, ac.RUNNING_MAX_BY_LATEST_SQL),
+    (ac.province_smoothed_payments, ac.PROVINCE_SMOOTHED_PAYMENTS_SQL),
     (ac.hourly_activity_counts, ac.HOURLY_ACTIVITY_COUNTS_SQL),
     (ac.activity_late_rows, ac.ACTIVITY_LATE_ROWS_SQL),
     (ac.processing_tumbling_window, ac.PROCESSING_TUMBLING_WINDOW_SQL),
