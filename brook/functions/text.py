@@ -84,5 +84,8 @@ def parse_int(c: Column | str, bits: int = 32) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """Money to integer cents: value * 100 rounded half up."""
-    return F.round(_col(c) * 100).cast("bigint")
+    """Money to integer cents: value * 100 rounded half up.
+
+    Null where that is no 64-bit integer: for infinite and very large amounts and NaN.
+    """
+    return F.round(_col(c) * 100).try_cast("bigint")

@@ -291,10 +291,14 @@ def id_info_db_lookup(spark: SparkSession, data_dir: str, profiles: DataFrame |
 # space are the only compatibility characters, so a translation covers it.
 _FULLWIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
 _ASCII = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
-ETYPE_SQL = (
-    f"lower(regexp_replace(translate(event_type, '{_FULLWIDTH.replace(chr(39), chr(39) * 2)}', "
-    f"'{_ASCII.replace(chr(39), chr(39) * 2)}'), '^\\s+|\\s+$', '', 'g'))"
-)
+
+
+def label_sql(column: str) -> str:
+    quoted = [text.replace("'", "''") for text in (_FULLWIDTH, _ASCII)]
+    return f"lower(regexp_replace(translate({column}, '{quoted[0]}', '{quoted[1]}'), '^\\s+|\\s+$', '', 'g'))"
+
+
+ETYPE_SQL = label_sql("event_type")
 # Identical rows are interchangeable, but every window must break their tie
 # the same way, hence one row id fixed up front.
 _A = f"WITH a AS (SELECT *, {ETYPE_SQL} AS etype, row_number() OVER () AS rid FROM activity_logs) "

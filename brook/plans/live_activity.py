@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from brook.functions.text import cents, normalize_label
 from brook.functions.time import floor_to
-from brook.operators.scan import Agg, running
+from brook.operators.fold import Fold, fold
 from brook.operators.windows import sessions_ms, sliding_ms
 from brook.plans.activity import _ORDER, _PAID, ACTIVITY_COLUMNS, arrival_order
 from brook.session import new_work_dir, prepare
-from brook.sources.tables import read_table
-from brook.streaming.runner import parquet_stream, table_stream
+from brook.streaming.runner import source_stream
 from brook.streaming.tables import CLOCK_SCHEMA, BatchTables, Before, Save, advance_clock
 
 LATE_SCHEMA = (
@@ -31,13 +30,6 @@ LATE_SCHEMA = (
 )
 
 
-def _log_stream(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
-    prepare(spark)
-    if source:
-        return parquet_stream(spark, source, read_table(spark, data_dir, "activity_logs").schema)
-    return table_stream(spark, data_dir, "activity_logs")
-
-
 def _missed(end: Column, delay_ms: int) -> Column:
     """Whether a window with this end had closed before the row arrived."""
     return F.coalesce(end <= F.col("before_ms") - delay_ms, F.lit(False))
@@ -70,7 +62,7 @@ def stream_trending_activities(
         "clock": CLOCK_SCHEMA, "late": LATE_SCHEMA,
         "windows": "window_start_ms bigint, activity_id string, events bigint, closed boolean",
         "busiest": "window_start_ms bigint, rank int, activity_id string, events bigint",
-    })
+    }, state=("clock", "windows"))
 
     def step(batch: DataFrame, before: Before, save: Save) -> None:
         rows, clock_ms = advance_clock(batch, before, save)
@@ -84,7 +76,7 @@ def stream_trending_activities(
         windows = save("windows", counts.withColumn("closed", _closed(F.col("window_start_ms") + size_ms, clock_ms, delay_ms)))
         save("busiest", _busiest(windows.where("closed"), most))
 
-    tables.run(_log_stream(spark, data_dir, source), step)
+    tables.run(source_stream(spark, data_dir, "activity_logs", source), step)
     done = tables.every("busiest")
     return done.unionByName(_busiest(tables.latest("windows").where("not closed"), most)) if end else done
 
@@ -102,7 +94,7 @@ def stream_user_sessions(
     schema = "uid string, session_start_ms bigint, session_end_ms bigint, events bigint"
     tables = BatchTables(spark, work or new_work_dir(prepare(spark), "user-sessions"), {
         "clock": CLOCK_SCHEMA, "late": LATE_SCHEMA, "sessions": f"{schema}, closed boolean",
-    })
+    }, state=("clock",))
 
     def step(batch: DataFrame, before: Before, save: Save) -> None:
         rows, clock_ms = advance_clock(batch, before, save)
@@ -120,11 +112,22 @@ def stream_user_sessions(
             "uid", "session_start_ms", "session_end_ms", "events",
             _closed(F.col("session_end_ms") + gap_ms, clock_ms, delay_ms).alias("closed")))
 
-    tables.run(_log_stream(spark, data_dir, source), step)
+    tables.run(source_stream(spark, data_dir, "activity_logs", source), step)
     done = tables.every("sessions").where("closed")
     return (done.unionByName(tables.latest("sessions").where("not closed")) if end else done).drop("closed")
 
 
+def _largest(most: int) -> Fold:
+    """The ``most`` largest payments so far, equal ones in their order, and the number of all."""
+    keep = lambda payments: sorted(payments, key=lambda payment: -payment["cents"])[:most]
+    return Fold(
+        "number bigint, best array<struct<cents: bigint, city: string>>", ("cents", "city"),
+        start=lambda cents, city: (1, [{"cents": cents, "city": city}]),
+        step=lambda state, cents, city: (state[0] + 1, keep([*state[1], {"cents": cents, "city": city}])),
+        merge=lambda before, state: (before[0] + state[0], keep([*before[1], *state[1]])),
+    )
+
+
 def stream_province_top_payments(
     spark: SparkSession, data_dir: str, source: str | None = None, work: str | None = None, most: int = 3,
 ) -> DataFrame:
@@ -134,35 +137,27 @@ def stream_province_top_payments(
     earlier comes first. A province's leaders and number of payments are all that is
     kept between micro-batches. Payments without a province or a finite amount are left out.
     """
+    leaders = "array<struct<cents: bigint, city: string>>"
     tables = BatchTables(spark, work or new_work_dir(prepare(spark), "top-payments"), {
-        "payments": "province string, number bigint, best array<string>",
-        "leaders": "province string, held bigint, leaders array<string>",
-    })
-    # A payment as text that sorts by amount, then the earlier first: 19 digits, 18 digits, and "=city" if it has one.
-    zero, last = 1 << 62, 10**18 - 1
+        "payments": f"province string, number bigint, best {leaders}", "leaders": f"province string, best {leaders}",
+    }, state=("leaders",))
 
     def step(batch: DataFrame, before: Before, save: Save) -> None:
         finite = F.col("province").isNotNull() & (F.abs("amount") < F.lit(float("inf")))
-        paid = batch.where(finite).where(normalize_label("event_type") == "pay")
-        counted = running(paid, ["province"], arrival_order(), [Agg("count", None, "number")])
-        counted = counted.join(before("leaders"), "province", "left").withColumn(
-            "number", F.col("number") + F.coalesce("held", F.lit(0)))
-        payment = F.concat(
-            F.lpad((cents("amount") + zero).cast("string"), 19, "0"), F.lpad((last - F.col("number")).cast("string"), 18, "0"),
-            F.coalesce(F.concat(F.lit("="), "city"), F.lit("")))
-        ranked = running(counted.select("province", "number", "leaders", payment.alias("payment")), ["province"], ["number"],
-                         [Agg("top", "payment", "best", n=most)])
-        every = F.concat("best", F.coalesce("leaders", F.array().cast("array<string>")))
-        done = save("payments", ranked.select(
-            "province", "number", F.slice(F.sort_array(every, asc=False), 1, most).alias("best")))
-        leaders = before("leaders").unionByName(done.select("province", F.col("number").alias("held"), F.col("best").alias("leaders")))
-        save("leaders", leaders.groupBy("province").agg(F.max("held").alias("held"), F.max_by("leaders", "held").alias("leaders")))
-
-    tables.run(_log_stream(spark, data_dir, source), step)
-    return tables.every("payments").select(
-        "province", F.transform("best", lambda p: p.substr(1, 19).cast("bigint") - zero).alias("top_cents"),
-        F.transform("best", lambda p: F.when(F.length(p) > 37, p.substr(F.lit(39), F.length(p)))).alias("top_cities"),
-    )
+        paid = batch.where(finite).where(normalize_label("event_type") == "pay").select(*ACTIVITY_COLUMNS)
+        # Larger amounts than 64 bits of cents can hold count as the largest that they can.
+        exact = F.coalesce(cents("amount"), F.when(F.col("amount") > 0, (1 << 63) - 1).otherwise(-(1 << 63)))
+        ranked = fold(paid.withColumn("cents", exact), ["province"], arrival_order(), _largest(most))
+        # The leaders so far came first, so they stand before equal amounts of this batch.
+        both = F.transform(F.concat(F.coalesce("held", F.array()), "best"), lambda p, i: F.struct(p["cents"].alias("cents"), -i, p["city"].alias("city")))
+        best = F.transform(F.slice(F.sort_array(both, asc=False), 1, most), lambda p: F.struct(p["cents"], p["city"]))
+        held = before("leaders").withColumnRenamed("best", "held")
+        done = save("payments", ranked.join(held, "province", "left").select("province", "number", best.alias("best")))
+        fresh = done.groupBy("province").agg(F.max_by("best", "number").alias("best"))
+        save("leaders", before("leaders").join(fresh, "province", "left_anti").unionByName(fresh))
+
+    tables.run(source_stream(spark, data_dir, "activity_logs", source), step)
+    return tables.every("payments").select("province", F.col("best.cents").alias("top_cents"), F.col("best.city").alias("top_cities"))
 
 
 # Reference SQL (DuckDB dialect), used by the tests to check the jobs above.

@@ -24,14 +24,7 @@ from brook.sinks.upsert import UpsertTable
 from brook.sources.records import POSITION, decode_records
 from brook.sources.tables import read_table
 from brook.streaming.processors import ExpiringCounter, LatestValueEnricher, RunningSum
-from brook.streaming.runner import parquet_stream, run_available_now, table_stream
-
-
-def _stream(spark: SparkSession, data_dir: str, name: str, source: str | None) -> DataFrame:
-    prepare(spark)
-    if source:
-        return parquet_stream(spark, source, read_table(spark, data_dir, name).schema)
-    return table_stream(spark, data_dir, name)
+from brook.streaming.runner import parquet_stream, run_available_now, source_stream
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -49,7 +42,7 @@ def stream_hourly_activity_counts(spark: SparkSession, data_dir: str, source: st
     they are upserted into the output table.
     """
     work = _work(spark, work, "stream-hourly-activity")
-    rows = _stream(spark, data_dir, "activity_logs", source).select(
+    rows = source_stream(spark, data_dir, "activity_logs", source).select(
         normalize_label("event_type").alias("event_type"),
         ms_to_ts(floor_to("event_ms", 3_600_000)).alias("hour_start"),
         "uid",
@@ -83,7 +76,7 @@ def stream_activity_distinct_counts(spark: SparkSession, data_dir: str, source:
     aggregation, and changed groups are upserted after each micro-batch.
     """
     work = _work(spark, work, "stream-activity-distinct")
-    rows = _stream(spark, data_dir, "activity_logs", source).where(F.col("activity_id").isNotNull()).select(
+    rows = source_stream(spark, data_dir, "activity_logs", source).where(F.col("activity_id").isNotNull()).select(
         "activity_id", normalize_label("event_type").alias("event_type"), "uid"
     ).where(F.col("event_type").isNotNull())
     first_rows = rows.where(F.col("uid").isNotNull()).dropDuplicates(["activity_id", "event_type", "uid"])
@@ -99,7 +92,7 @@ def stream_activity_distinct_counts(spark: SparkSession, data_dir: str, source:
 
 
 def _timed_word_stream(spark: SparkSession, data_dir: str, source: str | None) -> DataFrame:
-    lines = _stream(spark, data_dir, "feed_lines", source).where(F.col("feed") == "timed_words")
+    lines = source_stream(spark, data_dir, "feed_lines", source).where(F.col("feed") == "timed_words")
     classified = classify_delimited(lines.select("line_no", "arrival_ts", "line"), "line", TIMED_WORD_FIELDS)
     return classified.where(F.col("_ok")).select("line_no", "arrival_ts", "event_ms", "word", "n")
 
@@ -153,7 +146,7 @@ def topic_word_count_upsert(spark: SparkSession, data_dir: str, source: str | No
     from brook.sources.records import tokens
 
     work = _work(spark, work, "stream-topic-count")
-    records = _stream(spark, data_dir, "word_records", source).where(F.col("topic") == topic)
+    records = source_stream(spark, data_dir, "word_records", source).where(F.col("topic") == topic)
     unique = records.dropDuplicates(POSITION)
     values = decode_records(unique).where(F.col("value").isNotNull())
     counts = tokens(values, ",").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -207,7 +200,7 @@ def stream_order_detail_left_join(spark: SparkSession, data_dir: str, orders_sou
     sides = {"order_lines": lines_source, "order_events": orders_source}
     schemas = {}
     for name, source in sides.items():
-        rows = _stream(spark, data_dir, name, source).where(ms_to_ts("event_ms").isNotNull())
+        rows = source_stream(spark, data_dir, name, source).where(ms_to_ts("event_ms").isNotNull())
         schemas[name] = rows.schema
         _divide_late(rows, f"{work}/{name}", size_ms)
     if end:
@@ -242,10 +235,10 @@ def stream_order_detail_interval_join(spark: SparkSession, data_dir: str, orders
     under 1 s after, both streamed; watermarks (``delay`` of disorder) bound
     how long each side's rows wait in join state."""
     work = _work(spark, work, "stream-interval-join")
-    o = _stream(spark, data_dir, "order_events", orders_source).select(
+    o = source_stream(spark, data_dir, "order_events", orders_source).select(
         F.col("order_id").alias("o_id"), "status", ms_to_ts("event_ms").alias("o_ts"),
         F.col("event_ms").alias("order_ms")).withWatermark("o_ts", delay)
-    d = _stream(spark, data_dir, "order_lines", lines_source).select(
+    d = source_stream(spark, data_dir, "order_lines", lines_source).select(
         "order_id", "category_id", "price", "quantity", ms_to_ts("event_ms").alias("d_ts"),
         F.col("event_ms").alias("detail_ms")).withWatermark("d_ts", delay)
     cond = (
@@ -272,12 +265,12 @@ def stream_category_enrich(spark: SparkSession, data_dir: str, lines_source: str
     branches are one query with one checkpoint.
     """
     work = _work(spark, work, "stream-category-enrich")
-    source = _stream(spark, data_dir, "order_lines", lines_source)
+    source = source_stream(spark, data_dir, "order_lines", lines_source)
     lines = source.where(F.col("category_id").isNotNull()).select(
         "order_id", "category_id", "arrival_ts",
         ts_to_ms("arrival_ts").alias("t_ms"), F.lit(1).alias("side"),
         F.lit(None).cast("string").alias("tie"), F.lit(None).cast("string").alias("val"))
-    updates = _stream(spark, data_dir, "category_updates", updates_source).select(
+    updates = source_stream(spark, data_dir, "category_updates", updates_source).select(
         F.lit(None).cast("string").alias("order_id"), "category_id",
         F.lit(None).cast("timestamp").alias("arrival_ts"),
         F.col("update_ms").alias("t_ms"), F.lit(0).alias("side"),
@@ -494,7 +487,7 @@ def keyed_upsert_sink(spark: SparkSession, data_dir: str, source: str | None = N
     so replays, restarts and late files leave the same content.
     """
     work = _work(spark, work, "stream-status-store")
-    rows = _stream(spark, data_dir, "order_events", source).where(F.col("status").isNotNull())
+    rows = source_stream(spark, data_dir, "order_events", source).where(F.col("status").isNotNull())
     table = UpsertTable(f"{work}/store", "order_id", "status")
     order = [F.col("arrival_ts"), F.col("event_ms"), F.col("status")]
     run_available_now(rows.writeStream.foreachBatch(table.foreach_batch(order)), f"{work}/checkpoint")

@@ -41,6 +41,13 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return parquet_stream(spark, data_dir, schema, glob=f"{name}.parquet")
 
 
+def source_stream(spark: SparkSession, data_dir: str, name: str, source: str | None = None) -> DataFrame:
+    """Stream table ``name``, or the files of folder ``source``, which have its columns."""
+    if source:
+        return parquet_stream(spark, source, read_table(spark, data_dir, name).schema)
+    return table_stream(spark, data_dir, name)
+
+
 def run_available_now(writer: DataStreamWriter, checkpoint: str, timeout_s: int | None = None) -> StreamingQuery:
     """Process all available input with the given checkpoint, then stop.
 
