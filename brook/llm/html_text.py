@@ -1,7 +1,8 @@
 """Main text of web pages, found where a host's pages agree it lies.
 
 Pages of one host share a template. Each page's containers are scored by the
-running text directly in them, and the best one's path (tags and classes from the
+running text directly in them. The path of the best one, or of the one around it that
+holds nearly all running text (tags and classes from the
 root, numbers left out) is the page's vote. The path with most votes on a host is
 then where the text of all its pages is taken from.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,7 +23,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|(?P<cut>\Z))"
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -55,33 +57,57 @@ OFTEN_LONG = frozenset(
     "gdpr notice related replies reply respond".split()
 )
 """Those of them whose elements may well hold more text than the article."""
+RUNNING_TEXT, NEARLY_ALL = 25, 0.95
+"""Characters from which a block counts as running text, and the share of it that an article's container has."""
 
 
 class _Element:
     """An open element. ``marks`` has, for every reason to take it or an element around it
-    for something else than the article, the names that give the reason."""
+    for something else than the article, the names that give the reason.
 
-    __slots__ = ("tag", "label", "parent", "hidden", "marks", "where", "inside", "score")
+    It keeps its own label and a checksum of its path, so that deep pages stay small. The
+    nearest block, container and article, which may be the element itself, are at hand.
+    """
+
+    __slots__ = ("tag", "label", "parent", "hidden", "marks", "depth", "sum", "inside", "in_link", "block", "container", "article", "score", "running")
 
     def __init__(self, tag: str, label: str, parent: _Element | None, hidden: bool, marks: tuple[frozenset[str], ...]):
         self.tag, self.label, self.parent, self.hidden, self.marks = tag, label, parent, hidden, marks
-        around = parent.where if parent else ""
-        self.where = around if tag in ("", "html", "body") else f"{around}/{label}"
+        self.depth = parent.depth + 1 if parent else 0
+        self.sum = parent.sum if parent else 0
+        if tag not in ("", "html", "body"):
+            self.sum = zlib.crc32(f"/{label}".encode(), self.sum)
         self.inside = parent is not None and parent.inside
-        self.score = 0.0
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.block = self if parent is None or tag in BLOCKS else parent.block
+        self.container = self if tag in CONTAINERS else parent.container if parent else None
+        self.article = self if tag == "article" else parent.article if parent else None
+        self.score = self.running = 0.0
 
     def path(self) -> str:
         """Labels from the body down; pages may leave out the html and body tags."""
-        return self.where or "/"
+        labels, element = [], self
+        while element.parent is not None:
+            if element.tag not in ("html", "body"):
+                labels.append(element.label)
+            element = element.parent
+        return "/" + "/".join(reversed(labels))
 
-    def within(self, tags: frozenset[str]) -> _Element | None:
-        element: _Element | None = self
-        while element is not None and element.tag not in tags:
+    def root(self) -> _Element:
+        element = self
+        while element.parent is not None:
             element = element.parent
         return element
 
+    def is_at(self, path: str, path_sum: int) -> bool:
+        return self.sum == path_sum and self.path() == path
+
+
+def _path_sum(path: str | None) -> int:
+    return zlib.crc32(path.encode()) if path and path != "/" else 0
+
 
-def _open(tag: str, attributes: str, parent: _Element, ignored: frozenset[str], path: str | None) -> _Element:
+def _open(tag: str, attributes: str, parent: _Element, ignored: frozenset[str], path: str | None, path_sum: int) -> _Element:
     label, hidden = tag, tag in NOT_TEXT or parent.hidden
     reasons: dict[str, set[str]] = {"form": {"<form>"}} if tag == "form" else {}
     if attributes and tag in BLOCKS | {"span", "a"}:
@@ -103,7 +129,7 @@ def _open(tag: str, attributes: str, parent: _Element, ignored: frozenset[str],
                     reasons.setdefault(word, set()).add(kind + re.sub(r"\d+", "#", name))
     own = tuple(frozenset(names) for names in reasons.values() if ignored.isdisjoint(names))
     element = _Element(tag, label, parent, hidden, parent.marks + own)
-    if path and not element.inside and element.path() == path:
+    if path and not element.inside and element.is_at(path, path_sum):
         element.inside = True
         # The path itself has tags and classes, so only ids and roles can still tell such elements apart.
         element.marks = tuple(mark for mark in element.marks if any(name[0] in "#@" for name in mark))
@@ -145,10 +171,22 @@ def page_blocks(page: str, path: str | None = None) -> list[tuple[str, int, _Ele
     return _blocks(page, path, misleading)[0] if misleading else blocks
 
 
+def _tokens(page: str) -> Iterator[re.Match[str]]:
+    """The page's tags, comments and raw elements. What looks like a tag but never ends is text."""
+    at, unended = 0, 0
+    while (token := _TOKEN.search(page, at)) and unended < 16:
+        if token["cut"] is None:
+            at = token.end()
+            yield token
+        else:  # the search went to the end of the page
+            at, unended = token.start() + 1, unended + 1
+
+
 def _blocks(page: str, path: str | None, ignored: frozenset[str]) -> tuple[list[tuple[str, int, _Element]], frozenset[str]]:
     blocks: list[tuple[str, int, _Element]] = []
-    root = _Element("", "", None, False, ())
-    stack = [root]
+    root, path_sum = _Element("", "", None, False, ()), _path_sum(path)
+    root.inside = path == "/"
+    stack, open_tags = [root], Counter[str]()
     parts: list[str] = []
     linked = 0
     running: Counter[tuple[bool, tuple[frozenset[str], ...]]] = Counter()
@@ -159,21 +197,21 @@ def _blocks(page: str, path: str | None, ignored: frozenset[str]) -> tuple[list[
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                inner = stack[-1]
-                blocks.append((text, min(linked, len(text)), inner.within(BLOCKS | {""}) or root))
+                blocks.append((text, min(linked, len(text)), stack[-1].block))
             parts.clear()
         linked = 0
 
     def close(depth: int) -> None:
         if any(element.tag in BLOCKS for element in stack[depth:]):
             flush()
+        open_tags.subtract(element.tag for element in stack[depth:])
         del stack[depth:]
 
     at = 0
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         if token.start() > at and not stack[-1].hidden:
             piece = page[at:token.start()]
-            in_link = stack[-1].within(frozenset("a")) is not None
+            in_link = stack[-1].in_link
             if not in_link and (size := len(piece.strip())):
                 running[stack[-1].inside, stack[-1].marks] += size
             if not stack[-1].marks:
@@ -186,6 +224,8 @@ def _blocks(page: str, path: str | None, ignored: frozenset[str]) -> tuple[list[
             continue
         tag = tag.lower()
         if token["end"]:
+            if not open_tags[tag]:
+                continue
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
                     close(depth)
@@ -206,7 +246,8 @@ def _blocks(page: str, path: str | None, ignored: frozenset[str]) -> tuple[list[
                     break
             flush()
         if tag not in VOID:
-            stack.append(_open(tag, token["attributes"], stack[-1], ignored, path))
+            stack.append(_open(tag, token["attributes"], stack[-1], ignored, path, path_sum))
+            open_tags[tag] += 1
             if tag == "h1":
                 headed.update(*stack[-1].marks)
     if at < len(page) and not stack[-1].hidden:
@@ -223,43 +264,52 @@ def _blocks(page: str, path: str | None, ignored: frozenset[str]) -> tuple[list[
 
 
 def best_container(blocks: list[tuple[str, int, _Element]]) -> tuple[_Element | None, float]:
-    """The container with most running text directly in it, and that score.
+    """The container that holds the article, and its score.
 
-    A block counts in full for the container around it and by half for the next
-    one out; text in links does not count. Within an article element, the article wins.
+    A block counts in full for the container around it and by half for the next one out;
+    text in links does not count. From the container with most such text the way goes up
+    to the first one that holds nearly all of the page's running text, as an article may
+    lie in several. Within an article element, the article wins.
     """
-    best, most = None, -1.0
+    best, most, total = None, -1.0, 0
+    containers: dict[int, _Element] = {}
     for text, linked, element in blocks:
-        container, share = element.within(CONTAINERS), 1.0
+        container, share = element.container, 1.0
+        running = len(text) if len(text) >= RUNNING_TEXT and 2 * linked < len(text) else 0
+        total += running
+        if container is not None:
+            container.running += running
         while container is not None and share > 0.4:
             container.score += share * (len(text) - linked)
             if container.score > most:
                 best, most = container, container.score
-            container = container.parent.within(CONTAINERS) if container.parent else None
+            container = container.parent.container if container.parent else None
             share /= 2
+        container = element.container
+        while container is not None and id(container) not in containers:
+            containers[id(container)] = container
+            container = container.parent.container if container.parent else None
     if best is None:
         return None, 0.0
-    return best.within(frozenset(["article"])) or best, most
+    if best.article:
+        return best.article, most
+    for container in sorted(containers.values(), key=lambda container: -container.depth):
+        if container.parent and container.parent.container:
+            container.parent.container.running += container.running
+    while best.running < NEARLY_ALL * total and best.parent and best.parent.container:
+        best = best.parent.container
+    # Without a common container, the page as a whole has the article.
+    return (best if best.running >= NEARLY_ALL * total else blocks[0][2].root()), most
 
 
 def main_text(page: str | None, path: str | None) -> str:
     """Text of the elements at ``path``, or of the page's own best container if it has none there."""
     blocks = page_blocks(page or "", path)
-    inside: dict[int, bool] = {}
-
-    def belongs(element: _Element | None) -> bool:
-        if element is None:
-            return False
-        known = inside.get(id(element))
-        if known is None:
-            known = inside[id(element)] = element.path() == path or belongs(element.parent)
-        return known
-
-    chosen = [text for text, _, element in blocks if belongs(element)] if path else []
+    chosen = [text for text, _, element in blocks if element.inside] if path else []
     if not chosen:
         best, _ = best_container(blocks)
-        path, inside = best.path() if best else None, {}
-        chosen = [text for text, _, element in blocks if best is None or belongs(element)]
+        path = best.path() if best else "/"
+        chosen = [text for text, _, element in page_blocks(page or "", path) if element.inside]
     return "\n".join(chosen)
 
 

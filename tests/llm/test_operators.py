@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -330,3 +331,28 @@ def test_filter_keeps_counts_to_a_factor_of_two():
     assert (levels >= 1 + np.floor(np.log2(counts))).all()
     assert (levels == 1 + np.floor(np.log2(counts))).mean() > 0.95
     assert (bloom_lm.read_levels(block, hashes + np.uint64(1 << 63)) == 0).mean() > 0.95
+
+
+@pytest.mark.parametrize("page,kept", [
+    ('<div class="lead"><p>%s</p></div><div class="rest"><p>%s</p></div>', 2),
+    ('<div class="c"><div class="one"><p>%s</p></div><div class="two"><p>%s</p><p>%s</p></div></div><div class="menu">A menu that is left out.</div>', 3),
+    ('<div class="c"><p>%s</p><blockquote><p>%s</p><p>%s</p><p>%s</p></blockquote><p>%s</p></div>', 5),
+    ('<p>%s</p><p>%s</p>', 2),
+    ('<table><tr><td class="a w-1/2">%s</td><td class="b w-1/2">%s</td></tr></table>', 2),
+])
+def test_html_text_keeps_articles_in_several_containers(page, kept):
+    lines = [f"Sentence number {i} of an article that goes on for a while." for i in range(kept)]
+    page = f"<html><body>{page}<div class='x'>Imprint</div></body></html>" % tuple(lines)
+    best, _ = html_text.best_container(html_text.page_blocks(page))
+    for found in (html_text.main_text(page, None), html_text.main_text(page, best.path())):
+        assert found.removesuffix("\nImprint") == "\n".join(lines)
+
+
+@pytest.mark.parametrize("part", ["<div>", "<div class='c'>x", "<a ", "</p>", "<b>x</i>", "<", "<p title='"])
+def test_html_text_takes_long_broken_pages_in_linear_time(part):
+    def seconds(size: int) -> float:
+        start = time.process_time()
+        html_text.main_text("<p>Text.</p>" + part * (size // len(part)), "/div.c")
+        return time.process_time() - start
+
+    assert seconds(80_000) < 0.5 + 8 * seconds(20_000)
