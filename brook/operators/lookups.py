@@ -15,8 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from threading import Thread
+from threading import Semaphore, Thread
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,24 +23,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _ask(client: object, timeout_s: float, key: object) -> str | None:
-    """The body of a 200 answer that comes within the timeout, else null.
+class _Requests:
+    """A task's requests to one client: at most ``most`` are in flight, each given ``timeout_s``.
 
-    The request runs on a thread of its own, which is left behind if the
-    client does not keep to the timeout.
+    A request that its client does not end in time counts as unanswered, but keeps its
+    place until it really ends, so a slow service never gets more than ``most`` at once.
+    Where no place comes free within the timeout, the service has not answered either.
     """
-    answers: list[tuple[int, str]] = []
 
-    def request() -> None:
-        try:
-            answers.append(client.get(key, timeout_s))
-        except Exception:
-            return  # a failed request has no body
+    def __init__(self, client: object, most: int, timeout_s: float):
+        self.client, self.timeout_s, self.places = client, timeout_s, Semaphore(most)
+
+    def body(self, key: object) -> str | None:
+        """The body of a 200 answer that comes within the timeout, else null."""
+        answers: list[tuple[int, str]] = []
+
+        def request() -> None:
+            try:
+                answers.append(self.client.get(key, self.timeout_s))
+            except Exception:
+                return  # a failed request has no body
+            finally:
+                self.places.release()
 
-    thread = Thread(target=request, daemon=True)
-    thread.start()
-    thread.join(timeout_s)
-    return answers[0][1] if answers and answers[0][0] == 200 else None
+        if not self.places.acquire(timeout=self.timeout_s):
+            return None
+        thread = Thread(target=request, daemon=True)
+        thread.start()
+        thread.join(self.timeout_s)
+        return answers[0][1] if answers and answers[0][0] == 200 else None
 
 
 def http_lookup(df: DataFrame, key: str, client_factory: Callable[[], object], out: str = "body",
@@ -59,9 +69,10 @@ def http_lookup(df: DataFrame, key: str, client_factory: Callable[[], object], o
     def call(batches):
         client = client_factory()
         try:
+            requests = _Requests(client, max_in_flight, timeout_s)
             with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
                 for pdf in batches:
-                    bodies = list(pool.map(partial(_ask, client, timeout_s), pdf["_key"]))
+                    bodies = list(pool.map(requests.body, pdf["_key"]))
                     yield pd.DataFrame({"_key": pdf["_key"], "_body": bodies})
         finally:
             close = getattr(client, "close", None)

@@ -10,21 +10,25 @@ the available input and returns the output table as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from brook.functions.text import cents, normalize_label
 from brook.functions.time import floor_to, ms_to_ts, next_boundary, ts_to_ms
+from brook.operators.fold import Fold, fold
+from brook.operators.joins import as_of_join
 from brook.operators.lateness import with_max_before
 from brook.operators.records import classify_delimited
+from brook.operators.scan import Agg, running
 from brook.plans.feeds import TIMED_WORD_FIELDS
 from brook.session import new_work_dir, prepare
 from brook.sinks.upsert import UpsertTable
 from brook.sources.records import POSITION, decode_records
 from brook.sources.tables import read_table
-from brook.streaming.processors import ExpiringCounter, LatestValueEnricher, RunningSum
+from brook.streaming.processors import BoundaryRelease
 from brook.streaming.runner import parquet_stream, run_available_now, source_stream
+from brook.streaming.tables import BatchTables, Before, Save
 
 
 def _work(spark: SparkSession, work: str | None, name: str) -> str:
@@ -101,37 +105,67 @@ def checkpointed_word_sum_stream(spark: SparkSession, data_dir: str, source: str
                                  work: str | None = None) -> DataFrame:
     """Running sum of n per word after every timed-word row, as a stream.
 
-    Per-word sums are value state and the read position is in the
-    checkpoint; the Parquet file sink commits each micro-batch once, so a
-    stopped and restarted run emits every row exactly once.
+    Returns (line_no, word, total). Between micro-batches only the total of each word is
+    kept, so a stopped and restarted run gives every row once, with the same sums.
     """
-    work = _work(spark, work, "stream-word-sum")
-    rows = _timed_word_stream(spark, data_dir, source)
-    schema = "line_no bigint, word string, total bigint"
-    summed = rows.groupBy("word").transformWithStateInPandas(
-        RunningSum("word", "n", ["arrival_ts", "line_no"], ["line_no", "word", "total"]),
-        schema, "append", "None",
+    tables = BatchTables(spark, _work(spark, work, "stream-word-sum"), {
+        "sums": "line_no bigint, word string, total bigint", "totals": "word string, held bigint",
+    }, state=("totals",))
+
+    def step(rows: DataFrame, before: Before, save: Save) -> None:
+        summed = running(rows.select("word", "arrival_ts", "line_no", "n"), ["word"], ["arrival_ts", "line_no"], [Agg("sum", "n", "total")])
+        total = F.col("total") + F.coalesce("held", F.lit(0))
+        save("sums", summed.join(before("totals"), "word", "left").select("line_no", "word", total.alias("total")))
+        added = rows.groupBy("word").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("held"))
+        save("totals", before("totals").unionByName(added).groupBy("word").agg(F.sum("held").alias("held")))
+
+    tables.run(_timed_word_stream(spark, data_dir, source), step)
+    return tables.every("sums")
+
+
+def _count_until_silent(ttl_ms: int) -> Fold:
+    """Count rows, from one again after ``ttl_ms`` of silence. ``whole`` tells whether
+    the count goes back to the stretch's first row, and so may continue an earlier one."""
+
+    def merge(before: tuple, state: tuple) -> tuple:
+        joined = state[3] and state[1] - before[2] < ttl_ms
+        return state[0] + before[0] * joined, before[1], state[2], before[3] and joined
+
+    return Fold(
+        "count bigint, first_ms bigint, last_ms bigint, whole boolean", ("arrival_ms",),
+        start=lambda now: (1, now, now, True),
+        step=lambda state, now: (state[0] + 1, state[1], now, state[3]) if now - state[2] < ttl_ms else (1, state[1], now, False),
+        merge=merge,
     )
-    writer = summed.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-    run_available_now(writer, f"{work}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{work}/out")
 
 
 def stream_ttl_word_count(spark: SparkSession, data_dir: str, source: str | None = None,
                           work: str | None = None, ttl_ms: int = 30_000) -> DataFrame:
-    """Count timed-word rows per word on a live feed; a word's count expires
-    ``ttl_ms`` after its last write (arrival time is the processing clock)
-    and restarts from one."""
-    work = _work(spark, work, "stream-ttl-count")
-    rows = _timed_word_stream(spark, data_dir, source).withColumn("arrival_ms", ts_to_ms("arrival_ts"))
-    schema = "line_no bigint, word string, count bigint"
-    counted = rows.groupBy("word").transformWithStateInPandas(
-        ExpiringCounter(["arrival_ts", "line_no"], "arrival_ms", ttl_ms, ["line_no", "word", "count"]),
-        schema, "append", "None",
-    )
-    writer = counted.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-    run_available_now(writer, f"{work}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{work}/out")
+    """Count timed-word rows per word on a live feed; a word's count expires ``ttl_ms``
+    after its last row, by arrival time, and restarts from one.
+
+    Returns (line_no, word, count). Counts are kept between micro-batches as a table,
+    from which a word goes once the feed's clock has passed its expiry.
+    """
+    tables = BatchTables(spark, _work(spark, work, "stream-ttl-count"), {
+        "counts": "line_no bigint, word string, count bigint, last_ms bigint",
+        "live": "word string, held bigint, held_ms bigint",
+    }, state=("live",))
+
+    def step(rows: DataFrame, before: Before, save: Save) -> None:
+        timed = rows.select("line_no", "word", "arrival_ts", ts_to_ms("arrival_ts").alias("arrival_ms"))
+        counted = fold(timed, ["word"], ["arrival_ts", "line_no"], _count_until_silent(ttl_ms)).join(before("live"), "word", "left")
+        continues = F.col("whole") & (F.col("first_ms") - F.col("held_ms") < ttl_ms)
+        count = F.col("count") + F.when(continues, F.col("held")).otherwise(0)
+        done = save("counts", counted.select("line_no", "word", count.alias("count"), "last_ms"))
+        last = done.groupBy("word").agg(F.max_by(F.struct("count", "last_ms"), F.struct("last_ms", "count")).alias("last"))
+        now = rows.agg(F.max(ts_to_ms("arrival_ts"))).first()[0]
+        live = before("live").join(last, "word", "left_anti").unionByName(
+            last.select("word", F.col("last.count").alias("held"), F.col("last.last_ms").alias("held_ms")))
+        save("live", live if now is None else live.where(F.col("held_ms") > now - ttl_ms))
+
+    tables.run(_timed_word_stream(spark, data_dir, source), step)
+    return tables.every("counts").drop("last_ms")
 
 
 def topic_word_count_upsert(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -183,6 +217,30 @@ def _divide_late(rows: DataFrame, folder: str, size_ms: int) -> None:
     run_available_now(rows.writeStream.foreachBatch(write), f"{folder}/checkpoint")
 
 
+def _on_time(feeds: dict[str, DataFrame], folder: str, size_ms: int, key: str, end: bool) -> list[DataFrame]:
+    """Streams of the feeds' rows that are on time, each with ``closes``, the end of its window, as watermark.
+
+    Late rows are written apart first. With ``end`` a closing row follows in every feed,
+    with the feed's name in column ``key``, later than all windows, so that they close.
+    Rows whose time no timestamp can hold are left out.
+    """
+    streams = []
+    for name, rows in feeds.items():
+        _divide_late(rows.where(ms_to_ts("event_ms").isNotNull()), f"{folder}/{name}", size_ms)
+    for name, rows in feeds.items():
+        if end:
+            clocks = rows.sparkSession.read.parquet(*[f"{folder}/{feed}/clock" for feed in feeds])
+            fields = [F.lit(f"end of {name}").alias(f.name) if f.name == key else F.col("event_ms")
+                      if f.name == "event_ms" else F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema]
+            last = clocks.agg((F.max("clock_ms") + 2 * size_ms).alias("event_ms")).where("event_ms is not null")
+            last.select(*fields).write.mode("overwrite").parquet(f"{folder}/{name}/rows/end/late=false")
+        given = parquet_stream(rows.sparkSession, f"{folder}/{name}/rows/*/late=false", rows.schema)
+        # A row on time closes after every event before it, so this watermark never drops one.
+        streams.append(given.withColumn("closes", ms_to_ts(next_boundary("event_ms", size_ms))).withWatermark(
+            "closes", f"{size_ms} milliseconds"))
+    return streams
+
+
 def stream_order_detail_left_join(spark: SparkSession, data_dir: str, orders_source: str | None = None,
                                   lines_source: str | None = None, work: str | None = None,
                                   end: bool = True) -> DataFrame:
@@ -198,29 +256,11 @@ def stream_order_detail_left_join(spark: SparkSession, data_dir: str, orders_sou
     size_ms = 5_000
     work = _work(spark, work, "stream-left-join")
     sides = {"order_lines": lines_source, "order_events": orders_source}
-    schemas = {}
-    for name, source in sides.items():
-        rows = source_stream(spark, data_dir, name, source).where(ms_to_ts("event_ms").isNotNull())
-        schemas[name] = rows.schema
-        _divide_late(rows, f"{work}/{name}", size_ms)
-    if end:
-        clocks = spark.read.parquet(*[f"{work}/{name}/clock" for name in sides])
-        for name, schema in schemas.items():
-            # A closing row of no real order, later than every window, moves the watermark past them all.
-            fields = [F.lit(f"end of {name}").alias(f.name) if f.name == "order_id" else F.col("event_ms")
-                      if f.name == "event_ms" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
-            last = clocks.agg((F.max("clock_ms") + 2 * size_ms).alias("event_ms")).where("event_ms is not null")
-            last.select(*fields).write.mode("overwrite").parquet(f"{work}/{name}/rows/end/late=false")
-
-    def on_time(name: str, closes: str) -> DataFrame:
-        rows = parquet_stream(spark, f"{work}/{name}/rows/*/late=false", schemas[name])
-        # A row on time closes after every event before it, so this watermark never drops one.
-        return rows.withColumn(closes, ms_to_ts(next_boundary("event_ms", size_ms))).withWatermark(
-            closes, f"{size_ms} milliseconds")
-
-    d = on_time("order_lines", "d_closes").select(
+    feeds = {name: source_stream(spark, data_dir, name, source) for name, source in sides.items()}
+    d, o = _on_time(feeds, work, size_ms, "order_id", end)
+    d = d.withColumnRenamed("closes", "d_closes").select(
         "order_id", "category_id", "price", "quantity", floor_to("event_ms", size_ms).alias("window_start_ms"), "d_closes")
-    o = on_time("order_events", "o_closes").select(F.col("order_id").alias("o_id"), "status", "o_closes")
+    o = o.select(F.col("order_id").alias("o_id"), "status", F.col("closes").alias("o_closes"))
     joined = d.join(o, (F.col("order_id") == F.col("o_id")) & (F.col("d_closes") == F.col("o_closes")), "leftOuter")
     out = joined.select("order_id", "status", "category_id", "price", "quantity", "window_start_ms")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
@@ -255,39 +295,38 @@ def stream_order_detail_interval_join(spark: SparkSession, data_dir: str, orders
 
 def stream_category_enrich(spark: SparkSession, data_dir: str, lines_source: str | None = None,
                            updates_source: str | None = None, work: str | None = None) -> DataFrame:
-    """Streaming order lines enriched with the latest category name announced
-    so far on the category stream; output is never revised.
-
-    Both streams are merged by category into one keyed stateful processor
-    that holds the latest name per category and applies rows in time order
-    (arrival for lines, announcement time for updates, updates first).
-    Lines without a category need no state and pass straight through; both
-    branches are one query with one checkpoint.
+    """Streaming order lines with the category name in force when each arrived; output is
+    never revised.
+
+    Returns (order_id, category_id, name, arrival_ts). Both streams are one query. Names
+    are kept between micro-batches with the times they take effect: those still to come,
+    and of each category the latest one before. So a name announced early is right for
+    the lines before and after it, wherever the job was stopped.
     """
-    work = _work(spark, work, "stream-category-enrich")
-    source = source_stream(spark, data_dir, "order_lines", lines_source)
-    lines = source.where(F.col("category_id").isNotNull()).select(
-        "order_id", "category_id", "arrival_ts",
-        ts_to_ms("arrival_ts").alias("t_ms"), F.lit(1).alias("side"),
-        F.lit(None).cast("string").alias("tie"), F.lit(None).cast("string").alias("val"))
+    tables = BatchTables(spark, _work(spark, work, "stream-category-enrich"), {
+        "enriched": "order_id string, category_id string, name string, arrival_ts timestamp",
+        "names": "category_id string, name string, update_ms bigint",
+    }, state=("names",))
+    empty = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    lines = source_stream(spark, data_dir, "order_lines", lines_source).select(
+        F.lit(True).alias("line"), "order_id", "category_id", "arrival_ts", empty("name", "string"), empty("update_ms", "bigint"))
     updates = source_stream(spark, data_dir, "category_updates", updates_source).select(
-        F.lit(None).cast("string").alias("order_id"), "category_id",
-        F.lit(None).cast("timestamp").alias("arrival_ts"),
-        F.col("update_ms").alias("t_ms"), F.lit(0).alias("side"),
-        F.col("name").alias("tie"), F.col("name").alias("val"))
-    schema = T.StructType([
-        T.StructField("order_id", T.StringType()), T.StructField("category_id", T.StringType()),
-        T.StructField("arrival_ts", T.TimestampType()), T.StructField("name", T.StringType()),
-    ])
-    enriched = lines.unionByName(updates).groupBy("category_id").transformWithStateInPandas(
-        LatestValueEnricher(["order_id", "category_id", "arrival_ts"], "name"), schema, "append", "None"
-    )
-    no_category = source.where(F.col("category_id").isNull()).select(
-        "order_id", "category_id", "arrival_ts", F.lit(None).cast("string").alias("name"))
-    out = enriched.unionByName(no_category)
-    writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-    run_available_now(writer, f"{work}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{work}/out")
+        F.lit(False).alias("line"), empty("order_id", "string"), "category_id", empty("arrival_ts", "timestamp"), "name", "update_ms")
+
+    def step(batch: DataFrame, before: Before, save: Save) -> None:
+        names = before("names").unionByName(batch.where("not line").select("category_id", "name", "update_ms")).distinct().persist()
+        rows = batch.where("line").select("order_id", "category_id", "arrival_ts", ts_to_ms("arrival_ts").alias("arrival_ms"))
+        save("enriched", as_of_join(rows, names, "category_id", "arrival_ms", "update_ms", "name", "name").drop("arrival_ms"))
+        now = rows.agg(F.max("arrival_ms")).first()[0]
+        if now is not None:
+            past = F.col("update_ms") <= now
+            latest = names.where(past).groupBy("category_id").agg(F.max(F.struct("update_ms", "name")).alias("last"))
+            names = names.where(~past).unionByName(latest.select("category_id", "last.name", "last.update_ms"))
+        save("names", names)
+
+    tables.run(lines.unionByName(updates), step)
+    return tables.every("enriched")
+
 
 def file_tail_ingest(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Every complete line of the growing text files in ``folder``, once, with
@@ -356,80 +395,74 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
 
 
-def _timed_release(spark: SparkSession, data_dir: str, source: str | None, work: str, clock: str,
-                   mode: str, size_ms: int, end: bool | None = None) -> DataFrame:
-    """Run the timed release over all input there is.
+def keyed_process_function(
+    spark: SparkSession, data_dir: str, source: str | None = None, work: str | None = None, size_ms: int = 10_000, end: bool = True,
+    processor: StatefulProcessor | None = None, schema: str = "line_no bigint, word string, n int, release_ms bigint",
+) -> DataFrame:
+    """Run the caller's logic per word over the timed-word stream, with state and event-time timers.
 
-    If ``end`` is true the query then restarts from its checkpoint and reads a
-    closing row, later than every row and of no word, that moves the clock past all
-    release times still pending. If it is false the query can still be ended by a
-    later run; a query started with null cannot.
-    """
-    from brook.streaming.processors import TimedRelease
-
-    rows = _timed_word_stream(spark, data_dir, source).withColumn("arrival_ms", ts_to_ms("arrival_ts"))
-    closing = f"{work}/closing"
-    if end is not None:
-        spark.createDataFrame([], rows.schema).write.mode("append").parquet(closing)
-        rows = rows.unionByName(parquet_stream(spark, closing, rows.schema))
-    rows = rows.withColumn("_clock_ts", ms_to_ts(clock)).withWatermark("_clock_ts", "0 seconds")
-    row_cols = ["line_no", "event_ms", "arrival_ms", "word", "n"]
-    row_schema = "line_no bigint, event_ms bigint, arrival_ms bigint, word string, n int"
-    schema = "line_no bigint, word string, n int, release_ms bigint"
-    released = rows.groupBy("word").transformWithStateInPandas(
-        TimedRelease(clock, mode, size_ms, row_cols, row_schema, ["line_no", "word", "n", "release_ms"]),
-        schema, "append", "EventTime",
-    )
-    writer = released.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-    run_available_now(writer, f"{work}/checkpoint")
-    if end:
-        given = spark.read.parquet(source) if source else read_table(spark, data_dir, "feed_lines")
-        last = given.agg(F.max("arrival_ts").alias("arrival_ts")).where("arrival_ts is not null")
-        late = last.withColumn("arrival_ts", F.col("arrival_ts") + F.expr(f"INTERVAL {2 * size_ms} MILLISECONDS"))
-        fields = [
-            F.col("arrival_ts") if f.name == "arrival_ts" else ts_to_ms("arrival_ts").alias(f.name)
-            if f.name == "arrival_ms" else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in spark.read.parquet(closing).schema
-        ]
-        late.select(*fields).write.mode("append").parquet(closing)
-        run_available_now(writer, f"{work}/checkpoint")
-    return spark.read.schema(schema).parquet(f"{work}/out").where("word is not null")
-
-
-def keyed_process_function(spark: SparkSession, data_dir: str, source: str | None = None,
-                           work: str | None = None, size_ms: int = 10_000) -> DataFrame:
-    """User logic per word over the timed-word stream with value, list and map
-    state and event-time timers: rows are held per word and released when
-    the watermark (event time, no extra delay) passes their next ``size_ms``
-    boundary. Returns the rows released so far with their boundary; rows
-    whose boundary the watermark has not reached stay held in state.
+    ``processor`` is a Spark stateful processor that returns rows of ``schema``; its
+    state may be values, lists and maps. It gets the rows with line_no, event_ms, word
+    and n, and a timer set at a multiple of ``size_ms`` fires when event time passes it.
+    By default rows are held and released at their next multiple. Rows that come after
+    theirs are late: they don't reach the processor but are written to ``late`` rows
+    under ``work`` (see ``late_rows``). With ``end`` the feed is taken as complete, and
+    every timer fires. The word ``end of words`` marks the end; no row with it is returned.
     """
     work = _work(spark, work, "stream-keyed-process")
-    return _timed_release(spark, data_dir, source, work, "event_ms", "boundary", size_ms)
+    feed = _timed_word_stream(spark, data_dir, source)
+    rows, = _on_time({"words": feed}, work, size_ms, "word", end)
+    out = rows.groupBy("word").transformWithStateInPandas(processor or BoundaryRelease(size_ms), schema, "append", "EventTime")
+    run_available_now(out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    return spark.read.schema(schema).parquet(f"{work}/out").where("word <> 'end of words'")
+
+
+def late_rows(spark: SparkSession, work: str) -> DataFrame:
+    """The late rows of a ``keyed_process_function`` run with this ``work`` folder."""
+    rows = spark.read.schema("line_no bigint, event_ms bigint, word string, n int").option("recursiveFileLookup", True).parquet(f"{work}/words/rows")
+    return rows.where(F.col("_metadata.file_path").contains("/late=true/"))
+
+
+def _release(spark: SparkSession, data_dir: str, source: str | None, work: str, release_ms: Column, end: bool) -> DataFrame:
+    """Hold timed-word rows until the arrival clock has passed their release time."""
+    row = "line_no bigint, word string, n int, release_ts timestamp"
+    tables = BatchTables(spark, work, {"held": row, "released": row}, state=("held",))
+
+    def step(rows: DataFrame, before: Before, save: Save) -> None:
+        now = F.lit(rows.agg(F.max("arrival_ts")).first()[0]).cast("timestamp")
+        held = before("held").unionByName(rows.select("line_no", "word", "n", ms_to_ts(release_ms).alias("release_ts")))
+        due = F.coalesce(F.col("release_ts") <= now, F.lit(False))
+        save("released", held.where(due))
+        save("held", held.where(~due))
+
+    tables.run(_timed_word_stream(spark, data_dir, source), step)
+    released = tables.every("released")
+    return released.unionByName(tables.latest("held")) if end else released
 
 
 def delayed_row_release_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                                work: str | None = None, delay_ms: int = 10_000, end: bool = True) -> DataFrame:
-    """Timed-word rows held in their word's state and released ``delay_ms`` after
-    arrival (arrival time is the processing clock); a restart restores the
-    held rows. Returns the rows released so far with ``release_ts``. With
-    ``end`` the feed is taken as complete and every row is released; pass false
-    while more is to come."""
+    """Timed-word rows held back and released ``delay_ms`` after they arrived, by the
+    arrival clock; a restart restores the held rows.
+
+    Returns (line_no, word, n, release_ts) of the rows released so far. With ``end`` the
+    feed is taken as complete and every row is released; pass false while more is to come.
+    """
     work = _work(spark, work, "stream-delayed-release")
-    out = _timed_release(spark, data_dir, source, work, "arrival_ms", "delay", delay_ms, end)
-    return out.select("line_no", "word", "n", ms_to_ts("release_ms").alias("release_ts"))
+    return _release(spark, data_dir, source, work, ts_to_ms("arrival_ts") + delay_ms, end)
 
 
 def processing_time_buffer_flush_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                                         work: str | None = None, size_ms: int = 10_000,
                                         end: bool = True) -> DataFrame:
-    """Timed-word rows buffered per word and flushed at the next ``size_ms``
-    boundary of the processing clock (arrival time) strictly after arrival;
-    buffers are keyed state, restored on restart. With ``end`` the feed is taken
-    as complete and every row is released; pass false while more is to come."""
+    """Timed-word rows buffered and flushed at the next ``size_ms`` boundary of the
+    arrival clock strictly after they arrived; a restart restores the buffers.
+
+    Returns (line_no, word, n, release_ts) of the rows flushed so far. With ``end`` the
+    feed is taken as complete and every row is released; pass false while more is to come.
+    """
     work = _work(spark, work, "stream-processing-flush")
-    out = _timed_release(spark, data_dir, source, work, "arrival_ms", "boundary", size_ms, end)
-    return out.select("line_no", "word", "n", ms_to_ts("release_ms").alias("release_ts"))
+    return _release(spark, data_dir, source, work, next_boundary(ts_to_ms("arrival_ts"), size_ms), end)
 
 
 def stream_late_window_sums(spark: SparkSession, data_dir: str, source: str | None = None,

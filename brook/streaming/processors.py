@@ -1,9 +1,7 @@
 """Keyed stateful processors for ``transformWithStateInPandas``.
 
-Each keeps its state in the state store (RocksDB), so a restart from the
-checkpoint restores it. Rows of a key within a micro-batch are sorted by
-the given order columns before they are applied, so results follow the
-input order as long as micro-batches arrive in that order.
+Each keeps its state in the state store (RocksDB), so a restart from the checkpoint
+restores it.
 """
 
 from __future__ import annotations
@@ -20,197 +18,36 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _sorted_rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    frames = [pdf for pdf in rows if len(pdf)]
-    if not frames:
-        return pd.DataFrame()
-    pdf = pd.concat(frames, ignore_index=True)
-    return pdf.sort_values(order, kind="stable", na_position="first") if order else pdf
+class BoundaryRelease(StatefulProcessor):
+    """Per word: hold rows and release each when event time passes its next multiple of ``size_ms``.
 
-
-class RunningSum(StatefulProcessor):
-    """Per key: a 64-bit running sum of one column, emitted after every row."""
-
-    def __init__(self, key: str, value: str, order: list[str], out_cols: list[str], total: str = "total"):
-        self.key = key
-        self.value = value
-        self.order = order
-        self.out_cols = out_cols
-        self.total = total
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.sum = handle.getValueState("sum", "total bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, self.order)
-        if pdf.empty:
-            return
-        start = self.sum.get()[0] if self.sum.exists() else 0
-        totals = pdf[self.value].fillna(0).astype("int64").cumsum() + start
-        self.sum.update((int(totals.iloc[-1]),))
-        pdf = pdf.assign(**{self.total: totals.values})
-        yield pdf[self.out_cols]
-
-    def close(self) -> None:
-        pass
-
-
-class ExpiringCounter(StatefulProcessor):
-    """Per key: a row count that expires ``ttl_ms`` after its last write.
-
-    The clock is the rows' own arrival time (``clock`` column, epoch ms), so
-    a replay gives the same counts as the live run: a row arriving
-    ``ttl_ms`` or more after the key's previous row restarts the count at one.
+    A map holds the rows by release time, as columns, and a timer is set for each time.
     """
 
-    def __init__(self, order: list[str], clock: str, ttl_ms: int, out_cols: list[str]):
-        self.order = order
-        self.clock = clock
-        self.ttl_ms = ttl_ms
-        self.out_cols = out_cols
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("count", "count bigint, last_ms bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, self.order)
-        if pdf.empty:
-            return
-        count, last = self.state.get() if self.state.exists() else (0, None)
-        counts = []
-        for now in pdf[self.clock].astype("int64"):
-            count = 1 if last is None or now - last >= self.ttl_ms else count + 1
-            last = int(now)
-            counts.append(count)
-        self.state.update((count, last))
-        yield pdf.assign(count=counts)[self.out_cols]
-
-    def close(self) -> None:
-        pass
-
-
-class LatestValueEnricher(StatefulProcessor):
-    """Per key: facts take the latest dimension value seen so far.
-
-    Input rows carry ``side`` (0 for dimension updates, 1 for facts), a
-    time ``t_ms`` and, for updates, ``tie`` and ``val``. Within a batch,
-    rows are applied by time, updates first at equal times; among updates
-    at one time the greatest ``_tie`` wins. Facts are emitted once, never
-    revised.
-    """
-
-    def __init__(self, fact_cols: list[str], out: str):
-        self.fact_cols = fact_cols
-        self.out = out
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", "t bigint, tie string, val string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, ["t_ms", "side", "tie"])
-        if pdf.empty:
-            return
-        cur = self.latest.get() if self.latest.exists() else None
-        names = []
-        for t, side, tie, val in zip(pdf["t_ms"], pdf["side"], pdf["tie"], pdf["val"]):
-            if side == 0:
-                if cur is None or (t, tie) >= (cur[0], cur[1]):
-                    cur = (int(t), tie, val)
-            else:
-                names.append(cur[2] if cur is not None else None)
-        if cur is not None:
-            self.latest.update(cur)
-        facts = pdf[pdf["side"] == 1]
-        if len(facts):
-            yield facts[self.fact_cols].assign(**{self.out: names})
-
-    def close(self) -> None:
-        pass
-
-
-class TimedRelease(StatefulProcessor):
-    """Per key: hold rows and release each at its release time.
-
-    A row's release time comes from its clock column ``clock`` (epoch ms):
-    ``clock + delay_ms`` (``mode='delay'``) or the first multiple of
-    ``size_ms`` strictly after it (``mode='boundary'``). The query's
-    event-time watermark is that clock, so timers fire when it passes.
-
-    Uses the three kinds of keyed state and timers: a list state holds the
-    rows, a value state keeps the key's row count and how far it has been
-    flushed, a map state counts held rows per release time, and one timer
-    per pending release time. The first timer to fire in a micro-batch
-    releases every row due by the current watermark in one pass over the
-    held rows; the key's other timers of that batch then find nothing to do,
-    so the work per batch is linear in the rows held.
-    """
-
-    def __init__(self, clock: str, mode: str, size_ms: int, row_cols: list[str], row_schema: str,
-                 out_cols: list[str]):
-        self.clock = clock
-        self.mode = mode
+    def __init__(self, size_ms: int):
         self.size_ms = size_ms
-        self.row_cols = row_cols
-        self.row_schema = row_schema
-        self.out_cols = out_cols
-
-    def _release(self, t):
-        return t + self.size_ms if self.mode == "delay" else (t // self.size_ms + 1) * self.size_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.held = handle.getListState("held", self.row_schema)
-        self.seen = handle.getValueState("seen", "rows bigint, flushed bigint")
-        self.pending = handle.getMapState("pending", "release bigint", "rows bigint")
+        self.held = handle.getMapState("held", "release_ms bigint", "line_no array<bigint>, n array<int>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, [self.clock])
-        if pdf.empty:
-            return
-        seen, flushed = self.seen.get() if self.seen.exists() else (0, None)
-        self.seen.update((seen + len(pdf), flushed))
-        self.held.appendList([tuple(_plain(v) for v in r) for r in pdf[self.row_cols].itertuples(index=False)])
-        releases = self._release(pdf[self.clock].astype("int64"))
-        for t, count in releases.value_counts().items():
-            t = int(t)
-            before = self.pending.getValue((t,))[0] if self.pending.containsKey((t,)) else 0
-            if before == 0:
-                self.handle.registerTimer(t)
-            self.pending.updateValue((t,), (before + int(count),))
+        for pdf in rows:
+            for release_ms, due in pdf.groupby((pdf["event_ms"] // self.size_ms + 1) * self.size_ms):
+                at = (int(release_ms),)
+                lines, counts = self.held.getValue(at) if self.held.containsKey(at) else ([], [])
+                if not len(lines):
+                    self.handle.registerTimer(at[0])
+                numbers = [[None if pd.isna(value) else int(value) for value in due[name]] for name in ("line_no", "n")]
+                self.held.updateValue(at, ([*lines, *numbers[0]], [*counts, *numbers[1]]))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        expiry = expiredTimerInfo.getExpiryTimeInMs()
-        seen, flushed = self.seen.get() if self.seen.exists() else (0, None)
-        if flushed is not None and expiry <= flushed:
-            return
-        due = max(expiry, timerValues.getCurrentWatermarkInMs())
-        self.seen.update((seen, due))
-        clock_at = self.row_cols.index(self.clock)
-        keep, release = [], []
-        for row in self.held.get():
-            (release if self._release(row[clock_at]) <= due else keep).append(tuple(row))
-        self.held.clear()
-        if keep:
-            self.held.put(keep)
-        for t in [k[0] for k in self.pending.keys() if k[0] <= due]:
-            self.pending.removeKey((t,))
-        if release:
-            out = pd.DataFrame(release, columns=self.row_cols)
-            out["release_ms"] = self._release(out[self.clock].astype("int64"))
-            yield out[self.out_cols]
+        at = (expiredTimerInfo.getExpiryTimeInMs(),)
+        if self.held.containsKey(at):
+            lines, counts = self.held.getValue(at)
+            self.held.removeKey(at)
+            yield pd.DataFrame({"line_no": list(lines), "word": key[0], "n": list(counts), "release_ms": at[0]})
 
     def close(self) -> None:
         pass
-
-
-def _plain(v):
-    """numpy scalars as Python values for the state store."""
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v.item() if hasattr(v, "item") else v

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 
-from brook.operators.lookups import http_lookup
+from brook.operators.lookups import _Requests, http_lookup
 
 
 class FakeClient:
@@ -50,3 +51,25 @@ def test_lookup_bodies_failures_and_bound(spark):
             assert body == f"profile of {k}"
             peaks.append(int(seen))
     assert max(peaks) <= 4
+
+
+def test_client_that_ignores_the_timeout_never_has_more_requests():
+    """Made up for the test: every answer takes five times the timeout."""
+
+    class SlowClient(FakeClient):
+        peak = 0
+
+        def get(self, key, timeout_s):
+            with self.lock:
+                self.now += 1
+                self.peak = max(self.peak, self.now)
+            time.sleep(5 * timeout_s)
+            with self.lock:
+                self.now -= 1
+            return 200, "too late"
+
+    client = SlowClient()
+    requests = _Requests(client, 3, 0.02)
+    with ThreadPoolExecutor(3) as pool:
+        assert list(pool.map(requests.body, range(40))) == [None] * 40
+    assert client.peak == 3

@@ -4,9 +4,12 @@ stopped and resumed from its checkpoint as new files arrive ends the same."""
 from __future__ import annotations
 
 import os
+import sys
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from brook.plans import activity as ac
 from brook.plans import live_activity
@@ -116,6 +119,30 @@ def test_category_enrich_stream(spark, sf001):
     assert_same(st.stream_category_enrich(spark, sf001), od.STREAM_CATEGORY_ENRICH_SQL, sf001)
 
 
+def test_category_enrich_stream_resumes(spark, sf001):
+    """All names are there from the start, also those that take effect between the parts."""
+    paths = split_by_arrival(spark, sf001, "order_lines", 3, "arrival_ts")
+    out = feed_in_rounds(spark, paths, lambda src, work: st.stream_category_enrich(spark, sf001, lines_source=src, work=work))
+    assert_same(out, od.STREAM_CATEGORY_ENRICH_SQL, sf001)
+
+
+def test_expired_counts_leave_the_state(spark):
+    """Made-up words: four, of which three fall silent for 30 s."""
+    tables, feed, work = (new_work_dir(spark, name) for name in ("tables", "feed", "work"))
+    spark.createDataFrame([], "line_no long, arrival_ts timestamp, feed string, line string").write.parquet(f"{tables}/feed_lines.parquet")
+
+    def run(*rows):
+        made = spark.createDataFrame([(s, word) for word, s in rows], "line_no long, word string")
+        made.selectExpr("line_no", "timestamp_seconds(line_no) AS arrival_ts", "'timed_words' AS feed", "'0,' || word || ',1' AS line").coalesce(
+            1).write.mode("append").parquet(feed)
+        out = st.stream_ttl_word_count(spark, tables, source=feed, work=work)
+        version = max(int(name) for name in os.listdir(f"{work}/live"))
+        return {r.line_no: r["count"] for r in out.collect()}, sorted(r.word for r in spark.read.parquet(f"{work}/live/{version}").collect())
+
+    assert run(("a", 0), ("b", 1), ("c", 2), ("a", 3), ("d", 4)) == ({0: 1, 1: 1, 2: 1, 3: 2, 4: 1}, ["a", "b", "c", "d"])
+    assert run(("a", 32), ("d", 34)) == ({0: 1, 1: 1, 2: 1, 3: 2, 4: 1, 32: 3, 34: 1}, ["a", "d"])
+
+
 def test_ttl_count_stream_resumes(spark, sf001):
     paths = split_by_arrival(spark, sf001, "feed_lines", 3, "arrival_ts")
     out = feed_in_rounds(
@@ -124,21 +151,53 @@ def test_ttl_count_stream_resumes(spark, sf001):
     assert_same(out, tw.TTL_WORD_COUNT_SQL, sf001)
 
 
-def test_keyed_process_releases_at_boundaries(spark, sf001):
-    paths = split_by_arrival(spark, sf001, "feed_lines", 3, "arrival_ts")
-    out = feed_in_rounds(
-        spark, paths, lambda src, work: st.keyed_process_function(spark, sf001, source=src, work=work)
-    )
-    rows = out.collect()
-    assert rows, "released rows expected once the watermark passed boundaries"
-    lines = [r.line_no for r in rows]
-    assert len(lines) == len(set(lines))
-    valid = {r[0]: r for r in duck(sf001).execute(
-        f"SELECT line_no, event_ms, word, n FROM ({tw.VALID_TIMED_WORDS_SQL})").fetchall()}
-    for r in rows:
-        line_no, event_ms, word, n = valid[r.line_no]
-        assert (r.word, r.n) == (word, n)
-        assert r.release_ms == (event_ms // 10_000 + 1) * 10_000
+class Tally(StatefulProcessor):
+    """User logic made for the test: rows so far per word, told at every 10-second mark with new rows."""
+
+    def init(self, handle):
+        self.handle, self.rows = handle, handle.getValueState("rows", "rows bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        import pandas as pd
+
+        times = pd.concat(list(rows))["event_ms"]
+        self.rows.update(((self.rows.get()[0] if self.rows.exists() else 0) + len(times),))
+        for mark in set((times // 10_000 + 1) * 10_000):
+            self.handle.registerTimer(int(mark))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        import pandas as pd
+
+        yield pd.DataFrame({"word": [key[0]], "rows": [self.rows.get()[0]]})
+
+    def close(self):
+        pass
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def test_keyed_process_loses_no_row(spark, sf001):
+    paths, job = split_by_arrival(spark, sf001, "feed_lines", 4, "arrival_ts"), {}
+    last = iter([False, False, False, True])
+
+    def run(src, work):
+        job["work"] = work
+        return st.keyed_process_function(spark, sf001, source=src, work=work, end=next(last))
+
+    released = sorted((r.line_no, r.word, r.n, r.release_ms) for r in feed_in_rounds(spark, paths, run).collect())
+    late = sorted(r.line_no for r in st.late_rows(spark, job["work"]).collect())
+    valid = {r[0]: r for r in duck(sf001).execute(f"SELECT line_no, word, n, event_ms FROM ({tw.VALID_TIMED_WORDS_SQL})").fetchall()}
+    assert late and sorted([*late, *[r[0] for r in released]]) == sorted(valid)
+    assert released == [(i, word, n, (ms // 10_000 + 1) * 10_000) for i, word, n, ms in (valid[r[0]] for r in released)]
+
+
+def test_keyed_process_runs_the_callers_logic(spark, sf001):
+    work = new_work_dir(spark, "tally")
+    out = st.keyed_process_function(spark, sf001, work=work, processor=Tally(), schema="word string, rows bigint")
+    on_time = duck(sf001).execute(f"SELECT count(*) FROM ({tw.VALID_TIMED_WORDS_SQL})").fetchone()[0] - st.late_rows(spark, work).count()
+    assert out.groupBy("word").agg({"rows": "max"}).agg({"max(rows)": "sum"}).first()[0] == on_time
 
 
 def test_late_window_sums_stream(spark, sf001):
