@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from brook.functions.text import cents, normalize_label
@@ -23,9 +24,10 @@ from brook.operators.records import classify_delimited
 from brook.operators.scan import Agg, running
 from brook.plans.feeds import TIMED_WORD_FIELDS
 from brook.session import new_work_dir, prepare
-from brook.sinks.upsert import UpsertTable
-from brook.sources.records import POSITION, decode_records
+from brook.sinks.upsert import ClientStore, UpsertTable
+from brook.sources.records import POSITION, decode_records, tokens
 from brook.sources.tables import read_table
+from brook.sources.tail import tail_stream
 from brook.streaming.processors import BoundaryRelease
 from brook.streaming.runner import parquet_stream, run_available_now, source_stream
 from brook.streaming.tables import BatchTables, Before, Save
@@ -168,25 +170,29 @@ def stream_ttl_word_count(spark: SparkSession, data_dir: str, source: str | None
     return tables.every("counts").drop("last_ms")
 
 
+def count_words_into(lines: DataFrame, store: UpsertTable | ClientStore, checkpoint: str, sep: str = ",") -> None:
+    """Count the words of a stream of lines, split at ``sep``, and upsert changed counts into a store.
+
+    ``lines`` is any stream with a text column ``value``: a message topic, a table or
+    growing files. The store takes the columns word and count. Counts are streaming
+    aggregation state, and writing a micro-batch again changes nothing, so a job started
+    again with its ``checkpoint`` goes on without counting a line twice.
+    """
+    counts = tokens(lines.where(F.col("value").isNotNull()), sep).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    run_available_now(counts.writeStream.outputMode("update").foreachBatch(store.upsert), checkpoint)
+
+
 def topic_word_count_upsert(spark: SparkSession, data_dir: str, source: str | None = None,
                             work: str | None = None, topic: str = "word-csv") -> DataFrame:
     """Word counts of a comma-separated topic read from its earliest records,
     upserted into the store hash ``WORD_COUNT`` after each micro-batch.
 
-    Redelivered records are dropped by their position (state kept in the
-    checkpoint), counts are streaming aggregation state, and update mode
-    writes only the words a batch changed; rewriting a batch is idempotent.
+    Redelivered records are dropped by their position, which is state in the checkpoint.
     """
-    from brook.sources.records import tokens
-
     work = _work(spark, work, "stream-topic-count")
     records = source_stream(spark, data_dir, "word_records", source).where(F.col("topic") == topic)
-    unique = records.dropDuplicates(POSITION)
-    values = decode_records(unique).where(F.col("value").isNotNull())
-    counts = tokens(values, ",").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     store = UpsertTable(f"{work}/WORD_COUNT", "word", "count")
-    run_available_now(counts.writeStream.outputMode("update").foreachBatch(store.foreach_batch()),
-                      f"{work}/checkpoint")
+    count_words_into(decode_records(records.dropDuplicates(POSITION)), store, f"{work}/checkpoint")
     return store.read(spark)
 
 
@@ -328,21 +334,18 @@ def stream_category_enrich(spark: SparkSession, data_dir: str, lines_source: str
     return tables.every("enriched")
 
 
-def file_tail_ingest(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Every complete line of the growing text files in ``folder``, once, with
-    its file and the byte position after it.
+TAILED = "file string, offset bigint, line string"
 
-    Per-file byte offsets are saved in the checkpoint under ``work``; calling
-    again with the same ``work`` after the files grew reads only the new
-    lines. Returns all lines emitted so far.
-    """
-    from brook.sources.tail import SCHEMA, tail_stream
 
-    prepare(spark)
-    lines = tail_stream(spark, folder)
-    writer = lines.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-    run_available_now(writer, f"{work}/checkpoint")
-    return spark.read.schema(SCHEMA).parquet(f"{work}/out")
+def start_file_tail(spark: SparkSession, folder: str, work: str, every: str = "1 second") -> StreamingQuery:
+    """Tail the growing text files in ``folder``, looking for new lines ``every`` interval.
+
+    Every complete line is written once under ``work/out``, with its file and the byte
+    position after it. Byte offsets are in the checkpoint: stop the returned query with
+    ``stop()``, and start again with the same ``work`` to go on from there.
+    """
+    writer = tail_stream(prepare(spark), folder).writeStream.outputMode("append").format("parquet")
+    return writer.option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint").trigger(processingTime=every).start()
 
 
 def tail_word_count_upsert(spark: SparkSession, folder: str, work: str, sep: str = ",") -> DataFrame:
@@ -352,15 +355,8 @@ def tail_word_count_upsert(spark: SparkSession, folder: str, work: str, sep: str
     File offsets and counts live in the checkpoint under ``work``, so a
     stopped job resumes without reading a line twice. Returns the store.
     """
-    from brook.sources.records import tokens
-    from brook.sources.tail import tail_stream
-
-    prepare(spark)
-    lines = tail_stream(spark, folder).select(F.col("line").alias("value"))
-    counts = tokens(lines, sep).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     store = UpsertTable(f"{work}/store", "word", "count")
-    run_available_now(counts.writeStream.outputMode("update").foreachBatch(store.foreach_batch()),
-                      f"{work}/checkpoint")
+    count_words_into(tail_stream(prepare(spark), folder).select(F.col("line").alias("value")), store, f"{work}/checkpoint", sep)
     return store.read(spark)
 
 
@@ -371,17 +367,6 @@ def _line_writer(spark: SparkSession, folder: str, work: str):
         .option("checkpointLocation", f"{work}/checkpoint")
 
 
-def line_stream(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """The lines of every new file appearing in ``folder``, each file read once.
-
-    Reads what is there and stops; the checkpoint under ``work`` records
-    which files were read, so a rerun reads only files that appeared since.
-    Returns every line read so far.
-    """
-    run_available_now(_line_writer(spark, folder, work), f"{work}/checkpoint")
-    return spark.read.schema("value string").parquet(f"{work}/out")
-
-
 def start_line_stream(spark: SparkSession, folder: str, work: str, every: str = "1 second"):
     """Start the watched-folder job live: the folder is checked ``every`` interval
     and each new file's lines are appended under ``work/out``. Returns the

@@ -7,8 +7,8 @@ resumes exactly where it stopped: no line is lost or read twice. Lines are
 decoded as UTF-8 (invalid bytes become U+FFFD); each row carries the file
 name and the byte position just after the line's newline.
 
-Executors read the byte ranges themselves: one input partition per file
-with new data, so only offsets pass through the driver.
+Executors read the new bytes themselves, large files in several ranges, so
+only offsets pass through the driver.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 SCHEMA = "file string, offset bigint, line string"
 FORMAT = "brook_file_tail"
+RANGE_BYTES = 64 << 20
 
 
 def _complete_end(path: str, size: int, chunk: int = 1 << 16) -> int:
@@ -38,17 +39,18 @@ def _complete_end(path: str, size: int, chunk: int = 1 << 16) -> int:
 
 
 class FileRange(InputPartition):
-    def __init__(self, folder: str, name: str, start: int, end: int):
-        self.folder = folder
-        self.name = name
-        self.start = start
-        self.end = end
+    """The lines of a file that begin from ``start`` on and before ``end``. ``inner`` tells that
+    ``start`` may lie within a line, which then belongs to the range before."""
+
+    def __init__(self, folder: str, name: str, start: int, end: int, inner: bool = False):
+        self.folder, self.name, self.start, self.end, self.inner = folder, name, start, end, inner
 
 
 class TailReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.folder = options["path"]
         self.glob_suffix = options.get("suffix", ".txt")
+        self.range_bytes = int(options.get("rangeBytes", RANGE_BYTES))
 
     def _files(self) -> list[str]:
         try:
@@ -72,18 +74,21 @@ class TailReader(DataSourceStreamReader):
         ranges = []
         for name, stop in sorted(end.get("files", {}).items()):
             first = begin.get(name, 0)
-            if stop > first:
-                ranges.append(FileRange(self.folder, name, first, stop))
+            for at in range(first, stop, self.range_bytes):
+                ranges.append(FileRange(self.folder, name, at, min(at + self.range_bytes, stop), at > first))
         return ranges
 
     def read(self, partition: FileRange):
         with open(os.path.join(partition.folder, partition.name), "rb") as fh:
             fh.seek(partition.start)
-            data = fh.read(partition.end - partition.start)
-        pos = partition.start
-        for raw in data.split(b"\n")[:-1]:
-            pos += len(raw) + 1
-            yield (partition.name, pos, raw.decode("utf-8", "replace"))
+            if partition.inner:
+                fh.seek(partition.start - 1)
+                fh.readline()
+            pos = fh.tell()
+            while pos < partition.end:
+                raw = fh.readline()
+                pos += len(raw)
+                yield (partition.name, pos, raw[:-1].decode("utf-8", "replace"))
 
     def commit(self, end: dict) -> None:
         pass
@@ -103,8 +108,8 @@ class FileTailSource(DataSource):
         return TailReader(self.options)
 
 
-def tail_stream(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataFrame:
-    """Stream the complete new lines of the ``*.txt`` files in ``folder``."""
+def tail_stream(spark: SparkSession, folder: str, suffix: str = ".txt", range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Stream the complete new lines of the ``*.txt`` files in ``folder``, at most ``range_bytes`` in a task."""
     import sys
 
     from pyspark import cloudpickle
@@ -113,4 +118,5 @@ def tail_stream(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataF
     # have this package on its path, so the source travels by value.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FileTailSource)
-    return spark.readStream.format(FORMAT).option("path", folder).option("suffix", suffix).load()
+    return spark.readStream.format(FORMAT).option("path", folder).option("suffix", suffix).option(
+        "rangeBytes", range_bytes).load()

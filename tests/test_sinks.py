@@ -9,9 +9,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from brook.plans.streams import count_words_into
 from brook.session import new_work_dir
 from brook.sinks.upsert import ClientStore, UpsertTable
 from brook.sinks.writer import TaskLog, stream_writer, write_partitions
+from brook.sources.tail import tail_stream
 
 
 class FileHashClient:
@@ -123,3 +125,39 @@ def test_enrich_fixed_keeps_unmatched(spark):
     dims = spark.createDataFrame([("c1", "phones")], "cid string, name string")
     got = {r.id: r.name for r in enrich_fixed(facts, dims, "cid", ["name"]).collect()}
     assert got == {1: "phones", 2: None, 3: None}
+
+
+def test_upsert_table_reads_a_snapshot_and_few_changes(spark):
+    """Made-up changes: key b<n> once, key "last" in every batch, and a late older version of it."""
+    table = UpsertTable(new_work_dir(spark, "compacted"), "k", "v", compact_every=4)
+    write = table.foreach_batch([F.col("t")])
+    for batch in range(14):
+        rows = [(f"b{batch}", batch, batch), ("last", batch, batch if batch != 13 else 2)]
+        write(spark.createDataFrame(rows, "k string, v long, t long"), batch)
+        if batch == 9:  # a batch run again, after it was counted in no snapshot
+            write(spark.createDataFrame(rows, "k string, v long, t long"), batch)
+    snapshot, changes = table._folders(spark)
+    assert (snapshot, changes) == (11, [12, 13])
+    assert {r.k: r.v for r in table.read(spark).collect()} == {f"b{n}": n for n in range(14)} | {"last": 12}
+    assert {r.k: r.v for r in UpsertTable(table.path, "k", "v").read(spark).collect()}["last"] == 12
+
+
+def test_words_of_any_stream_are_counted_into_any_store(spark):
+    """Growing files made up for the test, tailed in ranges of a few bytes, and a made-up client."""
+    files, store, work = (new_work_dir(spark, name) for name in ("growing", "client-store", "counting"))
+    hashes = ClientStore(lambda: FileHashClient(store), "WORD_COUNT", "word", "count")
+
+    def count(text: str) -> dict:
+        with open(f"{files}/words.txt", "a", encoding="utf-8") as file:
+            file.write(text)
+        lines = tail_stream(spark, files, range_bytes=5).selectExpr("line AS value")
+        count_words_into(lines, hashes, f"{work}/checkpoint", sep=" ")
+        found: dict = {}
+        for name in os.listdir(store):
+            with open(f"{store}/{name}", encoding="utf-8") as file:
+                for _, word, n in map(json.loads, file):
+                    found[word] = max(found.get(word, 0), int(n))
+        return found
+
+    assert count("to be or\nnot\n\nto b") == {"to": 1, "be": 1, "or": 1, "not": 1, "": 1}
+    assert count("e\n") == {"to": 2, "be": 2, "or": 1, "not": 1, "": 1}
