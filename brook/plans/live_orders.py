@@ -174,6 +174,60 @@ def stream_order_detail_window_join(
     return tables.every("pairs")
 
 
+def stream_category_net_revenue(
+    spark: SparkSession, data_dir: str, orders_source: str | None = None, lines_source: str | None = None, work: str | None = None,
+) -> DataFrame:
+    """Revenue of each category from orders that stand at paid or shipped, kept up to date.
+
+    Returns (category_id, orders, revenue_cents). An order's last status and its lines
+    are streaming aggregation state. What each changed order earned before is taken back
+    from its categories and what it earns now is added, so refunds correct earlier
+    revenue; only changed categories are written after a micro-batch.
+    """
+    tables = BatchTables(spark, work or new_work_dir(prepare(spark), "net-revenue"), {
+        "changed": "order_id string, lines array<struct<category_id: string, cents: bigint>>",
+        "earnings": "order_id string, batch_id bigint, lines array<struct<category_id: string, cents: bigint>>",
+        "categories": "category_id string, batch_id bigint, orders bigint, revenue_cents bigint",
+    }, state=("changed",))
+    no = lambda kind: F.lit(None).cast(kind)
+    status = F.struct("event_ms", "arrival_ts", normalize_label("status").alias("status"))
+    events = source_stream(spark, data_dir, "order_events", orders_source).select(
+        "order_id", F.when(F.col("status").isNotNull(), status).alias("stands"),
+        no("struct<event_ms: bigint, arrival_ts: timestamp, category_id: string, price: double, quantity: int>").alias("line"))
+    lines = source_stream(spark, data_dir, "order_lines", lines_source).where("quantity is not null").where(cents("price").isNotNull()).select(
+        "order_id", no("struct<event_ms: bigint, arrival_ts: timestamp, status: string>").alias("stands"),
+        F.struct("event_ms", "arrival_ts", "category_id", "price", "quantity").alias("line"))
+    # A set of whole rows holds a redelivered line once.
+    orders = events.unionByName(lines).where("order_id is not null").groupBy("order_id").agg(
+        F.max("stands").alias("stands"), F.collect_set("line").alias("lines"))
+    earning = F.when(F.col("stands.status").isin("paid", "shipped"), F.transform("lines", lambda x: F.struct(
+        x["category_id"].alias("category_id"), (cents(x["price"]) * x["quantity"]).alias("cents")))).otherwise(F.array())
+
+    def step(changed: DataFrame, before: Before, save: Save) -> None:
+        now = save("changed", changed.select("order_id", earning.alias("lines")))
+        batch_id = tables.batch_id
+        old = tables.every("earnings").where(F.col("batch_id") < batch_id).join(now.select("order_id"), "order_id", "left_semi")
+        old = old.groupBy("order_id").agg(F.max_by("lines", "batch_id").alias("lines"))
+        save("earnings", now.select("order_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "lines"))
+        moved = now.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        sums = moved.select("order_id", "sign", F.inline("lines")).groupBy("order_id", "sign", "category_id").agg(F.sum("cents").alias("cents"))
+        change = sums.groupBy("category_id").agg(
+            F.sum("sign").cast("bigint").alias("orders"), F.sum(F.col("sign") * F.col("cents")).alias("revenue_cents"))
+        kept = _latest_categories(tables.every("categories").where(F.col("batch_id") < batch_id)).withColumn("changed", F.lit(False))
+        both = kept.unionByName(change.withColumn("changed", F.lit(True))).groupBy("category_id").agg(
+            F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("revenue_cents"), F.max("changed").alias("changed"))
+        save("categories", both.where("changed").select(
+            "category_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "orders", "revenue_cents"))
+
+    tables.run(orders, step, mode="update")
+    return _latest_categories(tables.every("categories")).where("orders > 0")
+
+
+def _latest_categories(versions: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("orders", "revenue_cents"), "batch_id")
+    return versions.groupBy("category_id").agg(last.alias("last")).select("category_id", "last.*")
+
+
 # Reference SQL (DuckDB dialect), used by the tests to check the jobs above.
 _EVENTS = f"WITH e AS (SELECT *, {label_sql('status')} AS state FROM order_events) "
 
@@ -195,3 +249,10 @@ STREAM_ORDER_DETAIL_WINDOW_JOIN_SQL = """
 SELECT order_id, status, category_id, price, quantity, epoch_ms(epoch_ms(e.arrival_ts) // 10000 * 10000) AS window_start
 FROM order_events e JOIN order_lines l USING (order_id)
 WHERE epoch_ms(e.arrival_ts) // 10000 = epoch_ms(l.arrival_ts) // 10000"""
+
+STREAM_CATEGORY_NET_REVENUE_SQL = _EVENTS + """
+, s AS (SELECT order_id, state FROM e WHERE status IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_ms DESC, arrival_ts DESC, state DESC) = 1)
+, l AS (SELECT DISTINCT * FROM order_lines WHERE quantity IS NOT NULL AND isfinite(price))
+SELECT category_id, count(DISTINCT order_id) AS orders, sum(CAST(round(price * 100) AS BIGINT) * quantity) AS revenue_cents
+FROM l JOIN s USING (order_id) WHERE state IN ('paid', 'shipped') GROUP BY category_id"""

@@ -31,6 +31,22 @@ def test_stopped_and_resumed(spark, sf001, job, sql):
     assert_same(feed_in_rounds(spark, paths, lambda src, work: job(spark, sf001, source=src, work=work)), sql, sf001)
 
 
+def test_net_revenue(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        assert_same(live.stream_category_net_revenue(spark, folder), live.STREAM_CATEGORY_NET_REVENUE_SQL, folder)
+
+
+def test_net_revenue_over_batches(spark, sf001):
+    """Later parts bring refunds of orders that earned before, and lines of orders paid before."""
+    parts = {t: split_by_arrival(spark, sf001, t, 3, "arrival_ts") for t in ("order_events", "order_lines")}
+    work, watched = new_work_dir(spark, "revenue"), {t: new_work_dir(spark, t) for t in parts}
+    for turn in range(3):
+        for table, paths in parts.items():
+            os.link(paths[turn], f"{watched[table]}/{turn}.parquet")
+        out = live.stream_category_net_revenue(spark, sf001, watched["order_events"], watched["order_lines"], work)
+    assert_same(out, live.STREAM_CATEGORY_NET_REVENUE_SQL, sf001)
+
+
 def test_window_join_over_batches(spark, sf001):
     """The feeds come in parts of their own, so one is ahead of the other."""
     parts = {t: split_by_arrival(spark, sf001, t, n, "arrival_ts") for t, n in (("order_events", 3), ("order_lines", 2))}
