@@ -29,7 +29,7 @@ _CHUNK_BYTES = 2_000_000
 _SUMMED_TOKENS = 3_000_000
 _BITS, _PROBES = 8, 4
 _FREQUENT = 1 << 16
-"""Words whose exact counts every task has: at most so many, the most frequent ones."""
+"""Words whose exact counts for the base score every task has: at most so many, the most frequent ones."""
 _STEP, _TURN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _END = b" \xff "  # never part of UTF-8 text
 
@@ -212,8 +212,7 @@ def _score_chunk(model: BloomModel, texts: list[bytes]) -> Iterator[tuple]:
     seen, pair_seen = counts[:len(words)], counts[len(words):]
     at = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
     known = keys[at] == words if len(keys) else np.zeros(len(words), bool)
-    if len(keys):
-        seen = np.where(known, exact[at], seen)
+    exact_seen = exact[at] if len(keys) else seen  # for the base score alone
     ends = np.flatnonzero(words == END_TOKEN) + 1
     starts = np.concatenate([[0], ends[:-1]])
     context = np.concatenate([[seen[ends[0] - 1]], seen[:-1]])
@@ -221,7 +220,7 @@ def _score_chunk(model: BloomModel, texts: list[bytes]) -> Iterator[tuple]:
     pair = np.minimum(pair_seen / np.maximum(context, 1), 1)
     chance = np.where(context > 0, model.pair_weight * pair + (1 - model.pair_weight) * single, single)
     score = np.add.reduceat(np.log10(chance), starts)
-    term = np.add.reduceat(np.where(known, np.log10(seen + 0.1), 0.0), starts)
+    term = np.add.reduceat(np.where(known, np.log10(exact_seen + 0.1), 0.0), starts)
     frequent = np.add.reduceat(known.astype(np.int64), starts)
     for i, (low, high) in enumerate(zip(starts.tolist(), ends.tolist())):
         yield high - low, frequent[i], term[i], score[i], words[low:high][~known[low:high]].view(np.int64)

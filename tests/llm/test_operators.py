@@ -3,9 +3,11 @@ repeated rows, empty tables and columns whose names clash with theirs."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -356,3 +358,20 @@ def test_html_text_takes_long_broken_pages_in_linear_time(part):
         return time.process_time() - start
 
     assert seconds(80_000) < 0.5 + 8 * seconds(20_000)
+
+
+def test_language_model_reads_its_counts_from_the_filter(spark):
+    """Texts made up for the test: scores stay within the filter's rounding of those from exact counts."""
+    random.seed(5)
+    made = [" ".join(random.choices("abcdefghij", range(10, 0, -1), k=60)) for _ in range(200)]
+    texts = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    model = bloom_lm.fit(texts)
+    sequences = [[*text.split(), None] for text in made]
+    single, double = Counter(w for s in sequences for w in s), Counter(p for s in sequences for p in zip([None, *s], s))
+    total, found = sum(single.values()), {r["doc_id"]: r for r in bloom_lm.score_texts(texts, model).collect()}
+    for i, sequence in enumerate(sequences):
+        exact = sum(math.log10(
+            model.pair_weight * double[before, word] / single[before]
+            + (1 - model.pair_weight) * (single[word] + 0.1) / (total + 0.1 * (len(single) + 1))
+        ) for before, word in zip([None, *sequence], sequence))
+        assert 0 < abs(found[i]["score"] - exact) < 0.16 * len(sequence)
