@@ -26,7 +26,6 @@ from brook.plans.feeds import TIMED_WORD_FIELDS
 from brook.session import new_work_dir, prepare
 from brook.sinks.upsert import ClientStore, UpsertTable
 from brook.sources.records import POSITION, decode_records, tokens
-from brook.sources.tables import read_table
 from brook.sources.tail import tail_stream
 from brook.streaming.processors import BoundaryRelease
 from brook.streaming.runner import parquet_stream, run_available_now, source_stream
