@@ -5,7 +5,8 @@ positions holds, in every node, the lowest rank of a mergeable pair below it and
 the leftmost position that has it, so the root names the next merge. A merge
 changes three leaves: the pair itself, the pair with the live neighbour before
 it and the one with the neighbour after it; each change walks up one path of the
-tree. Many pieces of similar length are merged side by side with numpy.
+tree. Many pieces of similar length are merged side by side with numpy, a few long
+ones one by one in plain Python.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from brook.llm.shared import SharedFile
 
 _NONE = np.int64(1) << 62
 _CELLS = 1 << 21
+_SIDE_BY_SIDE = 16
+"""With fewer pieces of about one length, merging each by itself is faster."""
 
 
 class RankTable:
@@ -40,6 +43,7 @@ class RankTable:
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
+        self.pairs = pairs
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int64)
         self.byte_ids = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
@@ -109,6 +113,51 @@ def _merge_all(table: RankTable, pieces: list[bytes], width: int) -> tuple[np.nd
     return ids[left], left.sum(axis=1)
 
 
+def _merge_one(table: RankTable, piece: bytes) -> np.ndarray:
+    """Merge one piece to the end and return its ids. A change climbs the tree only as far as it alters a minimum."""
+    size, none = len(piece), int(_NONE)
+    width = 1 << max(size - 1, 1).bit_length()
+    start = table.byte_ids[np.frombuffer(piece, np.uint8)]
+    rank = table.pair_rank(start[:-1], start[1:])
+    levels = [np.full(width, _NONE)]
+    levels[0][:size - 1] = np.where(rank == _NONE, _NONE, rank * width + np.arange(size - 1))
+    while len(levels[-1]) > 1:
+        levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
+    tree = [none, *np.concatenate(levels[::-1]).tolist()]
+    ids, pairs = start.tolist(), table.pairs
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+
+    def put(at: int, value: int) -> None:
+        node = at + width
+        tree[node] = value
+        while node > 1:
+            value = min(value, tree[node ^ 1])
+            node >>= 1
+            if tree[node] == value:
+                break
+            tree[node] = value
+
+    def join(at: int, following: int) -> None:
+        rank = pairs.get(ids[at] << 32 | ids[following])
+        put(at, none if rank is None else rank * width + at)
+
+    while tree[1] < none:
+        rank, at = divmod(tree[1], width)
+        gone = after[at]
+        following = after[at] = after[gone]
+        ids[at], ids[gone] = rank, -1
+        put(gone, none)
+        if following < size:
+            before[following] = at
+            join(at, following)
+        else:
+            put(at, none)
+        if before[at] >= 0:
+            join(before[at], at)
+    merged = np.array(ids, np.int64)
+    return merged[merged >= 0]
+
+
 def encode_pieces(table: RankTable, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of distinct pieces, end to end, and the number of ids of each."""
     raw = [p.encode() for p in pieces]
@@ -121,6 +170,11 @@ def encode_pieces(table: RankTable, pieces: list[str]) -> tuple[np.ndarray, np.n
     width, low = 2, 0
     while low < lengths.max(initial=0):
         some = np.flatnonzero((whole < 0) & (lengths > low) & (lengths <= width))
+        if len(some) < _SIDE_BY_SIDE:
+            for i in some.tolist():
+                own = _merge_one(table, raw[i])
+                found.append((np.array([i]), own, np.array([len(own)])))
+            some = some[:0]
         step = max(1, _CELLS // width)
         for begin in range(0, len(some), step):
             part = some[begin:begin + step]

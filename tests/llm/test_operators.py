@@ -84,6 +84,19 @@ def test_bpe_equals_the_library_on_any_text(texts):
 _LIBRARY: dict = {}
 
 
+def test_bpe_merges_long_pieces_and_many_pieces_alike(vocabulary):
+    import tiktoken
+
+    with open(f"{vocabulary}/byte_bpe_50k.tiktoken", "rb") as file:
+        table = bpe.RankTable(file.read())
+    library = tiktoken.Encoding("own", pat_str=r"[^\n]+", mergeable_ranks=table.ranks, special_tokens={})
+    rng = random.Random(5)
+    many = ["".join(rng.choices("aeinrst漢", k=rng.randint(1, 40))) for _ in range(400)]
+    long = ["a" * 30_001, "".join(rng.choices("abcdefghijklmnopqrstuvwxyzé", k=30_000))]
+    ids, sizes = bpe.encode_pieces(table, many + long)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode_ordinary(p) for p in many + long]
+
+
 def test_token_blocks_round_trip(spark, docs, no_docs, vocabulary):
     path = new_work_dir(spark, "blocks") + "/a"
     token_blocks.write_blocks(docs, path, f"{vocabulary}/byte_bpe_50k.json", block_ids=1000)
@@ -264,15 +277,21 @@ def test_one_of_each_group_stays_whatever_its_id(spark):
 def test_archive_round_trip(spark):
     tricky = "<p>\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n</p>" + "é" * 100
     rows = [(1, "http://a.example/\r\nX: y", tricky, None), (2, None, tricky, "n: 2"), (3, "http://b.example", None, None), (4, "u", "short", None), (5, "u", "short", None)]
+    # Pages without an id, two that share one, and a repeated row.
+    rows += [(None, "p", "first", None), (None, "q", "second", "n: 3"), (6, "p", tricky, None), (6, "q", "other", None), (7, "r", "twice", None)] + [(7, "r", "twice", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, metadata string")
     path = new_work_dir(spark, "warc") + "/a"
     warc.write_captures(pages, path, metadata="metadata")
-    found = {warc_id: r for r in warc.assemble_captures(warc.read_records(spark, path)).collect() for warc_id in [r["record_id"]]}
-    one, two = found["urn:capture:1:response"], found["urn:capture:2:response"]
+    captures = warc.assemble_captures(warc.read_records(spark, path)).withColumn("page", warc.page_of(F.col("record_id"))).collect()
+    found = {r["page"]: r for r in captures}
+    one, two = found[1], found[2]
     assert bytes(one["payload"]).decode() == tricky and one["record_type"] == "response"
     assert two["record_type"] == "revisit" and two["refers_to"] == one["record_id"] and two["payload_bytes"] == len(tricky.encode())
     assert [bytes(m["block"]) for m in two["metadata"]] == [b"n: 2"] and one["metadata"] == []
-    assert len(found) == 5 and found["urn:capture:5:response"]["record_type"] == "response"
+    assert found[5]["record_type"] == "response"
+    assert sorted(bytes(r["payload"]) for r in captures if r["page"] is None) == [b"first", b"second"]
+    assert sorted(r["record_type"] for r in captures if r["page"] == 6) == ["response", "revisit"]
+    assert found[7]["copies"] == 2 and sum(r["copies"] for r in captures) == len(rows)
     empty = new_work_dir(spark, "warc") + "/b"
     warc.write_captures(pages.where("false"), empty)
     assert warc.read_records(spark, empty).count() == 0
