@@ -12,7 +12,9 @@ line that ends a WARC record, so a lost task leaves no half-written archive.
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 SMALLEST_SHARED = 100
 """Payloads of fewer bytes are always stored in full."""
-_RECORDS_A_FILE = 10_000
+_HEADER_BYTES = 1_000
 _END = "\r\n"
 
 RECORD_SCHEMA = (
@@ -39,9 +41,9 @@ def _record(kind: Column, record_id: Column, uri: Column, date: Column, media: s
     return F.concat(F.concat_ws(_END, *headers), F.lit(2 * _END), block)
 
 
-def capture_id(page_id: Column, kind: str = "response") -> Column:
-    """Identifier of a capture's record, made from the page's id."""
-    return F.concat(F.lit("urn:capture:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(f":{kind}"))
+def capture_id(page_id: Column, mark: Column, kind: str = "response") -> Column:
+    """Identifier of a capture's record: the page's id, and a mark that tells captures apart that share one or have none."""
+    return F.concat(F.lit("urn:capture:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(":"), mark, F.lit(f":{kind}"))
 
 
 def page_of(record_id: Column) -> Column:
@@ -52,6 +54,7 @@ def page_of(record_id: Column) -> Column:
 def write_captures(
     pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", payload: str = "html",
     request: str | None = None, metadata: str | None = None, date: str = "1970-01-01T00:00:00Z",
+    file_bytes: int = 64 << 20,
 ) -> None:
     """Write every page as a capture to gzip-compressed WARC files in ``path``.
 
@@ -59,6 +62,8 @@ def write_captures(
     is stored and the others become revisit records that refer to it. ``request``
     and ``metadata`` name columns with those records' blocks; rows where they are
     null have no such record. A null payload is empty, a null URL is left out.
+    Different pages may share an id or have none; repeated rows are written as often
+    as they come. Files hold about ``file_bytes`` before compression.
     """
     text = F.coalesce(F.col(f"`{payload}`").cast("string"), F.lit(""))
     one_line = F.regexp_replace(F.col(f"`{url}`"), r"[\r\n]+", " ")
@@ -67,24 +72,26 @@ def write_captures(
         (F.col(f"`{request}`") if request else F.lit(None)).cast("string").alias("request"),
         (F.col(f"`{metadata}`") if metadata else F.lit(None)).cast("string").alias("metadata"),
     )
+    rows = rows.withColumn("mark", F.md5(F.to_json(F.struct("uri", "digest", "request", "metadata"))))
     shared = (
         rows.where(F.octet_length("payload") >= SMALLEST_SHARED).groupBy("digest")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+        .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "mark"))).alias("first"), F.count("*").alias("n"))
+        .where("n > 1").drop("n")
     )
     rows = rows.join(shared, "digest", "left")
-    again = F.col("first_id").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id"))
+    again = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first.id"))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=UTF-8{_END}Content-Length: "),
         F.octet_length("payload").cast("string"), F.lit(2 * _END),
     )
-    when, uri, own = F.lit(date), F.col("uri"), capture_id(F.col("id"))
+    when, uri, own = F.lit(date), F.col("uri"), capture_id(F.col("id"), F.col("mark"))
     digest = F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"))
-    first = F.concat(F.lit("WARC-Refers-To: <"), capture_id(F.col("first_id")), F.lit(">"))
+    first = F.concat(F.lit("WARC-Refers-To: <"), capture_id(F.col("first.id"), F.col("first.mark")), F.lit(">"))
     profile = F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     beside = F.concat(F.lit("WARC-Concurrent-To: <"), own, F.lit(">"))
     records = F.array(
         F.when(F.col("request").isNotNull(), _record(
-            F.lit("request"), capture_id(F.col("id"), "request"), uri, when, "application/http; msgtype=request",
+            F.lit("request"), capture_id(F.col("id"), F.col("mark"), "request"), uri, when, "application/http; msgtype=request",
             [beside], F.col("request"))),
         F.when(again, _record(
             F.lit("revisit"), own, uri, when, "application/http; msgtype=response", [digest, first, profile], http)
@@ -92,25 +99,27 @@ def write_captures(
             F.lit("response"), own, uri, when, "application/http; msgtype=response", [digest],
             F.concat(http, F.col("payload")))),
         F.when(F.col("metadata").isNotNull(), _record(
-            F.lit("metadata"), capture_id(F.col("id"), "metadata"), uri, when, "application/warc-fields",
+            F.lit("metadata"), capture_id(F.col("id"), F.col("mark"), "metadata"), uri, when, "application/warc-fields",
             [beside], F.col("metadata"))),
     )
+    mean = pages.agg(F.avg(F.octet_length(F.col(f"`{payload}`").cast("string")))).first()[0] or 0
+    kinds = 1 + (request is not None) + (metadata is not None)
     rows.select(F.explode(records).alias("value")).where("value is not null").write.option(
         "lineSep", 2 * _END
-    ).option("compression", "gzip").option("maxRecordsPerFile", _RECORDS_A_FILE).text(path)
+    ).option("compression", "gzip").option("maxRecordsPerFile", max(1, int(kinds * file_bytes / (mean + _HEADER_BYTES)))).text(path)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple]:
-    """The records of one uncompressed WARC file, in the order of RECORD_SCHEMA."""
-    at = 0
-    while (at := archive.find(b"WARC/", at)) >= 0:
-        end = archive.index(b"\r\n\r\n", at)
+def parse_records(archive: BinaryIO) -> Iterator[tuple]:
+    """The records of one uncompressed WARC file, in the order of RECORD_SCHEMA, read one at a time."""
+    for line in archive:
+        if not line.startswith(b"WARC/"):
+            continue
         fields = {}
-        for line in archive[at:end].decode("utf-8", "replace").split("\r\n")[1:]:
-            name, _, value = line.partition(":")
+        while header := archive.readline().strip(b"\r\n"):
+            name, _, value = header.decode("utf-8", "replace").partition(":")
             fields[name.lower()] = value.strip()
         size = int(fields["content-length"])
-        block, at = archive[end + 4:end + 4 + size], end + 4 + size
+        block = archive.read(size)
         kind = fields.get("warc-type")
         http, payload, full = None, block, size
         if fields.get("content-type", "").startswith("application/http"):
@@ -136,7 +145,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             for content in batch.column(0):
                 rows: list[tuple] = []
                 held = 0
-                for row in parse_records(gzip.decompress(content.as_py())):
+                archive = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_py())), 1 << 20)
+                for row in parse_records(archive):
                     rows.append(row)
                     held += len(row[-1])
                     if held > 8_000_000:
@@ -158,8 +168,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     Columns: record_id, record_type, target_uri, date, refers_to, payload_digest,
     payload_bytes, http_headers, payload, requests and metadata (arrays, empty where
-    there are none). Records archived twice under one identifier count once. Requests
-    and metadata without their response are left out.
+    there are none) and copies. A capture archived several times under one identifier
+    is one row, with the number of times in ``copies``. Requests and metadata without
+    their response are left out.
     """
     main = F.col("record_type").isin("response", "revisit", "resource")
     fields = ["record_type", "target_uri", "date", "refers_to", "payload_digest", "payload_bytes", "http_headers", "payload"]
@@ -172,6 +183,6 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         records.withColumn("capture", F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to")))
         .groupBy(F.col("capture").alias("record_id"))
         .agg(*[F.max(F.when(main, F.col(f))).alias(f) for f in fields], beside("request").alias("requests"),
-             beside("metadata").alias("metadata"))
+             beside("metadata").alias("metadata"), F.count(F.when(main, 1)).alias("copies"))
         .where("record_type is not null")
     )
