@@ -19,6 +19,7 @@ from brook.operators.scan import Agg, running
 from brook.plans.activity import label_sql
 from brook.plans.sql import utc_naive
 from brook.session import new_work_dir, prepare
+from brook.sinks.upsert import UpsertTable
 from brook.streaming.runner import source_stream
 from brook.streaming.tables import BatchTables, Before, Save
 
@@ -184,11 +185,12 @@ def stream_category_net_revenue(
     from its categories and what it earns now is added, so refunds correct earlier
     revenue; only changed categories are written after a micro-batch.
     """
-    tables = BatchTables(spark, work or new_work_dir(prepare(spark), "net-revenue"), {
-        "changed": "order_id string, lines array<struct<category_id: string, cents: bigint>>",
-        "earnings": "order_id string, batch_id bigint, lines array<struct<category_id: string, cents: bigint>>",
-        "categories": "category_id string, batch_id bigint, orders bigint, revenue_cents bigint",
-    }, state=("changed",))
+    work = work or new_work_dir(prepare(spark), "net-revenue")
+    earned = "order_id string, lines array<struct<category_id: string, cents: bigint>>"
+    tables = BatchTables(spark, work, {"changed": earned}, state=("changed",))
+    earnings = UpsertTable(f"{work}/earnings", "order_id", "lines", schema=earned)
+    categories = UpsertTable(f"{work}/categories", "category_id", ["orders", "revenue_cents"],
+                             schema="category_id string, orders bigint, revenue_cents bigint")
     no = lambda kind: F.lit(None).cast(kind)
     status = F.struct("event_ms", "arrival_ts", normalize_label("status").alias("status"))
     events = source_stream(spark, data_dir, "order_events", orders_source).select(
@@ -205,27 +207,20 @@ def stream_category_net_revenue(
 
     def step(changed: DataFrame, before: Before, save: Save) -> None:
         now = save("changed", changed.select("order_id", earning.alias("lines")))
-        batch_id = tables.batch_id
-        old = tables.every("earnings").where(F.col("batch_id") < batch_id).join(now.select("order_id"), "order_id", "left_semi")
-        old = old.groupBy("order_id").agg(F.max_by("lines", "batch_id").alias("lines"))
-        save("earnings", now.select("order_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "lines"))
+        batch_id, session = tables.batch_id, changed.sparkSession
+        old = earnings.read(session, before=batch_id).join(now.select("order_id"), "order_id", "left_semi")
         moved = now.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
         sums = moved.select("order_id", "sign", F.inline("lines")).groupBy("order_id", "sign", "category_id").agg(F.sum("cents").alias("cents"))
         change = sums.groupBy("category_id").agg(
             F.sum("sign").cast("bigint").alias("orders"), F.sum(F.col("sign") * F.col("cents")).alias("revenue_cents"))
-        kept = _latest_categories(tables.every("categories").where(F.col("batch_id") < batch_id)).withColumn("changed", F.lit(False))
+        kept = categories.read(session, before=batch_id).withColumn("changed", F.lit(False))
         both = kept.unionByName(change.withColumn("changed", F.lit(True))).groupBy("category_id").agg(
             F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("revenue_cents"), F.max("changed").alias("changed"))
-        save("categories", both.where("changed").select(
-            "category_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "orders", "revenue_cents"))
+        categories.upsert(both.where("changed"), batch_id)
+        earnings.upsert(now, batch_id)
 
     tables.run(orders, step, mode="update")
-    return _latest_categories(tables.every("categories")).where("orders > 0")
-
-
-def _latest_categories(versions: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("orders", "revenue_cents"), "batch_id")
-    return versions.groupBy("category_id").agg(last.alias("last")).select("category_id", "last.*")
+    return categories.read(spark).where("orders > 0")
 
 
 # Reference SQL (DuckDB dialect), used by the tests to check the jobs above.

@@ -18,7 +18,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from brook.functions.text import cents, normalize_label
 from brook.functions.time import floor_to, ms_to_ts, next_boundary, ts_to_ms
 from brook.operators.fold import Fold, fold
-from brook.operators.joins import as_of_join
+from brook.operators.joins import as_of_join, interval_join
 from brook.operators.lateness import with_max_before
 from brook.operators.records import classify_delimited
 from brook.operators.scan import Agg, running
@@ -275,27 +275,43 @@ def stream_order_detail_left_join(spark: SparkSession, data_dir: str, orders_sou
 
 def stream_order_detail_interval_join(spark: SparkSession, data_dir: str, orders_source: str | None = None,
                                       lines_source: str | None = None, work: str | None = None,
-                                      delay: str = "2 hours") -> DataFrame:
-    """Order lines joined with status rows of their order from 1 s before to just
-    under 1 s after, both streamed; watermarks (``delay`` of disorder) bound
-    how long each side's rows wait in join state."""
-    work = _work(spark, work, "stream-interval-join")
-    o = source_stream(spark, data_dir, "order_events", orders_source).select(
-        F.col("order_id").alias("o_id"), "status", ms_to_ts("event_ms").alias("o_ts"),
-        F.col("event_ms").alias("order_ms")).withWatermark("o_ts", delay)
-    d = source_stream(spark, data_dir, "order_lines", lines_source).select(
-        "order_id", "category_id", "price", "quantity", ms_to_ts("event_ms").alias("d_ts"),
-        F.col("event_ms").alias("detail_ms")).withWatermark("d_ts", delay)
-    cond = (
-        (F.col("order_id") == F.col("o_id"))
-        & (F.col("o_ts") >= F.col("d_ts") - F.expr("INTERVAL 1 SECOND"))
-        & (F.col("o_ts") < F.col("d_ts") + F.expr("INTERVAL 1 SECOND"))
-    )
-    out = d.join(o, cond, "inner").select(
-        "order_id", "status", "category_id", "price", "quantity", "detail_ms", "order_ms")
-    writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-    run_available_now(writer, f"{work}/checkpoint")
-    return spark.read.schema(out.schema).parquet(f"{work}/out")
+                                      delay_ms: int = 7_200_000) -> DataFrame:
+    """Order lines joined with status rows of their order from 1 s before to just under 1 s
+    after, both streamed as one query.
+
+    Returns (order_id, status, category_id, price, quantity, detail_ms, order_ms), each pair
+    once, with the micro-batch that brings its second row. Between micro-batches only rows
+    less than ``delay_ms`` behind the latest event time are kept, to meet partners still to
+    come. Rows that come later than that find no partner; they go to the table ``late``
+    under ``work``, so every row is either joined or kept aside.
+    """
+    row = "is_line boolean, order_id string, status string, category_id string, price double, quantity int, event_ms bigint"
+    tables = BatchTables(spark, _work(spark, work, "stream-interval-join"), {
+        "joined": "order_id string, status string, category_id string, price double, quantity int, detail_ms bigint, order_ms bigint",
+        "late": row, "waiting": row, "clock": "clock_ms bigint",
+    }, state=("waiting", "clock"))
+    events = source_stream(spark, data_dir, "order_events", orders_source).select(
+        F.lit(False).alias("is_line"), "order_id", "status", "event_ms")
+    lines = source_stream(spark, data_dir, "order_lines", lines_source).select(
+        F.lit(True).alias("is_line"), "order_id", "category_id", "price", "quantity", "event_ms")
+
+    def step(batch: DataFrame, before: Before, save: Save) -> None:
+        clock = before("clock").unionByName(batch.agg(F.max("event_ms").alias("clock_ms")))
+        passed, now = before("clock").first(), save("clock", clock.agg(F.max("clock_ms").alias("clock_ms"))).first()
+        late = F.lit(False) if passed is None or passed[0] is None else F.col("event_ms") < passed[0] - delay_ms
+        save("late", batch.where(late))
+        rows = before("waiting").withColumn("new", F.lit(False)).unionByName(batch.where(~late).withColumn("new", F.lit(True)))
+        line = rows.where("is_line").select(
+            "order_id", "category_id", "price", "quantity", F.col("event_ms").alias("detail_ms"), F.col("new").alias("new_line"))
+        order = rows.where("not is_line").select("order_id", "status", F.col("event_ms").alias("order_ms"), "new")
+        save("joined", interval_join(line, order, "order_id", "detail_ms", "order_ms", -1_000, 1_000).where("new or new_line").select(
+            "order_id", "status", "category_id", "price", "quantity", "detail_ms", "order_ms"))
+        # A partner may be up to a second older than the oldest row still to come.
+        still = F.lit(False) if now[0] is None else F.col("event_ms") >= now[0] - delay_ms - 1_000
+        save("waiting", rows.where(still).drop("new"))
+
+    tables.run(events.unionByName(lines, allowMissingColumns=True), step)
+    return tables.every("joined")
 
 
 def stream_category_enrich(spark: SparkSession, data_dir: str, lines_source: str | None = None,

@@ -139,6 +139,7 @@ def test_upsert_table_reads_a_snapshot_and_few_changes(spark):
     snapshot, changes = table._folders(spark)
     assert (snapshot, changes) == (11, [12, 13])
     assert {r.k: r.v for r in table.read(spark).collect()} == {f"b{n}": n for n in range(14)} | {"last": 12}
+    assert {r.k: r.v for r in table.read(spark, before=13).collect()} == {f"b{n}": n for n in range(13)} | {"last": 12}
     assert {r.k: r.v for r in UpsertTable(table.path, "k", "v").read(spark).collect()}["last"] == 12
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import sys
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -99,6 +100,31 @@ def test_interval_join_stream(spark, sf001):
     assert_same(st.stream_order_detail_interval_join(spark, sf001), od.ORDER_DETAIL_INTERVAL_JOIN_SQL, sf001)
 
 
+def test_interval_join_stream_resumes_and_keeps_late_rows(spark, sf001):
+    """Every pair of rows that came in time is joined, once, also over a stop."""
+    work, late_by, result = new_work_dir(spark, "interval-join"), 60_000, None
+    folders = {t: new_work_dir(spark, f"{t}-watched") for t in ("order_events", "order_lines")}
+    parts = {t: split_by_arrival(spark, sf001, t, 3, "arrival_ts") for t in folders}
+    clock, kept, late = None, {t: [] for t in folders}, 0
+    for turn in range(3):
+        for table, folder in folders.items():
+            os.link(parts[table][turn], f"{folder}/{turn}.parquet")
+            rows = pq.read_table(parts[table][turn]).to_pylist()
+            in_time = [r for r in rows if clock is None or r["event_ms"] >= clock - late_by]
+            kept[table] += in_time
+            late += len(rows) - len(in_time)
+        clock = max(r["event_ms"] for t in folders for r in pq.read_table(parts[t][turn]).to_pylist() + [{"event_ms": clock or 0}])
+        result = st.stream_order_detail_interval_join(
+            spark, sf001, folders["order_events"], folders["order_lines"], work, delay_ms=late_by)
+    by_order = defaultdict(list)
+    for r in kept["order_events"]:
+        by_order[r["order_id"]].append(r)
+    pairs = Counter((d["order_id"], o["status"], d["category_id"], d["event_ms"], o["event_ms"]) for d in kept["order_lines"]
+                    for o in by_order[d["order_id"]] if -1_000 <= o["event_ms"] - d["event_ms"] < 1_000)
+    assert Counter(tuple(r) for r in result.drop("price", "quantity").collect()) == pairs
+    assert late and spark.read.option("recursiveFileLookup", True).parquet(f"{work}/late").count() == late
+
+
 def test_left_join_stream_leaves_out_late_rows(spark, sf001):
     assert_same(st.stream_order_detail_left_join(spark, sf001), od.STREAM_ORDER_DETAIL_LEFT_JOIN_SQL, sf001)
 
