@@ -273,6 +273,13 @@ def stream_order_detail_left_join(spark: SparkSession, data_dir: str, orders_sou
     return spark.read.schema(out.schema).parquet(f"{work}/out")
 
 
+def _event_clock(batch: DataFrame, before: Before, save: Save) -> tuple[int | None, int | None]:
+    """The largest event_ms of earlier micro-batches, and that with this one; kept as table ``clock``."""
+    seen = before("clock").unionByName(batch.agg(F.max("event_ms").alias("clock_ms")))
+    passed, now = before("clock").first(), save("clock", seen.agg(F.max("clock_ms").alias("clock_ms"))).first()
+    return passed[0] if passed else None, now[0]
+
+
 def stream_order_detail_interval_join(spark: SparkSession, data_dir: str, orders_source: str | None = None,
                                       lines_source: str | None = None, work: str | None = None,
                                       delay_ms: int = 7_200_000) -> DataFrame:
@@ -296,9 +303,8 @@ def stream_order_detail_interval_join(spark: SparkSession, data_dir: str, orders
         F.lit(True).alias("is_line"), "order_id", "category_id", "price", "quantity", "event_ms")
 
     def step(batch: DataFrame, before: Before, save: Save) -> None:
-        clock = before("clock").unionByName(batch.agg(F.max("event_ms").alias("clock_ms")))
-        passed, now = before("clock").first(), save("clock", clock.agg(F.max("clock_ms").alias("clock_ms"))).first()
-        late = F.lit(False) if passed is None or passed[0] is None else F.col("event_ms") < passed[0] - delay_ms
+        passed, now = _event_clock(batch, before, save)
+        late = F.lit(False) if passed is None else F.col("event_ms") < passed - delay_ms
         save("late", batch.where(late))
         rows = before("waiting").withColumn("new", F.lit(False)).unionByName(batch.where(~late).withColumn("new", F.lit(True)))
         line = rows.where("is_line").select(
@@ -307,7 +313,7 @@ def stream_order_detail_interval_join(spark: SparkSession, data_dir: str, orders
         save("joined", interval_join(line, order, "order_id", "detail_ms", "order_ms", -1_000, 1_000).where("new or new_line").select(
             "order_id", "status", "category_id", "price", "quantity", "detail_ms", "order_ms"))
         # A partner may be up to a second older than the oldest row still to come.
-        still = F.lit(False) if now[0] is None else F.col("event_ms") >= now[0] - delay_ms - 1_000
+        still = F.lit(False) if now is None else F.col("event_ms") >= now - delay_ms - 1_000
         save("waiting", rows.where(still).drop("new"))
 
     tables.run(events.unionByName(lines, allowMissingColumns=True), step)
@@ -469,45 +475,33 @@ def stream_late_window_sums(spark: SparkSession, data_dir: str, source: str | No
                             work: str | None = None, size_ms: int = 5_000, delay_ms: int = 2_000) -> DataFrame:
     """The windowed word sum with a late-row output, on the timed-word stream.
 
-    A first streaming query tags each row against the watermark in force
-    when its micro-batch runs (largest event time of earlier batches minus
-    ``delay_ms``): late when its window already ended by then. Spark's own
-    window aggregation would drop such rows silently, so tagging runs in a
-    keyed pandas function that sees every row. Tagged rows are written per
-    micro-batch (replaying a batch rewrites it), late rows under
-    ``work/late``; the sums are taken over the on-time rows only.
+    Returns (word, window_start_ms, window_end_ms, total). A row is late if its window
+    ended ``delay_ms`` or more before the largest event time of earlier micro-batches; late
+    rows go to the table ``late`` under ``work``. Between micro-batches only the sums of
+    open windows are kept. Sums are formed in two steps, so a hot word is spread over tasks.
     """
-    work = _work(spark, work, "stream-late-window-sums")
-    rows = _timed_word_stream(spark, data_dir, source).withColumn("event_ts", ms_to_ts("event_ms"))
-    rows = rows.withWatermark("event_ts", f"{delay_ms} milliseconds")
-    out_schema = "line_no bigint, event_ms bigint, word string, n int, window_start_ms bigint, late boolean"
-
-    def tag(key, batches, state):
-        import pandas as pd
-
-        watermark = state.getCurrentWatermarkMs()
-        for pdf in batches:
-            start = (pdf["event_ms"] // size_ms) * size_ms
-            late = (start + size_ms <= watermark) if watermark > 0 else pd.Series(False, index=pdf.index)
-            yield pd.DataFrame({
-                "line_no": pdf["line_no"], "event_ms": pdf["event_ms"], "word": pdf["word"],
-                "n": pdf["n"], "window_start_ms": start, "late": late.astype(bool),
-            })
-
-    tagged = rows.groupBy("word").applyInPandasWithState(
-        tag, out_schema, "unused int", "append", "NoTimeout"
-    )
+    sums = "word string, window_start_ms bigint, total bigint"
+    tables = BatchTables(spark, _work(spark, work, "stream-late-window-sums"), {
+        "late": "line_no bigint, event_ms bigint, word string, n int, window_start_ms bigint",
+        "closed": sums, "windows": sums, "clock": "clock_ms bigint",
+    }, state=("windows", "clock"))
+    rows = _timed_word_stream(spark, data_dir, source).withColumn("window_start_ms", floor_to("event_ms", size_ms))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("late").parquet(f"{work}/tagged/batch_id={batch_id}")
+    def ended(clock: int | None) -> Column:
+        return F.lit(False) if clock is None else F.col("window_start_ms") + size_ms <= clock - delay_ms
 
-    run_available_now(tagged.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint")
-    tagged_rows = spark.read.parquet(f"{work}/tagged")
-    sums = tagged_rows.where(~F.col("late")).groupBy("word", "window_start_ms").agg(
-        F.sum("n").cast("bigint").alias("total")
-    )
-    return sums.select("word", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
-                       "total")
+    def step(batch: DataFrame, before: Before, save: Save) -> None:
+        passed, now = _event_clock(batch, before, save)
+        save("late", batch.where(ended(passed)).drop("arrival_ts"))
+        window = ["word", "window_start_ms"]
+        added = batch.where(~ended(passed)).groupBy(*window).agg(F.sum("n").alias("total"))
+        known = before("windows").where(~ended(passed)).unionByName(added)
+        save("closed", save("windows", known.groupBy(*window).agg(F.sum("total").alias("total"))).where(ended(now)))
+
+    tables.run(rows, step)
+    clock = tables.latest("clock").first()
+    found = tables.every("closed").unionByName(tables.latest("windows").where(~ended(clock[0] if clock else None)))
+    return found.select("word", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "total")
 
 
 def keyed_upsert_sink(spark: SparkSession, data_dir: str, source: str | None = None,

@@ -21,7 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class BoundaryRelease(StatefulProcessor):
     """Per word: hold rows and release each when event time passes its next multiple of ``size_ms``.
 
-    A map holds the rows by release time, as columns, and a timer is set for each time.
+    A list holds the rows. There is a timer for the earliest release time; when it fires,
+    all rows that are due by then go together, and the next one is set.
     """
 
     def __init__(self, size_ms: int):
@@ -29,25 +30,33 @@ class BoundaryRelease(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.held = handle.getMapState("held", "release_ms bigint", "line_no array<bigint>, n array<int>")
+        self.held = handle.getListState("held", "line_no bigint, n int, release_ms bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        first = None
         for pdf in rows:
-            for release_ms, due in pdf.groupby((pdf["event_ms"] // self.size_ms + 1) * self.size_ms):
-                at = (int(release_ms),)
-                lines, counts = self.held.getValue(at) if self.held.containsKey(at) else ([], [])
-                if not len(lines):
-                    self.handle.registerTimer(at[0])
-                numbers = [[None if pd.isna(value) else int(value) for value in due[name]] for name in ("line_no", "n")]
-                self.held.updateValue(at, ([*lines, *numbers[0]], [*counts, *numbers[1]]))
+            release = (pdf["event_ms"] // self.size_ms + 1) * self.size_ms
+            self.held.appendList([
+                (None if pd.isna(line_no) else int(line_no), None if pd.isna(n) else int(n), int(at))
+                for line_no, n, at in zip(pdf["line_no"], pdf["n"], release)])
+            first = min(int(release.min()), first or int(release.min()))
+        if first is not None:
+            self.handle.registerTimer(first)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        at = (expiredTimerInfo.getExpiryTimeInMs(),)
-        if self.held.containsKey(at):
-            lines, counts = self.held.getValue(at)
-            self.held.removeKey(at)
-            yield pd.DataFrame({"line_no": list(lines), "word": key[0], "n": list(counts), "release_ms": at[0]})
+        now, due, rest = timerValues.getCurrentWatermarkInMs(), [], []
+        for row in self.held.get():
+            (due if row[2] <= now else rest).append(tuple(row))
+        if not due:
+            return
+        if rest:
+            self.held.put(rest)
+            self.handle.registerTimer(min(row[2] for row in rest))
+        else:
+            self.held.clear()
+        lines, counts, release = zip(*due)
+        yield pd.DataFrame({"line_no": lines, "word": key[0], "n": counts, "release_ms": release})
 
     def close(self) -> None:
         pass

@@ -233,19 +233,24 @@ def test_late_window_sums_stream(spark, sf001):
 
 
 def test_late_window_sums_stream_marks_late_rows_across_batches(spark, sf001):
-    paths = split_by_arrival(spark, sf001, "feed_lines", 4, "arrival_ts")
-    work = {}
-
-    def run(src, w):
-        work["dir"] = w
-        return st.stream_late_window_sums(spark, sf001, source=src, work=w)
-
-    out = feed_in_rounds(spark, paths, run)
-    tagged = spark.read.parquet(f"{work['dir']}/tagged")
-    n = duck(sf001).execute(f"SELECT count(*), sum(n) FROM ({tw.VALID_TIMED_WORDS_SQL})").fetchone()
-    assert tagged.count() == n[0]
-    on_time = tagged.where("NOT late").agg({"n": "sum"}).first()[0]
-    assert out.agg({"total": "sum"}).first()[0] == on_time
+    work, watched, clock = new_work_dir(spark, "job"), new_work_dir(spark, "watched"), None
+    lines = duck(sf001).execute(f"SELECT line_no, event_ms, word, n FROM ({tw.VALID_TIMED_WORDS_SQL})").fetchall()
+    by_line = {line[0]: line for line in lines}
+    late, sums = set(), Counter()
+    parts = split_by_arrival(spark, sf001, "feed_lines", 4, "arrival_ts")
+    for path in (parts[0], parts[2], parts[1], parts[3]):  # the second quarter comes late
+        os.link(path, os.path.join(watched, os.path.basename(path)))
+        out = st.stream_late_window_sums(spark, sf001, source=watched, work=work)
+        rows = [by_line[n] for n in pq.read_table(path)["line_no"].to_pylist() if n in by_line]
+        for line_no, event_ms, word, n in rows:
+            start = event_ms // 5_000 * 5_000
+            if clock is not None and start + 5_000 <= clock - 2_000:
+                late.add(line_no)
+            else:
+                sums[word, start] += n
+        clock = max([clock or 0, *(row[1] for row in rows)])
+    assert late and {r.line_no for r in spark.read.option("recursiveFileLookup", True).parquet(f"{work}/late").collect()} == late
+    assert sorted((r.word, r.window_start_ms, r.total) for r in out.collect()) == sorted((*k, v) for k, v in sums.items())
 
 
 def test_status_store_resumes_and_replays(spark, sf001):
