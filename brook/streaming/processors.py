@@ -22,11 +22,12 @@ class BoundaryRelease(StatefulProcessor):
     """Per word: hold rows and release each when event time passes its next multiple of ``size_ms``.
 
     A list holds the rows. There is a timer for the earliest release time; when it fires,
-    all rows that are due by then go together, and the next one is set.
+    all rows that are due by then go, ``chunk_rows`` at a time, and the next one is set.
     """
 
-    def __init__(self, size_ms: int):
+    def __init__(self, size_ms: int, chunk_rows: int = 10_000):
         self.size_ms = size_ms
+        self.chunk_rows = chunk_rows
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -45,18 +46,26 @@ class BoundaryRelease(StatefulProcessor):
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        now, due, rest = timerValues.getCurrentWatermarkInMs(), [], []
+        now, due, rest, released = timerValues.getCurrentWatermarkInMs(), [], [], False
+
+        def chunk() -> pd.DataFrame:
+            lines, counts, release = zip(*due)
+            return pd.DataFrame({"line_no": lines, "word": key[0], "n": counts, "release_ms": release})
+
         for row in self.held.get():
             (due if row[2] <= now else rest).append(tuple(row))
-        if not due:
+            if len(due) == self.chunk_rows:
+                yield chunk()
+                due, released = [], True
+        if due:
+            yield chunk()
+        elif not released:
             return
         if rest:
             self.held.put(rest)
             self.handle.registerTimer(min(row[2] for row in rest))
         else:
             self.held.clear()
-        lines, counts, release = zip(*due)
-        yield pd.DataFrame({"line_no": lines, "word": key[0], "n": counts, "release_ms": release})
 
     def close(self) -> None:
         pass

@@ -19,6 +19,7 @@ from brook.plans import orders as od
 from brook.plans import streams as st
 from brook.plans import timed_words as tw
 from brook.session import new_work_dir
+from brook.streaming.processors import BoundaryRelease
 from tests.oracle import assert_same, duck
 
 
@@ -210,7 +211,7 @@ def test_keyed_process_loses_no_row(spark, sf001):
 
     def run(src, work):
         job["work"] = work
-        return st.keyed_process_function(spark, sf001, source=src, work=work, end=next(last))
+        return st.keyed_process_function(spark, sf001, source=src, work=work, end=next(last), processor=BoundaryRelease(10_000, chunk_rows=7))
 
     released = sorted((r.line_no, r.word, r.n, r.release_ms) for r in feed_in_rounds(spark, paths, run).collect())
     late = sorted(r.line_no for r in st.late_rows(spark, job["work"]).collect())
