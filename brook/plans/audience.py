@@ -40,18 +40,20 @@ def activity_peak_audience(spark: SparkSession, data_dir: str, present_ms: int =
     """The largest number of users present at one time in each live activity, and when that first was.
 
     Returns (activity_id, peak_users, peak_ms). A row makes its user present until their
-    next one there, for ``present_ms`` at most; an exit makes them absent. Comings and
-    goings are summed per millisecond before the running total, which splits busy activities.
+    next one there, for ``present_ms`` at most; an exit makes them absent. The running
+    total takes the goings of a millisecond before its comings, so it never exceeds the
+    number present at its end; it splits busy activities.
     """
     rows = activity(spark, data_dir, F.col("uid").isNotNull() & F.col("activity_id").isNotNull())
-    moments = rows.groupBy("activity_id", "uid", "event_ms").agg(F.max(F.coalesce(F.col("etype") == "exit", F.lit(False))).alias("left"))
-    following = F.lead("event_ms").over(Window.partitionBy("activity_id", "uid").orderBy("event_ms"))
-    stays = moments.withColumn("end_ms", F.least(following, F.col("event_ms") + present_ms)).where("not left")
+    moments = rows.select("activity_id", "uid", "event_ms", F.coalesce(F.col("etype") == "exit", F.lit(False)).alias("left"))
+    # An exit comes last in its millisecond: stays that begin there too have no length.
+    following = F.lead("event_ms").over(Window.partitionBy("activity_id", "uid").orderBy("event_ms", "left"))
+    stays = moments.withColumn("end_ms", F.least(following, F.col("event_ms") + present_ms)).where("not left and end_ms > event_ms")
     change = lambda at, by: F.struct(F.col(at).alias("ms"), F.lit(by).cast("bigint").alias("change"))
     changes = stays.select("activity_id", F.inline(F.array(change("event_ms", 1), change("end_ms", -1))))
-    changes = changes.groupBy("activity_id", "ms").agg(F.sum("change").alias("change")).where("change <> 0")
-    present = running(changes, ["activity_id"], ["ms"], [Agg("sum", "change", "users")])
-    peak = present.groupBy("activity_id").agg(F.max(F.struct("users", (-F.col("ms")).alias("ms"))).alias("peak"))
+    present = running(changes, ["activity_id"], ["ms", "change"], [Agg("sum", "change", "users")])
+    first = present.groupBy("activity_id", "users").agg(F.min("ms").alias("ms"))
+    peak = first.groupBy("activity_id").agg(F.max(F.struct("users", (-F.col("ms")).alias("ms"))).alias("peak"))
     return peak.select("activity_id", F.col("peak.users").alias("peak_users"), (-F.col("peak.ms")).alias("peak_ms"))
 
 
