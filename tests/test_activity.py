@@ -65,3 +65,12 @@ def test_partition_by_key_keeps_rows_and_colocates(spark, sf001):
     per_key = out.groupBy("activity_id").agg(F.countDistinct("part").alias("parts")).collect()
     assert all(r.parts == 1 for r in per_key)
     assert out.agg(F.max("part")).first()[0] < 200
+
+
+def test_sessions_carry_only_the_columns_they_need(spark, sf001, monkeypatch):
+    """Rows are sorted in memory, so each column more makes every task larger."""
+    carried = []
+    whole = ac.sessions_ms
+    monkeypatch.setattr(ac, "sessions_ms", lambda df, *rest: carried.append(df.columns) or whole(df, *rest))
+    ac.user_session_stats(spark, sf001)
+    assert carried == [["uid", "event_ms", "activity_id", "pay"]]
