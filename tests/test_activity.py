@@ -74,3 +74,8 @@ def test_sessions_carry_only_the_columns_they_need(spark, sf001, monkeypatch):
     monkeypatch.setattr(ac, "sessions_ms", lambda df, *rest: carried.append(df.columns) or whole(df, *rest))
     ac.user_session_stats(spark, sf001)
     assert carried == [["uid", "event_ms", "activity_id", "pay"]]
+
+
+def test_funnel_reads_the_log_once(spark, sf001):
+    plan = ac.activity_conversion_funnel(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
