@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from brook.functions.text import cents, normalize_label
 from brook.operators.joins import as_of_join
+from brook.operators.pairs import pair_weights
 from brook.operators.scan import Agg, running
 from brook.plans.activity import activity, label_sql
-from brook.session import prepare, shuffle_partitions
+from brook.session import prepare
 from brook.sources.tables import read_table
 
 DAY_MS, PRESENT_MS = 86_400_000, 1_800_000
@@ -69,11 +70,8 @@ def related_activities(spark: SparkSession, data_dir: str, most: int = 5) -> Dat
     users = log.groupBy("uid").agg(F.sort_array(F.collect_set("activity_id")).alias("chosen"))
     choices = users.groupBy("chosen").agg(F.count("*").alias("users"))
     sizes = choices.select(F.explode("chosen").alias("id"), "users").groupBy("id").agg(F.sum("users").alias("size"))
-    # Few bytes become many pairs, so they are dealt out first; each pair is formed once, then mirrored.
-    one = choices.repartition(shuffle_partitions(spark)).select("chosen", "users", F.posexplode("chosen").alias("place", "activity_id"))
-    others = F.slice("chosen", F.col("place") + 2, F.size("chosen"))
-    pairs = one.select("activity_id", F.explode(others).alias("related_id"), "users")
-    once = pairs.groupBy("activity_id", "related_id").agg(F.sum("users").alias("shared_users"))
+    # Each pair is formed once, then mirrored.
+    once = pair_weights(choices, "chosen", "users").toDF("activity_id", "related_id", "shared_users")
     shared = once.unionByName(once.select(F.col("related_id").alias("activity_id"), F.col("activity_id").alias("related_id"), "shared_users"))
     both = shared.join(sizes.withColumnsRenamed({"id": "activity_id", "size": "own"}), "activity_id").join(
         sizes.withColumnsRenamed({"id": "related_id", "size": "other"}), "related_id")
