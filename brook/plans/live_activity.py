@@ -22,7 +22,7 @@ from brook.operators.windows import sessions_ms, sliding_ms
 from brook.plans.activity import _ORDER, _PAID, ACTIVITY_COLUMNS, arrival_order
 from brook.session import new_work_dir, prepare
 from brook.streaming.runner import source_stream
-from brook.streaming.tables import CLOCK_SCHEMA, BatchTables, Before, Save, advance_clock
+from brook.streaming.tables import CLOCK_TABLES, BatchTables, Before, Save, advance_clock
 
 LATE_SCHEMA = (
     "uid string, activity_id string, event_type string, event_ms bigint, arrival_ts timestamp, "
@@ -30,9 +30,9 @@ LATE_SCHEMA = (
 )
 
 
-def _missed(end: Column, delay_ms: int) -> Column:
+def _missed(end: Column, delay_ms: int, clock: Column | str = "before_ms") -> Column:
     """Whether a window with this end had closed before the row arrived."""
-    return F.coalesce(end <= F.col("before_ms") - delay_ms, F.lit(False))
+    return F.coalesce(end <= F.try_subtract(clock, F.lit(delay_ms)), F.lit(False))
 
 
 def _closed(end: Column, clock_ms: int | None, delay_ms: int) -> Column:
@@ -59,15 +59,17 @@ def stream_trending_activities(
     Only counts by window and activity are kept between micro-batches.
     """
     tables = BatchTables(spark, work or new_work_dir(prepare(spark), "trending-activities"), {
-        "clock": CLOCK_SCHEMA, "late": LATE_SCHEMA,
+        **CLOCK_TABLES, "late": LATE_SCHEMA,
         "windows": "window_start_ms bigint, activity_id string, events bigint, closed boolean",
         "busiest": "window_start_ms bigint, rank int, activity_id string, events bigint",
-    }, state=("clock", "windows"))
+    }, state=(*CLOCK_TABLES, "windows"))
 
     def step(batch: DataFrame, before: Before, save: Save) -> None:
-        rows, clock_ms = advance_clock(batch, before, save)
-        last_end = floor_to("event_ms", slide_ms) + size_ms
-        save("late", rows.where(_missed(last_end, delay_ms)).select(*ACTIVITY_COLUMNS))
+        ends = [F.col("last_end") - shift for shift in range(0, size_ms, slide_ms)]
+        rows, clock_ms = advance_clock(
+            batch.withColumn("last_end", floor_to("event_ms", slide_ms) + size_ms), before, save,
+            lambda clock: F.array(*[_missed(end, delay_ms, clock) for end in ends]))
+        save("late", rows.where(_missed(F.col("last_end"), delay_ms)).select(*ACTIVITY_COLUMNS))
         placed = sliding_ms(rows.where("activity_id is not null"), "event_ms", size_ms, slide_ms)
         fresh = placed.where(~_missed(F.col("window_end_ms"), delay_ms)).groupBy("window_start_ms", "activity_id").agg(
             F.count("*").alias("events"))
@@ -93,12 +95,13 @@ def stream_user_sessions(
     """
     schema = "uid string, session_start_ms bigint, session_end_ms bigint, events bigint"
     tables = BatchTables(spark, work or new_work_dir(prepare(spark), "user-sessions"), {
-        "clock": CLOCK_SCHEMA, "late": LATE_SCHEMA, "sessions": f"{schema}, closed boolean",
-    }, state=("clock",))
+        **CLOCK_TABLES, "late": LATE_SCHEMA, "sessions": f"{schema}, closed boolean",
+    }, state=tuple(CLOCK_TABLES))
 
     def step(batch: DataFrame, before: Before, save: Save) -> None:
-        rows, clock_ms = advance_clock(batch, before, save)
-        late = _missed(F.col("event_ms") + gap_ms, delay_ms)
+        end = F.col("event_ms") + gap_ms
+        rows, clock_ms = advance_clock(batch, before, save, lambda clock: _missed(end, delay_ms, clock))
+        late = _missed(end, delay_ms)
         save("late", rows.where(late).select(*ACTIVITY_COLUMNS))
         fresh = rows.where(~late & F.col("uid").isNotNull()).select("uid", "event_ms", F.lit(1).cast("bigint").alias("events"))
         # An open session comes back as moments at most one gap apart, the first with all its events.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
 from brook.plans import live_activity as live
 from brook.session import new_work_dir
+from brook.streaming import tables
 from tests.oracle import assert_same
 from tests.test_streams import feed_in_rounds, split_by_arrival
 
@@ -56,3 +60,26 @@ def test_sessions_over_batches(spark):
     assert deliver(("a", hour, 4)) == complete
     late = spark.read.parquet(f"{work}/late/*").select("uid", "event_ms").collect()
     assert [tuple(row) for row in late] == [("a", hour)]
+
+
+@pytest.fixture(scope="module")
+def busy_log(spark):
+    """Made-up activity of ten hours: many rows a minute, some about as late as allowed, repeated ones and nulls."""
+    pick, start, rows = random.Random(5), datetime(2026, 3, 2, tzinfo=UTC), []
+    for i in range(6000):
+        arrival = start + timedelta(seconds=6 * i - i % 3 * 2)
+        lag = pick.uniform(7000, 9600) if i % 40 == 0 else pick.expovariate(0.1)
+        event_ms = int((arrival.timestamp() - lag) * 1000)
+        rows.append((pick.choice(["a", "b", "c", None]), pick.choice(["x", "y", None]), "view", event_ms, arrival, None, None, None))
+    rows += rows[::50] + [("a", "x", "view", 0, None, None, None, None)] * 2
+    folder = new_work_dir(spark, "busy-log")
+    spark.createDataFrame(rows, live.LATE_SCHEMA).coalesce(1).write.parquet(f"{folder}/activity_logs.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job,sql", CASES[:2], ids=IDS[:2])
+def test_only_minutes_with_rows_in_doubt_are_put_in_order(spark, busy_log, monkeypatch, job, sql):
+    ordered, whole = [], tables.running
+    monkeypatch.setattr(tables, "running", lambda df, *rest: ordered.append(df.count()) or whole(df, *rest))
+    assert_same(job(spark, busy_log), sql, busy_log)
+    assert 0 < sum(ordered) < 2000
