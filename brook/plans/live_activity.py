Trending activities: windows are counted in one aggregation

Symptom: stream_trending_activities read, shuffled and grouped rows several times over to count each window once.
Evidence: with 3.2 million log rows, 18.5 million rows were read and 371 MB shuffled. New rows were counted by window and activity, shuffled, and then added to the open windows in a second aggregation on the same columns.
Fix: new rows go into the sum beside the counts of the open windows, so one aggregation does both.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1037 -> 675 s, shuffle 3.66 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 8.16 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 169 MB; at 6 GB of input CPU 4180 -> 2818 s, shuffle 20.36 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 32.94 -> 48.65 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 170 MB; with hot keys, at 1 GB of input CPU 1038 -> 837 s, shuffle 3.56 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 8.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 169 MB.

@@ -71,8 +71,8 @@ def stream_trending_activities(
             lambda clock: F.array(*[_missed(end, delay_ms, clock) for end in ends]))
         save("late", rows.where(_missed(F.col("last_end"), delay_ms)).select(*ACTIVITY_COLUMNS))
         placed = sliding_ms(rows.where("activity_id is not null"), "event_ms", size_ms, slide_ms)
-        fresh = placed.where(~_missed(F.col("window_end_ms"), delay_ms)).groupBy("window_start_ms", "activity_id").agg(
-            F.count("*").alias("events"))
+        fresh = placed.where(~_missed(F.col("window_end_ms"), delay_ms)).select(
+            "window_start_ms", "activity_id", F.lit(1).cast("bigint").alias("events"))
         counts = before("windows").where("not closed").drop("closed").unionByName(fresh)
         counts = counts.groupBy("window_start_ms", "activity_id").agg(F.sum("events").alias("events"))
         windows = save("windows", counts.withColumn("closed", _closed(F.col("window_start_ms") + size_ms, clock_ms, delay_ms)))

@@ -83,3 +83,21 @@ def test_only_minutes_with_rows_in_doubt_are_put_in_order(spark, busy_log, monke
     monkeypatch.setattr(tables, "running", lambda df, *rest: ordered.append(df.count()) or whole(df, *rest))
     assert_same(job(spark, busy_log), sql, busy_log)
     assert 0 < sum(ordered) < 2000
+
+
+def test_windows_are_counted_in_one_aggregation(spark, sf001, monkeypatch):
+    plans, run = {}, tables.BatchTables.run
+
+    def watched(self, rows, step):
+        def noted(batch, before, save):
+            def saved(name, df):
+                plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+                return save(name, df)
+
+            step(batch, before, saved)
+
+        run(self, rows, noted)
+
+    monkeypatch.setattr(tables.BatchTables, "run", watched)
+    live.stream_trending_activities(spark, sf001)
+    assert plans["windows"].count("Aggregate [") == 1
