@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import sys
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,6 +82,28 @@ def test_distinct_counts_stream_resumes(spark, sf001):
     assert_same(out, DISTINCT_SQL, sf001)
 
 
+def test_distinct_counts_stream_looks_up_each_user_once(spark, sf001, monkeypatch):
+    """Counting the rows of the state would look up every new user again."""
+    key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    seen, run = [], st.run_available_now
+    monkeypatch.setattr(st, "run_available_now", lambda *args: seen.append(spark.conf.get(key, None)) or run(*args))
+    assert_same(st.stream_activity_distinct_counts(spark, sf001), DISTINCT_SQL, sf001)
+    assert seen == ["false"] and spark.conf.get(key, None) is None
+
+
+def test_distinct_counts_stream_resumes_from_counted_state(spark, sf001, monkeypatch):
+    paths, turns = split_by_arrival(spark, sf001, "activity_logs", 2, "arrival_ts"), []
+
+    def run(src, work):
+        with monkeypatch.context() as first:
+            if not turns:
+                first.setattr(st, "state_rows_uncounted", lambda spark: nullcontext())
+            turns.append(work)
+            return st.stream_activity_distinct_counts(spark, sf001, source=src, work=work)
+
+    assert_same(feed_in_rounds(spark, paths, run), DISTINCT_SQL, sf001)
+
+
 def test_word_sum_stream_resumes(spark, sf001):
     paths = split_by_arrival(spark, sf001, "feed_lines", 4, "arrival_ts")
     out = feed_in_rounds(
