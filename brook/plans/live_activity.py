@@ -116,8 +116,8 @@ def stream_user_sessions(
             _closed(F.col("session_end_ms") + gap_ms, clock_ms, delay_ms).alias("closed")))
 
     tables.run(source_stream(spark, data_dir, "activity_logs", source), step)
-    done = tables.every("sessions").where("closed")
-    return (done.unionByName(tables.latest("sessions").where("not closed")) if end else done).drop("closed")
+    done = tables.closed_or_latest("sessions") if end else tables.every("sessions").where("closed")
+    return done.drop("closed")
 
 
 def _largest(most: int) -> Fold:

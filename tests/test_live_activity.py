@@ -101,3 +101,8 @@ def test_windows_are_counted_in_one_aggregation(spark, sf001, monkeypatch):
     monkeypatch.setattr(tables.BatchTables, "run", watched)
     live.stream_trending_activities(spark, sf001)
     assert plans["windows"].count("Aggregate [") == 1
+
+
+def test_sessions_are_read_once_for_the_result(spark, sf001):
+    plan = live.stream_user_sessions(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
